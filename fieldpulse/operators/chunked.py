@@ -1,0 +1,180 @@
+"""Skew-safe route chain: drill groups split into time chunks.
+
+The plain chain (:mod:`fieldpulse.operators.routes`) sorts each player's
+session in one task. Here every drill group is cut into chunks of
+``chunk_seconds`` of frame time, and a chunk is the unit of work, so a
+player with any number of frames is spread over many tasks.
+
+Every frame's measures depend on at most the four frames before it and the
+one after it in its drill (smoothing, step, heading change, the two earlier
+speeds of the low-speed stop, and the previous frame's validity). So each
+chunk is extended by a halo: the four frames before its first frame and the
+frame after its last, wherever they lie. Those halo frames are found on a
+small table holding only the first frame and the last four frames of every
+chunk (a ``row_number`` limit that Spark applies per map task), ordered once
+per drill group. Measures are then computed on the extended chunks and kept
+for the chunk's own frames only.
+
+The drill's forward direction (sign of the median step along ``y``) is
+built from counts that combine map-side and joined back per chunk. Routes
+may cross chunk boundaries, so each chunk aggregates its route pieces, and
+pieces become routes on the small piece table: a route's id is the running
+count of pieces that begin with a route start, and its measures merge the
+pieces' (percentiles from the merged, sorted speed and acceleration values
+of the route). Results equal the plain chain's.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from fieldpulse.config import DEFAULT_THRESHOLDS, RouteThresholds
+from fieldpulse.functions.columns import sign_of_median
+from fieldpulse.operators import kinematics as KI
+from fieldpulse.operators import segmentation as SG
+from fieldpulse.operators.frames import select_drive_frames
+from fieldpulse.sources.schemas import ROUTE_METRICS_COLUMNS
+
+DRILL_KEY = KI.DRILL_KEY
+CHUNK_KEY = (*DRILL_KEY, "_chunk")
+BODY = ("ts", "x", "y", "z", "a", "s")
+BACK, AHEAD = 4, 1
+
+
+def _reverse_order() -> list[Column]:
+    return [F.col("ts").desc(), F.col("x").desc_nulls_first(), F.col("y").desc_nulls_first()]
+
+
+def with_chunks(drive: DataFrame, chunk_seconds: float) -> DataFrame:
+    width = int(round(chunk_seconds * 1e6))
+    return drive.withColumn("_chunk", F.floor(F.unix_micros("ts") / F.lit(width)).cast("long"))
+
+
+def halo_rows(chunked: DataFrame) -> DataFrame:
+    """Frames each chunk borrows: the four before its first frame and the one after its last."""
+    by_chunk = Window.partitionBy(*CHUNK_KEY)
+    heads = (chunked.withColumn("_rn", F.row_number().over(by_chunk.orderBy(*KI.frame_order())))
+             .where(F.col("_rn") <= 1).select(*CHUNK_KEY, *BODY, F.lit(True).alias("_head"),
+                                               F.lit(False).alias("_last")))
+    tails = (chunked.withColumn("_rd", F.row_number().over(by_chunk.orderBy(*_reverse_order())))
+             .where(F.col("_rd") <= BACK).select(*CHUNK_KEY, *BODY, F.lit(False).alias("_head"),
+                                                 (F.col("_rd") == 1).alias("_last")))
+    edges = (heads.unionByName(tails).groupBy(*CHUNK_KEY, *BODY)
+             .agg(F.max("_head").alias("_head"), F.max("_last").alias("_last")))
+    w = Window.partitionBy(*DRILL_KEY).orderBy(*KI.frame_order())
+    row = F.struct(*BODY)
+    back = F.array(*[F.lag(row, k).over(w) for k in range(1, BACK + 1)])
+    ahead = F.lead(row, AHEAD).over(w)
+    linked = edges.select(*CHUNK_KEY, "_head", "_last", back.alias("_back"), ahead.alias("_ahead"))
+    before = (linked.where("_head").select(*CHUNK_KEY, F.explode("_back").alias("_r"))
+              .where(F.col("_r").isNotNull()))
+    after = (linked.where(F.col("_last") & F.col("_ahead").isNotNull())
+             .select(*CHUNK_KEY, F.col("_ahead").alias("_r")))
+    return before.unionByName(after).select(*CHUNK_KEY, *[F.col(f"_r.{c}").alias(c) for c in BODY])
+
+
+def forward_directions(chunked: DataFrame, own_steps: DataFrame) -> DataFrame:
+    """``CHUNK_KEY, forward_dir``: each chunk's drill forward direction, from map-side combined counts."""
+    parts = KI.dy_sign_parts()
+    per_chunk = own_steps.groupBy(*CHUNK_KEY).agg(*[agg.alias(n) for n, agg in parts.items()])
+    per_drill = per_chunk.groupBy(*DRILL_KEY).agg(
+        F.sum("_neg").alias("_neg"), F.sum("_zero").alias("_zero"), F.sum("_pos").alias("_pos"),
+        F.max("_max_neg").alias("_max_neg"), F.min("_min_pos").alias("_min_pos"))
+    fd = per_drill.select(*DRILL_KEY, sign_of_median(*(F.col(c) for c in parts)).alias("forward_dir"))
+    chunks = chunked.select(*CHUNK_KEY).distinct()
+    return chunks.join(fd, list(DRILL_KEY), "left")
+
+
+def annotate_chunks(raw_frames: DataFrame, t: RouteThresholds = DEFAULT_THRESHOLDS,
+                    chunk_seconds: float = 60.0) -> DataFrame:
+    """Own frames of every chunk with kinematics, flags, starts, acceleration and ``_piece``.
+
+    ``_piece`` counts the route starts in the chunk up to the frame; valid
+    frames before the chunk's first start continue a route from an earlier
+    chunk (piece 0).
+    """
+    drive = select_drive_frames(raw_frames, t)
+    chunked = with_chunks(drive, chunk_seconds)
+    own = chunked.select(*CHUNK_KEY, *BODY, F.lit(False).alias("_halo"))
+    extended = own.unionByName(halo_rows(chunked).withColumn("_halo", F.lit(True)))
+    steps = KI.heading_change(KI.frame_deltas(KI.smooth_positions(extended, CHUNK_KEY), CHUNK_KEY), t, CHUNK_KEY)
+    fd = forward_directions(chunked, steps.where(~F.col("_halo")))
+    steps = (steps.join(fd, list(CHUNK_KEY), "left")
+             .withColumn("forward_progress", F.col("dy") * F.col("forward_dir")))
+    flagged = SG.mark_route_starts(SG.flag_stops(SG.flag_valid_motion(steps, t), t, CHUNK_KEY), CHUNK_KEY)
+    own_start = F.when(~F.col("_halo") & F.col("route_start"), F.lit(1)).otherwise(F.lit(0))
+    piece = F.sum(own_start).over(KI.drill_window(CHUNK_KEY).rowsBetween(Window.unboundedPreceding,
+                                                                          Window.currentRow))
+    return flagged.withColumn("_piece", piece.cast("long")).where(~F.col("_halo")).drop("_halo")
+
+
+def _percentile_of_sorted(values: Column, q: float) -> Column:
+    """Linear-interpolation percentile of a sorted array (position ``q·(n−1)``); NULL when empty."""
+    n = F.size(values)
+    pos = (n - 1).cast("double") * F.lit(q)
+    lo, hi = F.floor(pos), F.ceil(pos)
+    a_lo = F.element_at(values, (lo + 1).cast("int"))
+    a_hi = F.element_at(values, (hi + 1).cast("int"))
+    return F.when(n > 0, F.when(lo == hi, a_lo).otherwise((hi - pos) * a_lo + (pos - lo) * a_hi))
+
+
+def route_pieces(annotated: DataFrame) -> DataFrame:
+    """One row per (chunk, piece) of valid frames with the aggregates routes are merged from.
+
+    Keyed by the chunk the frames are partitioned by: no exchange.
+    """
+    return (annotated.where("valid_motion")
+            .groupBy(*CHUNK_KEY, "_piece")
+            .agg(F.count(F.lit(1)).alias("frames"),
+                 F.count("speed").alias("valid_speed_frames"),
+                 F.count("accel").alias("valid_accel_frames"),
+                 F.sum("dt").alias("_dt"), F.sum("xy_disp").alias("_disp"),
+                 F.sum("speed").alias("_speed_sum"),
+                 F.max("speed").alias("max_speed"), F.max("accel").alias("max_accel"),
+                 F.collect_list("speed").alias("_speeds"), F.collect_list("accel").alias("_accels"),
+                 F.min("ts").alias("_t0"), F.min_by(F.struct("x_s", "y_s"), "ts").alias("_p0"),
+                 F.max("ts").alias("_t1"), F.max_by(F.struct("x_s", "y_s"), "ts").alias("_p1")))
+
+
+def number_pieces(pieces: DataFrame) -> DataFrame:
+    """Adds ``route_id``: running count, over the player's session, of pieces that begin with a start."""
+    w = (Window.partitionBy("session_id", "gsis_id")
+         .orderBy("drill_type", "_chunk", "_piece")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return pieces.withColumn("route_id", F.sum(F.when(F.col("_piece") > 0, 1).otherwise(0)).over(w).cast("long"))
+
+
+def candidate_route_measures(annotated: DataFrame) -> DataFrame:
+    """All measures of every candidate route, merged from its pieces."""
+    routes = (number_pieces(route_pieces(annotated))
+              .groupBy("session_id", "gsis_id", "route_id")
+              .agg(F.min("drill_type").alias("drill_type"),
+                   F.sum("frames").alias("frames"),
+                   F.sum("valid_speed_frames").alias("valid_speed_frames"),
+                   F.sum("valid_accel_frames").alias("valid_accel_frames"),
+                   F.coalesce(F.sum("_dt"), F.lit(0.0)).alias("duration"),
+                   F.coalesce(F.sum("_disp"), F.lit(0.0)).alias("total_disp"),
+                   F.sum("_speed_sum").alias("_speed_sum"),
+                   F.max("max_speed").alias("max_speed"), F.max("max_accel").alias("max_accel"),
+                   F.array_sort(F.flatten(F.collect_list("_speeds"))).alias("_speeds"),
+                   F.array_sort(F.flatten(F.collect_list("_accels"))).alias("_accels"),
+                   F.min_by("_p0", "_t0").alias("_p0"), F.max_by("_p1", "_t1").alias("_p1")))
+    net = F.sqrt((F.col("_p1.x_s") - F.col("_p0.x_s")) ** 2 + (F.col("_p1.y_s") - F.col("_p0.y_s")) ** 2)
+    return (routes
+            .withColumn("avg_speed", F.try_divide(F.col("_speed_sum"), F.col("valid_speed_frames").cast("double")))
+            .withColumn("p75_speed", _percentile_of_sorted(F.col("_speeds"), 0.75))
+            .withColumn("p95_accel", _percentile_of_sorted(F.col("_accels"), 0.95))
+            .withColumn("net_disp", net)
+            .withColumn("extraneous_dist", F.col("total_disp") - F.col("net_disp"))
+            .withColumn("waste_ratio", F.try_divide(F.col("extraneous_dist"), F.col("net_disp")))
+            .drop("_speed_sum", "_speeds", "_accels", "_p0", "_p1"))
+
+
+def route_metrics(raw_frames: DataFrame, t: RouteThresholds = DEFAULT_THRESHOLDS,
+                  chunk_seconds: float = 60.0) -> DataFrame:
+    """Raw frames -> route metrics, skew-safe; equal to :func:`fieldpulse.operators.routes.route_metrics`."""
+    m = candidate_route_measures(annotate_chunks(raw_frames, t, chunk_seconds))
+    kept = m.where((F.col("frames") >= t.min_frames) & (F.col("valid_speed_frames") >= t.min_speed_frames)
+                   & (F.col("duration") >= t.min_duration) & (F.col("total_disp") >= t.min_total_disp))
+    return kept.select(*ROUTE_METRICS_COLUMNS)

@@ -23,9 +23,9 @@ def frame_order() -> list[Column]:
     return [F.col("ts").asc(), F.col("x").asc_nulls_last(), F.col("y").asc_nulls_last()]
 
 
-def drill_window():
-    """Ordered window over one drill group."""
-    return Window.partitionBy(*DRILL_KEY).orderBy(*frame_order())
+def drill_window(keys=DRILL_KEY):
+    """Ordered window over one drill group (or over a slice of one, when ``keys`` name a chunk)."""
+    return Window.partitionBy(*keys).orderBy(*frame_order())
 
 
 def player_window():
@@ -38,22 +38,22 @@ def partition_by_player(frames: DataFrame) -> DataFrame:
     return frames.repartition(*PLAYER_KEY)
 
 
-def smooth_positions(frames: DataFrame) -> DataFrame:
+def smooth_positions(frames: DataFrame, keys=DRILL_KEY) -> DataFrame:
     """Adds ``x_s, y_s``: centred three-frame median; NULL at the drill's edges and beside a NULL."""
-    w = drill_window()
+    w = drill_window(keys)
     out = frames
     for c in ("x", "y"):
         out = out.withColumn(f"{c}_s", median_of_three(F.lag(c).over(w), F.col(c), F.lead(c).over(w)))
     return out
 
 
-def frame_deltas(smoothed: DataFrame) -> DataFrame:
+def frame_deltas(smoothed: DataFrame, keys=DRILL_KEY) -> DataFrame:
     """Adds ``dx, dy`` (change in smoothed position), ``dt`` (seconds), ``xy_disp`` and ``speed``.
 
     ``dt`` is the exact microsecond difference over a million; ``speed`` is
     NULL when ``dt`` is 0.
     """
-    w = drill_window()
+    w = drill_window(keys)
     micros = F.unix_micros(F.col("ts"))
     return (smoothed
             .withColumn("dx", F.col("x_s") - F.lag("x_s").over(w))
@@ -63,12 +63,12 @@ def frame_deltas(smoothed: DataFrame) -> DataFrame:
             .withColumn("speed", F.try_divide(F.col("xy_disp"), F.col("dt"))))
 
 
-def heading_change(deltas: DataFrame, thresholds: RouteThresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+def heading_change(deltas: DataFrame, thresholds: RouteThresholds = DEFAULT_THRESHOLDS, keys=DRILL_KEY) -> DataFrame:
     """Adds ``heading = atan2(dy, dx)`` and its absolute change ``delta_heading``.
 
     The change is not wrapped at ±π unless ``thresholds.wrap_heading`` is set.
     """
-    w = drill_window()
+    w = drill_window(keys)
     out = deltas.withColumn("heading", F.atan2(F.col("dy"), F.col("dx")))
     d = F.abs(F.col("heading") - F.lag("heading").over(w))
     if thresholds.wrap_heading:
@@ -76,6 +76,18 @@ def heading_change(deltas: DataFrame, thresholds: RouteThresholds = DEFAULT_THRE
     return out.withColumn("delta_heading", d)
 
 
+def dy_sign_parts(dy=None) -> dict:
+    """Aggregates whose values give the sign of the median ``dy`` (see :func:`sign_of_median`)."""
+    dy = F.col("dy") if dy is None else dy
+    return {
+        "_neg": F.count_if(dy < 0),
+        "_zero": F.count_if(dy == 0),
+        "_pos": F.count_if(dy > 0),
+        "_max_neg": F.max(F.when(dy < 0, dy)),
+        "_min_pos": F.min(F.when(dy > 0, dy)),
+    }
+
+
 def forward_progress(deltas: DataFrame) -> DataFrame:
     """Adds ``forward_dir`` (sign of the drill's median ``dy``) and ``forward_progress = dy × forward_dir``.
 
@@ -84,18 +96,11 @@ def forward_progress(deltas: DataFrame) -> DataFrame:
     group's values are buffered for sorting.
     """
     g = Window.partitionBy(*DRILL_KEY)
-    dy = F.col("dy")
-    parts = {
-        "_neg": F.count_if(dy < 0).over(g),
-        "_zero": F.count_if(dy == 0).over(g),
-        "_pos": F.count_if(dy > 0).over(g),
-        "_max_neg": F.max(F.when(dy < 0, dy)).over(g),
-        "_min_pos": F.min(F.when(dy > 0, dy)).over(g),
-    }
+    parts = {name: agg.over(g) for name, agg in dy_sign_parts().items()}
     fd = sign_of_median(*(F.col(c) for c in parts))
     return (deltas.withColumns(parts)
             .withColumn("forward_dir", fd)
-            .withColumn("forward_progress", dy * F.col("forward_dir"))
+            .withColumn("forward_progress", F.col("dy") * F.col("forward_dir"))
             .drop(*parts))
 
 

@@ -90,11 +90,44 @@ def route_metrics_from_annotated(annotated: DataFrame, t: RouteThresholds = DEFA
     return kept.select(*ROUTE_METRICS_COLUMNS)
 
 
-def route_metrics(raw_frames: DataFrame, t: RouteThresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    """Raw frames -> one row of speed, acceleration and efficiency measures per retained route."""
+# A player's session up to this many drive frames is sorted in one task; beyond it the
+# time-chunked chain splits the session over many tasks. Overridable per session
+# with the Spark setting below.
+MAX_GROUP_FRAMES = 2_000_000
+MAX_GROUP_FRAMES_SETTING = "spark.fieldpulse.maxGroupFrames"
+
+
+def largest_player_session(raw_frames: DataFrame, t: RouteThresholds = DEFAULT_THRESHOLDS) -> int:
+    """Drive frames of the largest (session, player) group: one map-side combined count, one number back."""
+    from fieldpulse.functions.columns import match_drill_family
+
+    largest = (raw_frames.where(match_drill_family("drill_type", t.drills))
+               .groupBy("session_id", "gsis_id").count().agg(F.max("count")).first()[0])
+    return int(largest or 0)
+
+
+def route_metrics_plain(raw_frames: DataFrame, t: RouteThresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """Route metrics with one sort per player session (one exchange after de-duplication)."""
     return route_metrics_from_annotated(annotate_frames(raw_frames, t), t)
 
 
+def route_metrics(raw_frames: DataFrame, t: RouteThresholds = DEFAULT_THRESHOLDS,
+                  max_group_frames: int | None = None) -> DataFrame:
+    """Raw frames -> one row of speed, acceleration and efficiency measures per retained route.
+
+    The largest player session is measured first; when it exceeds
+    ``max_group_frames`` the skew-safe chunked chain
+    (:mod:`fieldpulse.operators.chunked`) is used, which gives the same rows.
+    """
+    if max_group_frames is None:
+        max_group_frames = int(raw_frames.sparkSession.conf.get(MAX_GROUP_FRAMES_SETTING, str(MAX_GROUP_FRAMES)))
+    if largest_player_session(raw_frames, t) > max_group_frames:
+        from fieldpulse.operators import chunked
+
+        return chunked.route_metrics(raw_frames, t)
+    return route_metrics_plain(raw_frames, t)
+
+
 def route_frames(annotated: DataFrame, t: RouteThresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Frames of retained routes only.
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldpulse.config import DEFAULT_THRESHOLDS, RouteThresholds
-from fieldpulse.operators.kinematics import drill_window, player_window
+from fieldpulse.operators.kinematics import DRILL_KEY, drill_window, player_window
 
 
 def flag_heading(frames: DataFrame, t: RouteThresholds = DEFAULT_THRESHOLDS) -> DataFrame:
@@ -32,7 +32,7 @@ def flag_valid_motion(frames: DataFrame, t: RouteThresholds = DEFAULT_THRESHOLDS
     return flag_heading(frames, t).withColumn("valid_motion", F.coalesce(valid, F.lit(False)))
 
 
-def flag_stops(frames: DataFrame, t: RouteThresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+def flag_stops(frames: DataFrame, t: RouteThresholds = DEFAULT_THRESHOLDS, keys=DRILL_KEY) -> DataFrame:
     """Adds the four stop flags and their three-valued OR ``stop_route``.
 
     ``stop_low_speed``: slow now and one frame back, and under the looser
@@ -42,7 +42,7 @@ def flag_stops(frames: DataFrame, t: RouteThresholds = DEFAULT_THRESHOLDS) -> Da
     drill label changed from the previous frame (inside one drill group
     false, NULL on its first frame).
     """
-    w = drill_window()
+    w = drill_window(keys)
     speed = F.col("speed")
     low = ((speed < t.stop_speed)
            & F.coalesce(F.lag(speed < t.stop_speed, 1).over(w), F.lit(False))
@@ -57,14 +57,14 @@ def flag_stops(frames: DataFrame, t: RouteThresholds = DEFAULT_THRESHOLDS) -> Da
                         | F.col("stop_gap") | F.col("stop_drill")))
 
 
-def mark_route_starts(frames: DataFrame) -> DataFrame:
+def mark_route_starts(frames: DataFrame, keys=DRILL_KEY) -> DataFrame:
     """``route_start``: a valid frame that has a stop flag (NULL read as true) or follows a non-valid frame.
 
     A drill group's first frame has no previous frame, which counts as not valid.
     Also adds ``accel``: speed change over ``dt`` from the previous frame of the
     same route (a valid frame that is not a start), NULL elsewhere.
     """
-    w = drill_window()
+    w = drill_window(keys)
     v = F.col("valid_motion")
     prev_v = F.coalesce(F.lag(v).over(w), F.lit(False))
     start = v & (F.coalesce(F.col("stop_route"), F.lit(True)) | ~prev_v)

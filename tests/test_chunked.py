@@ -1,0 +1,31 @@
+"""The time-chunked route chain gives exactly the plain chain's routes, however small the chunks."""
+
+import pytest
+
+from compare import assert_same_rows
+from fieldpulse.config import DEFAULT_THRESHOLDS
+from fieldpulse.operators import chunked, routes
+from fieldpulse.sources import scan_tracking
+from fieldpulse.sources.schemas import TRACKING_FRAMES
+from trajectories import gap_after, track
+
+
+@pytest.mark.parametrize("chunk_seconds", [0.35, 1.0, 60.0])
+def test_chunked_equals_plain_on_odd_tables(spark, data_dir, chunk_seconds):
+    raw = scan_tracking(spark, f"{data_dir}/odd/tracking_frames.parquet")
+    assert_same_rows(chunked.route_metrics(raw, chunk_seconds=chunk_seconds),
+                     routes.route_metrics_plain(raw).toPandas())
+
+
+def test_chunked_on_known_tracks(spark):
+    rows = (track(40, t=gap_after(20, 0.4)) + track(40, null_x_at={20}, player="200")
+            + track(50, y=lambda i: 0.5 * min(i, 60 - i), drill="Drive 10"))
+    raw = spark.createDataFrame(rows, TRACKING_FRAMES)
+    assert_same_rows(chunked.route_metrics(raw, chunk_seconds=0.25), routes.route_metrics_plain(raw).toPandas())
+
+
+def test_size_check_switches_to_chunks(spark, data_dir):
+    raw = scan_tracking(spark, f"{data_dir}/sf0.001/tracking_frames.parquet")
+    assert routes.largest_player_session(raw) > 0
+    assert_same_rows(routes.route_metrics(raw, DEFAULT_THRESHOLDS, max_group_frames=10),
+                     routes.route_metrics_plain(raw).toPandas())
