@@ -78,7 +78,8 @@ def attach_player_name(routes: DataFrame, roster: DataFrame) -> DataFrame:
     """
     names = roster.select(normalize_player_id("college_gsis_id").alias("gsis_id"),
                           "player_name", "position", position_group("position").alias("position_group"))
-    return routes.join(names, "gsis_id", "inner")
+    return routes.join(names, "gsis_id", "inner").select(*routes.columns, "player_name", "position",
+                                                          "position_group")
 
 
 def sheet_players(sheets: DataFrame) -> DataFrame:
@@ -94,4 +95,5 @@ def sheet_players(sheets: DataFrame) -> DataFrame:
 
 def roster_route_metrics(routes: DataFrame, sheets: DataFrame) -> DataFrame:
     """Route metrics of every listed player, once per sheet group that lists them, named."""
-    return routes.join(sheet_players(sheets), "gsis_id", "inner")
+    return routes.join(sheet_players(sheets), "gsis_id", "inner").select(*routes.columns, "player_name",
+                                                                          "position_group")

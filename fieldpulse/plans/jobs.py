@@ -26,17 +26,20 @@ from fieldpulse.sources import schemas
 
 
 def split_intake(spark: SparkSession, tracking_path: str, out_dir: str) -> DataFrame:
-    """Classifies every raw frame and writes ``clean/`` (status ok) and ``quarantine/`` (the rest, with status).
+    """Classifies every raw frame and writes the clean and quarantine tables in one pass.
 
-    Also writes ``status_counts/`` (rows per status). Returns the classified
-    rows read back from the two written tables.
+    ``frames/table=clean/`` holds the ``ok`` rows and ``frames/table=quarantine/``
+    the rest with their status; each folder reads as a table of its own.
+    ``status_counts/`` holds rows per status, counted from what was written.
+    Returns the classified rows read back.
     """
-    classified = checkpoint_reliably(FR.classify_frames(readers.scan_tracking_with_row_ids(spark, tracking_path)))
-    clean_path, quarantine_path = os.path.join(out_dir, "clean"), os.path.join(out_dir, "quarantine")
-    classified.where(F.col("status") == FR.STATUS_OK).write.parquet(clean_path)
-    classified.where(F.col("status") != FR.STATUS_OK).write.parquet(quarantine_path)
-    FR.status_counts(classified).write.parquet(os.path.join(out_dir, "status_counts"))
-    return spark.read.parquet(clean_path).unionByName(spark.read.parquet(quarantine_path))
+    classified = FR.classify_frames(readers.scan_tracking_with_row_ids(spark, tracking_path))
+    table = F.when(F.col("status") == FR.STATUS_OK, F.lit("clean")).otherwise(F.lit("quarantine"))
+    frames_dir = os.path.join(out_dir, "frames")
+    classified.withColumn("table", table).write.partitionBy("table").parquet(frames_dir)
+    written = spark.read.parquet(frames_dir).drop("table")
+    FR.status_counts(written).write.parquet(os.path.join(out_dir, "status_counts"))
+    return written
 
 
 def store_position_sheets(spark: SparkSession, sheets_path: str, out_dir: str) -> DataFrame:
@@ -51,15 +54,16 @@ def export_roster_routes(spark: SparkSession, tracking_path: str, sheets_path: s
                          t: RouteThresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Flagship job: route metrics of every listed player per sheet group, written one folder per group.
 
-    Returns the stacked table (checkpointed, so the export and the caller
-    read the same rows).
+    Returns the stacked table read back from the export (the text round trip
+    is exact), so the plan runs once.
     """
     frames = readers.scan_tracking(spark, tracking_path)
     sheets = readers.read_position_sheets(spark, sheets_path)
-    stacked = checkpoint_reliably(RO.roster_route_metrics(RT.route_metrics(frames, t), sheets)
-                                  .select(*[f.name for f in schemas.ROSTER_ROUTE_METRICS.fields]))
+    stacked = (RO.roster_route_metrics(RT.route_metrics(frames, t), sheets)
+               .select(*[f.name for f in schemas.ROSTER_ROUTE_METRICS.fields]))
     sinks.write_routes_by_position(stacked, out_dir)
-    return stacked
+    return sinks.read_routes_by_position(spark, out_dir).select(
+        *[f.name for f in schemas.ROSTER_ROUTE_METRICS.fields])
 
 
 def build_tier_table(spark: SparkSession, score_table: DataFrame, out_dir: str,

@@ -21,8 +21,8 @@ def test_intake_split_writes_every_row_once(spark, data_dir, scratch):
     got = jobs.split_intake(spark, path, scratch)
     total = readers.scan_tracking(spark, path).count()
     assert got.count() == total
-    clean = spark.read.parquet(f"{scratch}/clean")
-    quarantine = spark.read.parquet(f"{scratch}/quarantine")
+    clean = spark.read.parquet(f"{scratch}/frames/table=clean")
+    quarantine = spark.read.parquet(f"{scratch}/frames/table=quarantine")
     assert clean.where("status <> 'ok'").count() == 0
     assert quarantine.where("status = 'ok'").count() == 0
     counts = {r.status: r.rows for r in spark.read.parquet(f"{scratch}/status_counts").collect()}
