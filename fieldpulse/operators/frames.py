@@ -58,16 +58,20 @@ def status_counts(classified: DataFrame) -> DataFrame:
             .select("status", F.coalesce("count", F.lit(0)).cast("long").alias("rows")))
 
 
-def select_drive_frames(frames: DataFrame, thresholds: RouteThresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+def select_drive_frames(frames: DataFrame, thresholds: RouteThresholds = DEFAULT_THRESHOLDS,
+                        players=None) -> DataFrame:
     """Frames of the numbered drive drills with a readable time, exact re-sends counted once.
 
-    The drill IN-list is pushed down to the Parquet scan; the de-duplication
-    is a grouped aggregate over the nine raw columns, which drops copies
-    map-side before any shuffle. ``ts`` becomes the parsed UTC timestamp.
+    The drill IN-list (and the optional ``players`` list) is pushed down to
+    the Parquet scan; the de-duplication is a grouped aggregate over the nine
+    raw columns, which drops copies map-side before any shuffle. ``ts``
+    becomes the parsed UTC timestamp.
     """
     drills = thresholds.drills if thresholds is not None else DRIVE_DRILLS
-    return (frames.select(*FRAME_COLUMNS)
-            .where(match_drill_family("drill_type", drills))
+    chosen = frames.select(*FRAME_COLUMNS).where(match_drill_family("drill_type", drills))
+    if players is not None:
+        chosen = chosen.where(F.col("gsis_id").isin(list(players)))
+    return (chosen
             .dropDuplicates(list(FRAME_COLUMNS))
             .withColumn("ts", parse_frame_time("ts"))
             .where(F.col("ts").isNotNull()))

@@ -33,6 +33,14 @@ def player_window():
     return Window.partitionBy(*PLAYER_KEY).orderBy(F.col("drill_type").asc(), *frame_order())
 
 
+def order_frames(frames: DataFrame) -> DataFrame:
+    """Adds ``frame_no``: each frame's position in its player's session, drill label as text then time.
+
+    A numbering window per player session, not a global sort.
+    """
+    return frames.withColumn("frame_no", F.row_number().over(player_window()).cast("long"))
+
+
 def partition_by_player(frames: DataFrame) -> DataFrame:
     """Hash-partitions frames by player and session, the one exchange the route plan needs."""
     return frames.repartition(*PLAYER_KEY)

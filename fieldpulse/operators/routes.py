@@ -128,6 +128,11 @@ def route_metrics(raw_frames: DataFrame, t: RouteThresholds = DEFAULT_THRESHOLDS
     return route_metrics_plain(raw_frames, t)
 
 
+def player_route_metrics(raw_frames: DataFrame, player: str, t: RouteThresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """Route metrics of one player; the player filter reaches the Parquet scan."""
+    return route_metrics(raw_frames.where(F.col("gsis_id") == player), t)
+
+
 def route_frames(annotated: DataFrame, t: RouteThresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Frames of retained routes only.
 

@@ -84,6 +84,20 @@ def read_roster(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_roster_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The roster as delimited text with a header (``NA`` or blank for missing).
+
+    Read with the declared prospects schema; a byte-order mark is stripped.
+    Returns the same columns as :func:`read_roster`.
+    """
+    header = spark.read.option("header", "true").csv(path).schema
+    require_columns(header, schemas.PROSPECTS_REQUIRED, path)
+    df = (spark.read.schema(schemas.PROSPECTS).option("header", "true").option("nullValue", "NA")
+          .option("escape", '"').option("enforceSchema", "false").csv(path))
+    return df.select("college_gsis_id", normalize_player_id("college_gsis_id").alias("gsis_id"),
+                     "position", "player_name")
+
+
 def read_position_sheets(spark: SparkSession, path: str, groups=None) -> DataFrame:
     """Scouting sheet lines ``college_gsis_id, player_name, position_group``.
 
