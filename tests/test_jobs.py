@@ -11,7 +11,7 @@ from fieldpulse.operators import frames as FR
 from fieldpulse.operators import reports as RE
 from fieldpulse.operators import routes as RT
 from fieldpulse.plans import appends, catalog, jobs
-from fieldpulse.plans.reference_sql import statements
+from fieldpulse.plans.query_sql import statements
 from fieldpulse.sources import MissingColumnsError, readers
 from fieldpulse.streaming import frame_quality, route_metrics as stream_routes
 

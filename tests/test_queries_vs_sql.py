@@ -6,7 +6,7 @@ import pytest
 
 from compare import assert_same_rows, duckdb_result
 from fieldpulse.plans import catalog
-from fieldpulse.plans.reference_sql import statements
+from fieldpulse.plans.query_sql import statements
 
 STATEMENTS = statements()
 
