@@ -9,6 +9,8 @@ from fieldpulse.config import DEFAULT_THRESHOLDS, DRIVE_DRILLS, RouteThresholds
 from fieldpulse.functions.columns import match_drill_family, parse_frame_time
 from fieldpulse.sources.schemas import FRAME_COLUMNS
 
+PLAYER_KEY = ("session_id", "gsis_id")
+
 STATUS_OK = "ok"
 STATUS_BAD_TIME = "bad_time"
 STATUS_NO_POSITION = "no_position"
@@ -67,10 +69,33 @@ def select_drive_frames(frames: DataFrame, thresholds: RouteThresholds = DEFAULT
     raw columns, which drops copies map-side before any shuffle. ``ts``
     becomes the parsed UTC timestamp.
     """
+    return _drop_copies_and_parse(_chosen_drive_rows(frames, thresholds, players))
+
+
+def player_drive_frames(frames: DataFrame, thresholds: RouteThresholds = DEFAULT_THRESHOLDS,
+                        players=None) -> DataFrame:
+    """The frames of :func:`select_drive_frames`, hash-partitioned by ``(session_id, gsis_id)``.
+
+    Every copy of a frame carries the same player key, so the one exchange
+    the route chain needs is taken before de-duplication and each partition
+    drops its own copies: the frames cross the network once, not twice. The
+    caller bounds the largest player session (see
+    :func:`~fieldpulse.operators.routes.route_metrics`), since its rows,
+    copies included, meet in one task.
+    """
+    chosen = _chosen_drive_rows(frames, thresholds, players).repartition(*PLAYER_KEY)
+    return _drop_copies_and_parse(chosen)
+
+
+def _chosen_drive_rows(frames: DataFrame, thresholds: RouteThresholds | None, players) -> DataFrame:
     drills = thresholds.drills if thresholds is not None else DRIVE_DRILLS
     chosen = frames.select(*FRAME_COLUMNS).where(match_drill_family("drill_type", drills))
     if players is not None:
         chosen = chosen.where(F.col("gsis_id").isin(list(players)))
+    return chosen
+
+
+def _drop_copies_and_parse(chosen: DataFrame) -> DataFrame:
     return (chosen
             .dropDuplicates(list(FRAME_COLUMNS))
             .withColumn("ts", parse_frame_time("ts"))

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldpulse.config import DEFAULT_THRESHOLDS, RouteThresholds
-from fieldpulse.operators.frames import select_drive_frames
-from fieldpulse.operators.kinematics import frame_kinematics, partition_by_player
+from fieldpulse.operators.frames import player_drive_frames
+from fieldpulse.operators.kinematics import frame_kinematics
 from fieldpulse.operators.segmentation import segment_routes
 from fieldpulse.sources.schemas import ROUTE_METRICS_COLUMNS
 
@@ -23,11 +23,10 @@ SUMMARY_COLUMNS = ("frames", "valid_speed_frames", "valid_accel_frames", "durati
 def annotate_frames(raw_frames: DataFrame, t: RouteThresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Raw frames -> drive frames with smoothing, kinematics, flags, route ids and acceleration.
 
-    One hash exchange on ``(session_id, gsis_id)`` after de-duplication feeds
-    every window of the chain.
+    One hash exchange on ``(session_id, gsis_id)``, taken before
+    de-duplication, feeds the de-duplication and every window of the chain.
     """
-    drive = select_drive_frames(raw_frames, t)
-    return segment_routes(frame_kinematics(partition_by_player(drive), t), t)
+    return segment_routes(frame_kinematics(player_drive_frames(raw_frames, t), t), t)
 
 
 def _retained(frames: Column, speed_frames: Column, duration: Column, total_disp: Column,

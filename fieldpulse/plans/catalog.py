@@ -56,7 +56,7 @@ def _drive(spark, d):
 
 
 def _kinematics(spark, d):
-    return KI.frame_kinematics(KI.partition_by_player(_drive(spark, d)))
+    return KI.frame_kinematics(FR.player_drive_frames(_frames(spark, d)))
 
 
 def _annotated(spark, d, t=DEFAULT_THRESHOLDS):
@@ -135,7 +135,7 @@ def session_frame_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- frames to routes ---------------------------------------------------------
 
 def smooth_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return (KI.smooth_positions(KI.partition_by_player(_drive(spark, tables_dir)))
+    return (KI.smooth_positions(FR.player_drive_frames(_frames(spark, tables_dir)))
             .select(*FRAME_KEY, "x", "y", "x_s", "y_s"))
 
 

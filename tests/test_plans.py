@@ -1,4 +1,6 @@
-"""Physical plan shape: pushed-down scans, one frame shuffle after de-duplication, no Python evaluation."""
+"""Physical plan shape: pushed-down scans, one frame shuffle on the player key, no Python evaluation."""
+
+import re
 
 from fieldpulse.operators import routes as RT
 from fieldpulse.plans import catalog
@@ -9,10 +11,12 @@ def plan_text(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_route_chain_shuffles_frames_twice_and_pushes_the_drill_filter(spark, data_dir):
+def test_route_chain_shuffles_frames_once_and_pushes_the_drill_filter(spark, data_dir):
     raw = scan_tracking(spark, f"{data_dir}/sf0.001/tracking_frames.parquet")
     plan = plan_text(RT.route_metrics_plain(raw))
-    assert plan.count("Exchange hashpartitioning") == 2, plan
+    # de-duplication, every window and the route aggregation share one exchange
+    assert plan.count("Exchange hashpartitioning") == 1, plan
+    assert re.search(r"Exchange hashpartitioning\(session_id#\d+, gsis_id#\d+, \d+\)", plan), plan
     assert "PushedFilters: [In(drill_type" in plan or "In(drill_type" in plan
     assert "Python" not in plan
 
