@@ -200,3 +200,55 @@ __all__ = [
     "session_participation",
     "top_routes_per_position",
 ]
+
+
+def route_order_fatigue(named_routes: DataFrame) -> DataFrame:
+    """Route speed by a route's place in the player's practice, per sheet group.
+
+    ``named_routes`` are retained routes with ``start_ts`` and
+    ``position_group`` (:func:`~fieldpulse.operators.roster.attach_player_name`).
+    Within each (session, player) the routes are numbered 1, 2, ... by the
+    time of their first frame, so ``route_order`` follows the practice clock,
+    not the drill labels. ``mean_relative_speed`` divides each route's
+    average speed by the mean over that player's routes in the session, so
+    fast and slow players weigh alike; values falling with ``route_order``
+    mean players slow down as practice goes on. Both windows hold one
+    player's retained routes, never frames.
+    """
+    player = Window.partitionBy(*PLAYER_KEY)
+    ordered = (named_routes.where(F.col("position_group").isNotNull())
+               .withColumn("route_order",
+                           F.row_number().over(player.orderBy("start_ts", "drill_type", "route_id")).cast("int"))
+               .withColumn("_relative", F.try_divide(F.col("avg_speed"), F.avg("avg_speed").over(player))))
+    return (ordered.groupBy("position_group", "route_order")
+            .agg(F.count(F.lit(1)).alias("routes"),
+                 F.avg("avg_speed").alias("mean_avg_speed"),
+                 F.avg("max_speed").alias("mean_max_speed"),
+                 F.avg("_relative").alias("mean_relative_speed")))
+
+
+def drill_direction_balance(kinematics: DataFrame) -> DataFrame:
+    """Per drill and player: how the steps split between running toward +y and toward -y.
+
+    A drill's forward direction is the sign of its median ``y`` step, so a
+    drill run about as often each way gets an unstable direction and breaks
+    routes. ``steps`` counts frames with a ``y`` step; ``pos_share`` and
+    ``neg_share`` are the shares of steps toward +y and -y (zero steps are in
+    neither). ``sessions_forward_pos`` / ``_neg`` count the practices whose
+    forward direction came out +y / -y. The first aggregation is keyed by
+    the player key the frames are partitioned by, so only the per-session
+    table is shuffled.
+    """
+    dy = F.col("dy")
+    per_session = kinematics.groupBy(*PLAYER_KEY, "drill_type").agg(
+        F.count(dy).alias("_steps"), F.count_if(dy > 0).alias("_pos"), F.count_if(dy < 0).alias("_neg"),
+        F.max("forward_dir").alias("_forward"))
+    return (per_session.groupBy("drill_type", "gsis_id")
+            .agg(F.count(F.lit(1)).alias("sessions"),
+                 F.sum("_steps").alias("steps"),
+                 F.sum("_pos").alias("toward_pos_y"),
+                 F.sum("_neg").alias("toward_neg_y"),
+                 F.count_if(F.col("_forward") > 0).alias("sessions_forward_pos"),
+                 F.count_if(F.col("_forward") < 0).alias("sessions_forward_neg"))
+            .withColumn("pos_share", F.try_divide(F.col("toward_pos_y").cast("double"), F.col("steps").cast("double")))
+            .withColumn("neg_share", F.try_divide(F.col("toward_neg_y").cast("double"), F.col("steps").cast("double"))))

@@ -68,6 +68,7 @@ def candidate_route_measures(annotated: DataFrame) -> DataFrame:
     return (annotated.where(F.col("route_id").isNotNull())
             .groupBy(*ROUTE_KEY)
             .agg(F.min("drill_type").alias("drill_type"),
+                 F.min("ts").alias("start_ts"),
                  *_summary_aggs(),
                  F.avg("speed").alias("avg_speed"),
                  F.percentile("speed", 0.75).alias("p75_speed"),
@@ -82,11 +83,15 @@ def candidate_route_measures(annotated: DataFrame) -> DataFrame:
             .drop("_x0", "_x1", "_y0", "_y1"))
 
 
-def route_metrics_from_annotated(annotated: DataFrame, t: RouteThresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+def retained_route_measures(annotated: DataFrame, t: RouteThresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """Every measure of each retained route, with ``start_ts``, the time of the route's first frame."""
     measures = candidate_route_measures(annotated)
-    kept = measures.where(_retained(F.col("frames"), F.col("valid_speed_frames"), F.col("duration"),
+    return measures.where(_retained(F.col("frames"), F.col("valid_speed_frames"), F.col("duration"),
                                     F.col("total_disp"), t))
-    return kept.select(*ROUTE_METRICS_COLUMNS)
+
+
+def route_metrics_from_annotated(annotated: DataFrame, t: RouteThresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    return retained_route_measures(annotated, t).select(*ROUTE_METRICS_COLUMNS)
 
 
 # A player's session up to this many drive frames is sorted in one task; beyond it the

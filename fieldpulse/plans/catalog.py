@@ -370,6 +370,23 @@ def approx_tracked_player_count(spark: SparkSession, tables_dir: str) -> DataFra
     return RE.approx_tracked_player_count(_frames(spark, tables_dir))
 
 
+
+def route_order_fatigue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean route speed by a route's order in the player's practice, per sheet group."""
+    routes = RT.retained_route_measures(_annotated(spark, tables_dir))
+    return RE.route_order_fatigue(RO.attach_player_name(routes, _prospects(spark, tables_dir)))
+
+
+def drill_direction_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per drill and player, the shares of steps toward +y and toward -y."""
+    return RE.drill_direction_balance(_kinematics(spark, tables_dir))
+
+
+def tier_weight_stability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast tier of every score-sheet player under several speed/production weight pairs."""
+    return TI.tier_weight_stability(_scores(spark, tables_dir))
+
+
 # --- streaming ------------------------------------------------------------------
 
 def streaming_frame_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -124,15 +124,15 @@ production_z AS (
 """
 
 
-def _tiers_cte(source: str) -> str:
-    """Tier table over ``source`` (columns gsis_id, player_name, position, speed, production)."""
+def _tiers_cte(source: str, by: str = "position", score: str = "0.75 * speed + 0.25 * production") -> str:
+    """Tier table over ``source`` (columns gsis_id, player_name, position, speed, production), ranked within ``by``."""
     return f""",
-scored AS (SELECT *, 0.75 * speed + 0.25 * production AS score FROM {source}),
+scored AS (SELECT *, {score} AS score FROM {source}),
 ranked AS (
     SELECT *,
-        CASE WHEN score IS NOT NULL AND count(score) OVER (PARTITION BY position) > 1
-             THEN CAST(rank() OVER (PARTITION BY position, score IS NULL ORDER BY score) - 1 AS DOUBLE)
-                  / (count(score) OVER (PARTITION BY position) - 1) END AS pct_rank
+        CASE WHEN score IS NOT NULL AND count(score) OVER (PARTITION BY {by}) > 1
+             THEN CAST(rank() OVER (PARTITION BY {by}, score IS NULL ORDER BY score) - 1 AS DOUBLE)
+                  / (count(score) OVER (PARTITION BY {by}) - 1) END AS pct_rank
     FROM scored
 ),
 pct AS (
@@ -388,6 +388,63 @@ STREAMING_FRAME_QUALITY_SQL = CLASSIFIED + """
            count(CASE WHEN status = 'duplicate' THEN 1 END) AS duplicate
     FROM classified GROUP BY session_id"""
 
+ROUTE_ORDER_FATIGUE_SQL = FRAME_CHAIN + f""",
+    route_starts AS (
+        SELECT session_id, gsis_id, route_id, min(ts) AS start_ts
+        FROM annotated WHERE route_id IS NOT NULL GROUP BY 1, 2, 3
+    ),
+    named AS (
+        SELECT r.*, st.start_ts, n.position_group
+        FROM retained r
+        JOIN route_starts st USING (session_id, gsis_id, route_id)
+        JOIN (SELECT CAST(college_gsis_id AS VARCHAR) AS gsis_id, {GROUP_MAP} AS position_group
+              FROM prospects) n USING (gsis_id)
+        WHERE n.position_group IS NOT NULL
+    ),
+    ordered AS (
+        SELECT *,
+            row_number() OVER (PARTITION BY session_id, gsis_id ORDER BY start_ts, drill_type, route_id) AS route_order,
+            CASE WHEN avg(avg_speed) OVER (PARTITION BY session_id, gsis_id) <> 0
+                 THEN avg_speed / avg(avg_speed) OVER (PARTITION BY session_id, gsis_id) END AS relative_speed
+        FROM named
+    )
+    SELECT position_group, CAST(route_order AS INTEGER) AS route_order, count(*) AS routes,
+           avg(avg_speed) AS mean_avg_speed, avg(max_speed) AS mean_max_speed,
+           avg(relative_speed) AS mean_relative_speed
+    FROM ordered GROUP BY 1, 2"""
+
+DRILL_DIRECTION_BALANCE_SQL = FRAME_CHAIN + """,
+    per_session AS (
+        SELECT session_id, gsis_id, drill_type, count(dy) AS steps,
+               count(CASE WHEN dy > 0 THEN 1 END) AS pos, count(CASE WHEN dy < 0 THEN 1 END) AS neg,
+               max(forward_dir) AS fwd
+        FROM kinematics GROUP BY 1, 2, 3
+    )
+    SELECT drill_type, gsis_id, count(*) AS sessions, sum(steps) AS steps,
+           sum(pos) AS toward_pos_y, sum(neg) AS toward_neg_y,
+           count(CASE WHEN fwd > 0 THEN 1 END) AS sessions_forward_pos,
+           count(CASE WHEN fwd < 0 THEN 1 END) AS sessions_forward_neg,
+           CASE WHEN sum(steps) <> 0 THEN CAST(sum(pos) AS DOUBLE) / sum(steps) END AS pos_share,
+           CASE WHEN sum(steps) <> 0 THEN CAST(sum(neg) AS DOUBLE) / sum(steps) END AS neg_share
+    FROM per_session GROUP BY 1, 2"""
+
+TIER_WEIGHT_STABILITY_SQL = (
+    "WITH sheet AS (SELECT DISTINCT gsis_id, player_name, position, avg_speed_z AS speed, "
+    "avg_production_z AS production FROM score_sheet), "
+    "weighted AS (SELECT s.*, CAST(w.a AS DOUBLE) AS speed_weight, CAST(w.b AS DOUBLE) AS production_weight "
+    "FROM sheet s CROSS JOIN (VALUES (0.5, 0.5), (0.6, 0.4), (0.75, 0.25), (0.9, 0.1), (1.0, 0.0)) w(a, b))"
+    + _tiers_cte("weighted", by="speed_weight, production_weight, position",
+                 score="speed_weight * speed + production_weight * production")
+    + """,
+    with_base AS (
+        SELECT *, max(CASE WHEN speed_weight = 0.75 AND production_weight = 0.25 THEN forecast_tier END)
+                      OVER (PARTITION BY gsis_id, player_name, position, speed, production) AS base_tier
+        FROM tiers_full
+    )
+    SELECT gsis_id, player_name, position, speed_weight, production_weight, projection_pct, forecast_tier,
+           base_tier, forecast_tier <> base_tier AS tier_changed
+    FROM with_base""")
+
 
 def statements() -> dict[str, str]:
     """Query name -> its statement."""
@@ -452,4 +509,7 @@ def statements() -> dict[str, str]:
         "session_participation": SESSION_PARTICIPATION_SQL,
         "session_frame_quality": SESSION_FRAME_QUALITY_SQL,
         "streaming_frame_quality": STREAMING_FRAME_QUALITY_SQL,
+        "route_order_fatigue": ROUTE_ORDER_FATIGUE_SQL,
+        "drill_direction_balance": DRILL_DIRECTION_BALANCE_SQL,
+        "tier_weight_stability": TIER_WEIGHT_STABILITY_SQL,
     }

@@ -117,3 +117,29 @@ def test_route_laws_on_real_tables(spark, data_dir):
                    | (F.col("max_speed") < F.col("avg_speed") - 1e-9)).count()
     assert bad == 0
     assert df.select("session_id", "gsis_id", "route_id").distinct().count() == df.count()
+
+
+def test_route_order_follows_the_clock_not_the_drill_label(spark):
+    from fieldpulse.operators import reports, roster
+
+    # "Drive 2" is run first; as text "Drive 10" sorts first and takes route id 1
+    rows = track(20, drill="Drive 2") + track(30, y=lambda i: 0.3 * i, t=lambda i: 10 + 0.1 * i, drill="Drive 10")
+    routes = RT.retained_route_measures(RT.annotate_frames(spark.createDataFrame(rows, TRACKING_FRAMES)))
+    assert {r.drill_type: r.route_id for r in routes.collect()} == {"Drive 10": 1, "Drive 2": 2}
+    prospects = spark.createDataFrame([(100, "Made Up", "WR")], "college_gsis_id long, player_name string, position string")
+    got = {r.route_order: r for r in reports.route_order_fatigue(roster.attach_player_name(routes, prospects)).collect()}
+    assert sorted(got) == [1, 2] and all(r.position_group == "WR" and r.routes == 1 for r in got.values())
+    check(got[1].asDict(), mean_avg_speed=5.0, mean_relative_speed=1.25)
+    check(got[2].asDict(), mean_avg_speed=3.0, mean_relative_speed=0.75)
+
+
+def test_direction_balance_of_a_drill_run_both_ways(spark):
+    from fieldpulse.operators import kinematics, reports
+    from fieldpulse.operators.frames import player_drive_frames
+
+    rows = track(20, session="S1") + track(20, session="S2", y=lambda i: -0.5 * i)
+    kin = kinematics.frame_kinematics(player_drive_frames(spark.createDataFrame(rows, TRACKING_FRAMES)))
+    (r,) = reports.drill_direction_balance(kin).collect()
+    # frames 0 and 19 have no smoothed y and frame 1 no earlier one: 17 steps per practice
+    assert (r.sessions, r.steps, r.toward_pos_y, r.toward_neg_y) == (2, 34, 17, 17)
+    assert (r.sessions_forward_pos, r.sessions_forward_neg, r.pos_share, r.neg_share) == (1, 1, 0.5, 0.5)

@@ -96,3 +96,17 @@ def test_tier_text_round_trip(spark, scratch):
     back = sinks.read_tiers_csv(spark, path)
     assert sorted(back.collect()) == sorted(df.collect())
     assert back.columns == df.columns
+
+
+def test_weight_pairs_reorder_tiers(spark):
+    rows = [(1, "A", "WR", 1.0, -1.0), (2, "B", "WR", 0.0, 2.0), (3, "C", "WR", -1.0, 0.0), (4, "D", "WR", 0.5, None)]
+    df = spark.createDataFrame(rows, "gsis_id long, player_name string, position string, speed double, production double")
+    got = {(r.gsis_id, r.speed_weight): r for r in tiers.tier_weight_stability(df).collect()}
+    assert len(got) == 4 * len(tiers.WEIGHT_PAIRS)
+    # at 0.75 / 0.25, A and B tie at 0.5 and share the middle rank
+    assert [got[(i, 0.75)].forecast_tier for i in (1, 2, 3, 4)] == [TIER_2B, TIER_2B, TIER_4, TIER_4]
+    assert got[(2, 0.5)].forecast_tier == TIER_1 and got[(2, 0.5)].tier_changed
+    assert got[(1, 0.9)].forecast_tier == TIER_1 and got[(1, 0.9)].tier_changed
+    assert got[(1, 1.0)].projection_pct == 100.0 and got[(2, 1.0)].projection_pct == 50.0
+    # a missing production leaves the score missing under every pair, even at weight 0
+    assert all(got[(4, w)].projection_pct is None and not got[(4, w)].tier_changed for w, _ in tiers.WEIGHT_PAIRS)
