@@ -34,6 +34,7 @@ from fieldpulse.functions.columns import sign_of_median
 from fieldpulse.operators import kinematics as KI
 from fieldpulse.operators import segmentation as SG
 from fieldpulse.operators.frames import select_drive_frames
+from fieldpulse.session import checkpoint_reliably
 from fieldpulse.sources.schemas import ROUTE_METRICS_COLUMNS
 
 DRILL_KEY = KI.DRILL_KEY
@@ -178,3 +179,20 @@ def route_metrics(raw_frames: DataFrame, t: RouteThresholds = DEFAULT_THRESHOLDS
     kept = m.where((F.col("frames") >= t.min_frames) & (F.col("valid_speed_frames") >= t.min_speed_frames)
                    & (F.col("duration") >= t.min_duration) & (F.col("total_disp") >= t.min_total_disp))
     return kept.select(*ROUTE_METRICS_COLUMNS)
+
+
+def annotate_frames(raw_frames: DataFrame, t: RouteThresholds = DEFAULT_THRESHOLDS,
+                    chunk_seconds: float = 60.0) -> DataFrame:
+    """Every drive frame with the plain chain's per-frame columns, route ids included, skew-safe.
+
+    The chunk annotation is checkpointed to the shared folder, so the piece
+    numbering and the frames it is joined back to read the same rows. Each
+    valid frame then takes the route id of its (chunk, piece) from the piece
+    table, one row per route piece; a join on the chunk key spreads a
+    player of any size over many tasks.
+    """
+    annotated = checkpoint_reliably(annotate_chunks(raw_frames, t, chunk_seconds))
+    ids = number_pieces(route_pieces(annotated)).select(*CHUNK_KEY, "_piece", "route_id")
+    return (annotated.join(ids, [*CHUNK_KEY, "_piece"], "left")
+            .withColumn("route_id", F.when(F.col("valid_motion"), F.col("route_id")))
+            .drop("_chunk", "_piece"))

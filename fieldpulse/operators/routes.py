@@ -20,7 +20,7 @@ ROUTE_KEY = ("session_id", "gsis_id", "route_id")
 SUMMARY_COLUMNS = ("frames", "valid_speed_frames", "valid_accel_frames", "duration", "total_disp")
 
 
-def annotate_frames(raw_frames: DataFrame, t: RouteThresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+def annotate_frames_plain(raw_frames: DataFrame, t: RouteThresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Raw frames -> drive frames with smoothing, kinematics, flags, route ids and acceleration.
 
     One hash exchange on ``(session_id, gsis_id)``, taken before
@@ -112,7 +112,15 @@ def largest_player_session(raw_frames: DataFrame, t: RouteThresholds = DEFAULT_T
 
 def route_metrics_plain(raw_frames: DataFrame, t: RouteThresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Route metrics with one sort per player session (one exchange after de-duplication)."""
-    return route_metrics_from_annotated(annotate_frames(raw_frames, t), t)
+    return route_metrics_from_annotated(annotate_frames_plain(raw_frames, t), t)
+
+
+def needs_chunks(raw_frames: DataFrame, t: RouteThresholds = DEFAULT_THRESHOLDS,
+                 max_group_frames: int | None = None) -> bool:
+    """Whether the largest player session exceeds ``max_group_frames`` (default: the session setting)."""
+    if max_group_frames is None:
+        max_group_frames = int(raw_frames.sparkSession.conf.get(MAX_GROUP_FRAMES_SETTING, str(MAX_GROUP_FRAMES)))
+    return largest_player_session(raw_frames, t) > max_group_frames
 
 
 def route_metrics(raw_frames: DataFrame, t: RouteThresholds = DEFAULT_THRESHOLDS,
@@ -123,15 +131,30 @@ def route_metrics(raw_frames: DataFrame, t: RouteThresholds = DEFAULT_THRESHOLDS
     ``max_group_frames`` the skew-safe chunked chain
     (:mod:`fieldpulse.operators.chunked`) is used, which gives the same rows.
     """
-    if max_group_frames is None:
-        max_group_frames = int(raw_frames.sparkSession.conf.get(MAX_GROUP_FRAMES_SETTING, str(MAX_GROUP_FRAMES)))
-    if largest_player_session(raw_frames, t) > max_group_frames:
+    if needs_chunks(raw_frames, t, max_group_frames):
         from fieldpulse.operators import chunked
 
         return chunked.route_metrics(raw_frames, t)
     return route_metrics_plain(raw_frames, t)
 
 
+def annotate_frames(raw_frames: DataFrame, t: RouteThresholds = DEFAULT_THRESHOLDS,
+                    max_group_frames: int | None = None) -> DataFrame:
+    """Every drive frame with kinematics, flags, route id and acceleration, chain chosen by size.
+
+    Same size check as :func:`route_metrics`: up to ``max_group_frames``
+    frames in the largest player session, one sort per player session
+    (:func:`annotate_frames_plain`); beyond it, the chunked chain's frames,
+    which carry the same columns and values.
+    """
+    if needs_chunks(raw_frames, t, max_group_frames):
+        from fieldpulse.operators import chunked
+
+        columns = annotate_frames_plain(raw_frames, t).columns
+        return chunked.annotate_frames(raw_frames, t).select(*columns)
+    return annotate_frames_plain(raw_frames, t)
+
+
 def player_route_metrics(raw_frames: DataFrame, player: str, t: RouteThresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Route metrics of one player; the player filter reaches the Parquet scan."""
     return route_metrics(raw_frames.where(F.col("gsis_id") == player), t)

@@ -15,12 +15,10 @@ from pyspark.sql import functions as F
 from fieldpulse.config import DEFAULT_THRESHOLDS
 from fieldpulse.functions.columns import normalize_player_id, parse_frame_time
 from fieldpulse.operators import frames as FR
-from fieldpulse.operators import kinematics as KI
 from fieldpulse.operators import reports as RE
 from fieldpulse.operators import roster as RO
 from fieldpulse.operators import routes as RT
 from fieldpulse.operators import scoring as SC
-from fieldpulse.operators import segmentation as SG
 from fieldpulse.operators import tiers as TI
 from fieldpulse.operators import validation as VA
 from fieldpulse.plans import appends, jobs
@@ -55,10 +53,6 @@ def _drive(spark, d):
     return FR.select_drive_frames(_frames(spark, d))
 
 
-def _kinematics(spark, d):
-    return KI.frame_kinematics(FR.player_drive_frames(_frames(spark, d)))
-
-
 def _annotated(spark, d, t=DEFAULT_THRESHOLDS):
     return RT.annotate_frames(_frames(spark, d), t)
 
@@ -129,29 +123,28 @@ def position_sheets_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
 def session_frame_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     classified = FR.classify_frames(
         readers.scan_tracking_with_row_ids(spark, table_path(tables_dir, "tracking_frames")))
-    return RE.session_frame_quality(classified, _kinematics(spark, tables_dir))
+    return RE.session_frame_quality(classified, _annotated(spark, tables_dir))
 
 
 # --- frames to routes ---------------------------------------------------------
 
 def smooth_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return (KI.smooth_positions(FR.player_drive_frames(_frames(spark, tables_dir)))
-            .select(*FRAME_KEY, "x", "y", "x_s", "y_s"))
+    return _annotated(spark, tables_dir).select(*FRAME_KEY, "x", "y", "x_s", "y_s")
 
 
 def frame_kinematics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _kinematics(spark, tables_dir).select(
+    return _annotated(spark, tables_dir).select(
         *FRAME_KEY, "dx", "dy", "dt", "xy_disp", "speed", "heading", "delta_heading",
         "forward_dir", "forward_progress")
 
 
 def motion_validity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return SG.flag_valid_motion(_kinematics(spark, tables_dir)).select(
+    return _annotated(spark, tables_dir).select(
         *FRAME_KEY, "speed", "xy_disp", "heading_ok", "valid_motion")
 
 
 def route_stop_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return SG.flag_stops(_kinematics(spark, tables_dir)).select(
+    return _annotated(spark, tables_dir).select(
         *FRAME_KEY, "stop_low_speed", "stop_backward", "stop_gap", "stop_drill", "stop_route")
 
 
@@ -379,7 +372,7 @@ def route_order_fatigue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drill_direction_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per drill and player, the shares of steps toward +y and toward -y."""
-    return RE.drill_direction_balance(_kinematics(spark, tables_dir))
+    return RE.drill_direction_balance(_annotated(spark, tables_dir))
 
 
 def tier_weight_stability(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -29,3 +29,22 @@ def test_size_check_switches_to_chunks(spark, data_dir):
     assert routes.largest_player_session(raw) > 0
     assert_same_rows(routes.route_metrics(raw, DEFAULT_THRESHOLDS, max_group_frames=10),
                      routes.route_metrics_plain(raw).toPandas())
+
+
+@pytest.mark.parametrize("chunk_seconds", [0.35, 60.0])
+def test_chunked_frames_equal_plain_frames(spark, data_dir, chunk_seconds):
+    raw = scan_tracking(spark, f"{data_dir}/odd/tracking_frames.parquet")
+    # frames tying on (ts, x, y) may take either order, and every derived value depends
+    # only on that ordered sequence, so only the carried-along z, a and s can swap rows
+    columns = [c for c in routes.annotate_frames_plain(raw).columns if c not in ("z", "a", "s")]
+    got = chunked.annotate_frames(raw, chunk_seconds=chunk_seconds).select(*columns)
+    assert_same_rows(got, routes.annotate_frames_plain(raw).select(*columns).toPandas())
+
+
+def test_size_check_switches_frames_to_chunks(spark):
+    rows = track(40, t=gap_after(20, 0.4)) + track(50, y=lambda i: 0.5 * min(i, 60 - i), drill="Drive 10")
+    raw = spark.createDataFrame(rows, TRACKING_FRAMES)
+    plain = routes.annotate_frames_plain(raw)
+    got = routes.annotate_frames(raw, max_group_frames=10)
+    assert got.columns == plain.columns
+    assert_same_rows(got, plain.toPandas())
