@@ -18,8 +18,9 @@ from fieldpulse.operators.frames import (
     STATUS_NO_POSITION,
     STATUS_OK,
 )
-from fieldpulse.operators.ranking import exact_quantiles
+from fieldpulse.operators.ranking import exact_quantiles, percent_rank_within
 from fieldpulse.operators.roster import position_group_map, sheet_players
+from fieldpulse.session import checkpoint_reliably
 
 PLAYER_KEY = ("session_id", "gsis_id")
 
@@ -186,6 +187,37 @@ def session_frame_quality(classified: DataFrame, annotated: DataFrame,
                     F.coalesce("gaps", F.lit(0)).cast("long").alias("gaps"), "max_gap"))
 
 
+def route_recovery_time(routes: DataFrame) -> DataFrame:
+    """Rest before each retained route: seconds from the end of the player's previous retained route.
+
+    ``routes`` carry ``start_ts`` and ``end_ts``
+    (:func:`~fieldpulse.operators.routes.retained_route_measures`). Routes
+    are ordered by start time within each (session, player), as in
+    :func:`route_order_fatigue`; the first route of a practice has no rest.
+    Overlapping routes (possible only when frames of two drills interleave)
+    give a negative rest. The window holds one player's retained routes.
+    """
+    player = Window.partitionBy(*PLAYER_KEY).orderBy("start_ts", "drill_type", "route_id")
+    rest = (F.unix_micros("start_ts") - F.unix_micros(F.lag("end_ts").over(player))) / F.lit(1e6)
+    return routes.select(*PLAYER_KEY, "route_id", "drill_type",
+                         F.row_number().over(player).cast("int").alias("route_order"),
+                         rest.alias("rest_seconds"), "avg_speed", "max_speed")
+
+
+def drill_speed_ranking(routes: DataFrame) -> DataFrame:
+    """Each player's mean route speed in each drill and its percent rank among that drill's players.
+
+    Drills differ in how fast they can be run, so speed is compared within
+    the drill. The per-(drill, player) table combines map-side; the rank
+    uses the distributed ranking (ties share the lowest rank; a drill with
+    one player gives NULL). The ranking reads its input twice, so the
+    per-(drill, player) table is checkpointed first and the route chain runs once.
+    """
+    per_player = checkpoint_reliably(routes.groupBy("drill_type", "gsis_id").agg(
+        F.count(F.lit(1)).alias("routes"), F.avg("avg_speed").alias("mean_avg_speed")))
+    return percent_rank_within(per_player, ["drill_type"], "mean_avg_speed", out="speed_pct_rank")
+
+
 __all__ = [
     "STATUS_OK",
     "approx_route_speed_quantiles",

@@ -69,6 +69,7 @@ def candidate_route_measures(annotated: DataFrame) -> DataFrame:
             .groupBy(*ROUTE_KEY)
             .agg(F.min("drill_type").alias("drill_type"),
                  F.min("ts").alias("start_ts"),
+                 F.max("ts").alias("end_ts"),
                  *_summary_aggs(),
                  F.avg("speed").alias("avg_speed"),
                  F.percentile("speed", 0.75).alias("p75_speed"),
@@ -84,7 +85,7 @@ def candidate_route_measures(annotated: DataFrame) -> DataFrame:
 
 
 def retained_route_measures(annotated: DataFrame, t: RouteThresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    """Every measure of each retained route, with ``start_ts``, the time of the route's first frame."""
+    """Every measure of each retained route, with ``start_ts`` and ``end_ts``, its first and last frame times."""
     measures = candidate_route_measures(annotated)
     return measures.where(_retained(F.col("frames"), F.col("valid_speed_frames"), F.col("duration"),
                                     F.col("total_disp"), t))

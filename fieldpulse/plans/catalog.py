@@ -380,6 +380,17 @@ def tier_weight_stability(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TI.tier_weight_stability(_scores(spark, tables_dir))
 
 
+
+def route_recovery_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seconds of rest before each retained route, next to that route's speed."""
+    return RE.route_recovery_time(RT.retained_route_measures(_annotated(spark, tables_dir)))
+
+
+def drill_speed_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each player's percentile of mean route speed within each drill."""
+    return RE.drill_speed_ranking(_route_metrics(spark, tables_dir))
+
+
 # --- streaming ------------------------------------------------------------------
 
 def streaming_frame_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

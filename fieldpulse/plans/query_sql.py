@@ -445,6 +445,34 @@ TIER_WEIGHT_STABILITY_SQL = (
            base_tier, forecast_tier <> base_tier AS tier_changed
     FROM with_base""")
 
+ROUTE_RECOVERY_TIME_SQL = FRAME_CHAIN + """,
+    route_times AS (
+        SELECT session_id, gsis_id, route_id, min(ts) AS start_ts, max(ts) AS end_ts
+        FROM annotated WHERE route_id IS NOT NULL GROUP BY 1, 2, 3
+    ),
+    timed AS (
+        SELECT r.session_id, r.gsis_id, CAST(r.route_id AS BIGINT) AS route_id, r.drill_type, r.avg_speed,
+               r.max_speed, t.start_ts, t.end_ts
+        FROM retained r JOIN route_times t USING (session_id, gsis_id, route_id)
+    )
+    SELECT session_id, gsis_id, route_id, drill_type,
+           CAST(row_number() OVER w AS INTEGER) AS route_order,
+           (epoch_us(start_ts) - epoch_us(lag(end_ts) OVER w)) / 1e6 AS rest_seconds,
+           avg_speed, max_speed
+    FROM timed
+    WINDOW w AS (PARTITION BY session_id, gsis_id ORDER BY start_ts, drill_type, route_id)"""
+
+DRILL_SPEED_RANKING_SQL = FRAME_CHAIN + """,
+    per_player AS (
+        SELECT drill_type, gsis_id, count(*) AS routes, avg(avg_speed) AS mean_avg_speed
+        FROM route_metrics GROUP BY 1, 2
+    )
+    SELECT *,
+        CASE WHEN mean_avg_speed IS NOT NULL AND count(mean_avg_speed) OVER (PARTITION BY drill_type) > 1
+             THEN CAST(rank() OVER (PARTITION BY drill_type, mean_avg_speed IS NULL ORDER BY mean_avg_speed) - 1
+                       AS DOUBLE) / (count(mean_avg_speed) OVER (PARTITION BY drill_type) - 1) END AS speed_pct_rank
+    FROM per_player"""
+
 
 def statements() -> dict[str, str]:
     """Query name -> its statement."""
@@ -512,4 +540,6 @@ def statements() -> dict[str, str]:
         "route_order_fatigue": ROUTE_ORDER_FATIGUE_SQL,
         "drill_direction_balance": DRILL_DIRECTION_BALANCE_SQL,
         "tier_weight_stability": TIER_WEIGHT_STABILITY_SQL,
+        "route_recovery_time": ROUTE_RECOVERY_TIME_SQL,
+        "drill_speed_ranking": DRILL_SPEED_RANKING_SQL,
     }

@@ -143,3 +143,27 @@ def test_direction_balance_of_a_drill_run_both_ways(spark):
     # frames 0 and 19 have no smoothed y and frame 1 no earlier one: 17 steps per practice
     assert (r.sessions, r.steps, r.toward_pos_y, r.toward_neg_y) == (2, 34, 17, 17)
     assert (r.sessions_forward_pos, r.sessions_forward_neg, r.pos_share, r.neg_share) == (1, 1, 0.5, 0.5)
+
+
+def test_recovery_time_between_two_drills(spark):
+    from fieldpulse.operators import reports
+
+    # frames 3 to 18 of each track are valid: routes run 0.3-1.8 s and 10.3-11.8 s
+    rows = track(20, drill="Drive 2") + track(20, t=lambda i: 10 + 0.1 * i, drill="Drive 3")
+    routes = RT.retained_route_measures(RT.annotate_frames(spark.createDataFrame(rows, TRACKING_FRAMES)))
+    got = {r.route_order: r for r in reports.route_recovery_time(routes).collect()}
+    assert got[1].drill_type == "Drive 2" and got[1].rest_seconds is None
+    assert got[2].drill_type == "Drive 3"
+    check(got[2].asDict(), rest_seconds=8.5, avg_speed=5.0)
+
+
+def test_drill_speed_ranking_within_each_drill(spark):
+    from fieldpulse.operators import reports
+
+    rows = (track(30, player="1") + track(30, y=lambda i: 0.4 * i, player="2")
+            + track(30, y=lambda i: 0.3 * i, player="3") + track(30, player="1", drill="Drive 5"))
+    got = {(r.drill_type, r.gsis_id): r for r in
+           reports.drill_speed_ranking(RT.route_metrics(spark.createDataFrame(rows, TRACKING_FRAMES))).collect()}
+    assert [got[("Drive 1", p)].speed_pct_rank for p in ("3", "2", "1")] == [0.0, 0.5, 1.0]
+    # one player in a drill has no rank
+    assert got[("Drive 5", "1")].speed_pct_rank is None and got[("Drive 5", "1")].routes == 1
