@@ -218,6 +218,24 @@ def drill_speed_ranking(routes: DataFrame) -> DataFrame:
     return percent_rank_within(per_player, ["drill_type"], "mean_avg_speed", out="speed_pct_rank")
 
 
+def session_speed_trend(routes: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Per player and practice: mean retained-route speed and its change from the player's previous practice.
+
+    Practices are ordered by date, start time and id; sessions missing from
+    the practice table are left out. Routes are first reduced to one row per
+    (session, player), so the ordering window holds one player's practices.
+    """
+    per_practice = routes.groupBy(*PLAYER_KEY).agg(
+        F.count(F.lit(1)).alias("routes"), F.avg("avg_speed").alias("mean_avg_speed"))
+    dated = per_practice.join(sessions.select("session_id", "practice_date", "start_time"), "session_id", "inner")
+    order = Window.partitionBy("gsis_id").orderBy("practice_date", "start_time", "session_id")
+    return dated.select(
+        "gsis_id", "session_id", "practice_date",
+        F.row_number().over(order).cast("int").alias("practice_no"),
+        "routes", "mean_avg_speed",
+        (F.col("mean_avg_speed") - F.lag("mean_avg_speed").over(order)).alias("change_from_previous"))
+
+
 __all__ = [
     "STATUS_OK",
     "approx_route_speed_quantiles",

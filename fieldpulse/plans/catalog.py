@@ -391,6 +391,12 @@ def drill_speed_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RE.drill_speed_ranking(_route_metrics(spark, tables_dir))
 
 
+
+def session_speed_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each player's mean route speed per practice in date order, and its change from the previous one."""
+    return RE.session_speed_trend(_route_metrics(spark, tables_dir), _sessions(spark, tables_dir))
+
+
 # --- streaming ------------------------------------------------------------------
 
 def streaming_frame_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -473,6 +473,17 @@ DRILL_SPEED_RANKING_SQL = FRAME_CHAIN + """,
                        AS DOUBLE) / (count(mean_avg_speed) OVER (PARTITION BY drill_type) - 1) END AS speed_pct_rank
     FROM per_player"""
 
+SESSION_SPEED_TREND_SQL = FRAME_CHAIN + """,
+    per_practice AS (
+        SELECT session_id, gsis_id, count(*) AS routes, avg(avg_speed) AS mean_avg_speed
+        FROM route_metrics GROUP BY 1, 2
+    )
+    SELECT p.gsis_id, p.session_id, s.practice_date,
+           CAST(row_number() OVER w AS INTEGER) AS practice_no, p.routes, p.mean_avg_speed,
+           p.mean_avg_speed - lag(p.mean_avg_speed) OVER w AS change_from_previous
+    FROM per_practice p JOIN practice_sessions s USING (session_id)
+    WINDOW w AS (PARTITION BY p.gsis_id ORDER BY s.practice_date, s.start_time, p.session_id)"""
+
 
 def statements() -> dict[str, str]:
     """Query name -> its statement."""
@@ -542,4 +553,5 @@ def statements() -> dict[str, str]:
         "tier_weight_stability": TIER_WEIGHT_STABILITY_SQL,
         "route_recovery_time": ROUTE_RECOVERY_TIME_SQL,
         "drill_speed_ranking": DRILL_SPEED_RANKING_SQL,
+        "session_speed_trend": SESSION_SPEED_TREND_SQL,
     }
