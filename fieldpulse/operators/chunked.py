@@ -38,6 +38,7 @@ from fieldpulse.session import checkpoint_reliably
 from fieldpulse.sources.schemas import ROUTE_METRICS_COLUMNS
 
 DRILL_KEY = KI.DRILL_KEY
+PLAYER_KEY = KI.PLAYER_KEY
 CHUNK_KEY = (*DRILL_KEY, "_chunk")
 BODY = ("ts", "x", "y", "z", "a", "s")
 BACK, AHEAD = 4, 1
@@ -139,11 +140,30 @@ def route_pieces(annotated: DataFrame) -> DataFrame:
 
 
 def number_pieces(pieces: DataFrame) -> DataFrame:
-    """Adds ``route_id``: running count, over the player's session, of pieces that begin with a start."""
-    w = (Window.partitionBy("session_id", "gsis_id")
-         .orderBy("drill_type", "_chunk", "_piece")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return pieces.withColumn("route_id", F.sum(F.when(F.col("_piece") > 0, 1).otherwise(0)).over(w).cast("long"))
+    """Adds ``route_id``: running count, over the player's session, of pieces that begin with a start.
+
+    A prefix sum over the pieces in ``(drill_type, _chunk, _piece)`` order,
+    computed without holding a player's pieces in one task: the piece table
+    is range-partitioned on that order into slices (checkpointed, so the
+    slice numbers are fixed), each slice sums its own starts, and a small
+    table of per-slice totals gives each slice its offset.
+    """
+    order = ["drill_type", "_chunk", "_piece"]
+    slices = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sliced = checkpoint_reliably(
+        pieces.withColumn("_start", F.when(F.col("_piece") > 0, 1).otherwise(0))
+        .repartitionByRange(slices, *PLAYER_KEY, *order)
+        .withColumn("_slice", F.spark_partition_id()))
+    local = F.sum("_start").over(Window.partitionBy("_slice", *PLAYER_KEY).orderBy(*order)
+                                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    earlier = Window.partitionBy(*PLAYER_KEY).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (sliced.groupBy("_slice", *PLAYER_KEY).agg(F.sum("_start").alias("_total"))
+               .withColumn("_offset", F.coalesce(F.sum("_total").over(earlier), F.lit(0)))
+               .drop("_total"))
+    return (sliced.withColumn("_local", local)
+            .join(offsets, ["_slice", *PLAYER_KEY], "inner")
+            .withColumn("route_id", (F.col("_offset") + F.col("_local")).cast("long"))
+            .drop("_start", "_slice", "_local", "_offset"))
 
 
 def candidate_route_measures(annotated: DataFrame) -> DataFrame:

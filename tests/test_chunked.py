@@ -1,6 +1,7 @@
 """The time-chunked route chain gives exactly the plain chain's routes, however small the chunks."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_same_rows
 from fieldpulse.config import DEFAULT_THRESHOLDS
@@ -48,3 +49,19 @@ def test_size_check_switches_frames_to_chunks(spark):
     got = routes.annotate_frames(raw, max_group_frames=10)
     assert got.columns == plain.columns
     assert_same_rows(got, plain.toPandas())
+
+
+def test_piece_numbering_spans_slices(spark):
+    # one player's pieces, made up: every third piece begins with a route start
+    rows = [("S1", "100", "Drive 1" if c < 40 else "Drive 2", c, p)
+            for c in range(80) for p in (0, 1, 2) if not (p == 2 and c % 2)]
+    pieces = spark.createDataFrame(rows, "session_id string, gsis_id string, drill_type string, _chunk long, _piece long")
+    got = {(r._chunk, r._piece): r.route_id for r in chunked.number_pieces(pieces).collect()}
+    running, expected = 0, {}
+    for _, _, _, c, p in sorted(rows, key=lambda r: (r[2], r[3], r[4])):
+        running += p > 0
+        expected[(c, p)] = running
+    assert got == expected
+    # the player's pieces fall into several slices, so the offsets are exercised
+    sliced = pieces.repartitionByRange(8, "session_id", "gsis_id", "drill_type", "_chunk", "_piece")
+    assert sliced.select(F.spark_partition_id()).distinct().count() > 1
