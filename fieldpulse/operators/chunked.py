@@ -64,11 +64,7 @@ def halo_rows(chunked: DataFrame) -> DataFrame:
                                                  (F.col("_rd") == 1).alias("_last")))
     edges = (heads.unionByName(tails).groupBy(*CHUNK_KEY, *BODY)
              .agg(F.max("_head").alias("_head"), F.max("_last").alias("_last")))
-    w = Window.partitionBy(*DRILL_KEY).orderBy(*KI.frame_order())
-    row = F.struct(*BODY)
-    back = F.array(*[F.lag(row, k).over(w) for k in range(1, BACK + 1)])
-    ahead = F.lead(row, AHEAD).over(w)
-    linked = edges.select(*CHUNK_KEY, "_head", "_last", back.alias("_back"), ahead.alias("_ahead"))
+    linked = edge_neighbours(edges).select(*CHUNK_KEY, "_head", "_last", "_back", "_ahead")
     before = (linked.where("_head").select(*CHUNK_KEY, F.explode("_back").alias("_r"))
               .where(F.col("_r").isNotNull()))
     after = (linked.where(F.col("_last") & F.col("_ahead").isNotNull())
@@ -76,6 +72,43 @@ def halo_rows(chunked: DataFrame) -> DataFrame:
     return before.unionByName(after).select(*CHUNK_KEY, *[F.col(f"_r.{c}").alias(c) for c in BODY])
 
 
+def edge_neighbours(edges: DataFrame) -> DataFrame:
+    """Adds ``_back`` (the four edge rows before, nearest first) and ``_ahead`` (the next one) in drill order.
+
+    The edge rows are range-partitioned on drill and frame order into
+    slices and numbered within each slice (checkpointed, so the numbers and
+    slices are fixed). Neighbours inside a slice come from a window over
+    the slice. Only a slice's first four and last row can have neighbours
+    in other slices; those come from a window over the small table of each
+    slice's first and last four rows, taken in (slice, number) order. So a
+    drill group of any size is spread over many tasks.
+    """
+    reach = max(BACK, AHEAD)
+    slices = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (edges.repartitionByRange(slices, *DRILL_KEY, *KI.frame_order())
+              .withColumn("_slice", F.spark_partition_id()))
+    in_slice = Window.partitionBy("_slice", *DRILL_KEY)
+    numbered = checkpoint_reliably(
+        ranged.withColumn("_rn", F.row_number().over(in_slice.orderBy(*KI.frame_order())))
+        .withColumn("_n", F.count(F.lit(1)).over(in_slice)))
+    row = F.struct(*BODY)
+
+    def neighbours(w):
+        return F.array(*[F.lag(row, k).over(w) for k in range(1, BACK + 1)]), F.lead(row, AHEAD).over(w)
+
+    local_back, local_ahead = neighbours(in_slice.orderBy("_rn"))
+    bound_back, bound_ahead = neighbours(Window.partitionBy(*DRILL_KEY).orderBy("_slice", "_rn"))
+    keys = ["_slice", *DRILL_KEY, "_rn"]
+    bounds = (numbered.where((F.col("_rn") <= reach) | (F.col("_rn") > F.col("_n") - reach))
+              .select(*keys, bound_back.alias("_bback"), bound_ahead.alias("_bahead")))
+    return (numbered.withColumn("_lback", local_back).withColumn("_lahead", local_ahead)
+            .join(bounds, keys, "left")
+            .withColumn("_back", F.when(F.col("_rn") <= BACK, F.col("_bback")).otherwise(F.col("_lback")))
+            .withColumn("_ahead", F.when(F.col("_rn") > F.col("_n") - AHEAD, F.col("_bahead"))
+                        .otherwise(F.col("_lahead")))
+            .drop("_slice", "_rn", "_n", "_lback", "_lahead", "_bback", "_bahead"))
+
+
 def forward_directions(chunked: DataFrame, own_steps: DataFrame) -> DataFrame:
     """``CHUNK_KEY, forward_dir``: each chunk's drill forward direction, from map-side combined counts."""
     parts = KI.dy_sign_parts()

@@ -65,3 +65,26 @@ def test_piece_numbering_spans_slices(spark):
     # the player's pieces fall into several slices, so the offsets are exercised
     sliced = pieces.repartitionByRange(8, "session_id", "gsis_id", "drill_type", "_chunk", "_piece")
     assert sliced.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_edge_neighbours_across_slices(spark):
+    import datetime
+
+    from pyspark.sql import Window
+
+    # made-up edge rows of two drills, one long enough to span several slices
+    t0 = datetime.datetime(2024, 1, 1)
+    rows = [("S1", "100", d, i // 5, t0 + datetime.timedelta(seconds=i), float(i), float(-i), 0.0, 0.0, 0.0,
+             i % 5 == 0, i % 5 == 4) for d, n in (("Drive 1", 90), ("Drive 2", 3)) for i in range(n)]
+    edges = spark.createDataFrame(rows, "session_id string, gsis_id string, drill_type string, _chunk long, "
+                                        "ts timestamp, x double, y double, z double, a double, s double, "
+                                        "_head boolean, _last boolean")
+    got = {(r.drill_type, r.x): (r._back, r._ahead) for r in chunked.edge_neighbours(edges).collect()}
+    w = Window.partitionBy("session_id", "gsis_id", "drill_type").orderBy("ts")
+    row = F.struct("ts", "x", "y", "z", "a", "s")
+    plain = edges.select("drill_type", "x", F.array(*[F.lag(row, k).over(w) for k in range(1, 5)]).alias("b"),
+                         F.lead(row, 1).over(w).alias("a"))
+    assert got == {(r.drill_type, r.x): (r.b, r.a) for r in plain.collect()}
+    slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = edges.where(F.col("drill_type") == "Drive 1").repartitionByRange(slices, "ts")
+    assert ranged.select(F.spark_partition_id()).distinct().count() > 1
