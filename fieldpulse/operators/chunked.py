@@ -11,15 +11,16 @@ speeds of the low-speed stop, and the previous frame's validity). So each
 chunk is extended by a halo: the four frames before its first frame and the
 frame after its last, wherever they lie. Those halo frames are found on a
 small table holding only the first frame and the last four frames of every
-chunk (a ``row_number`` limit that Spark applies per map task), ordered once
-per drill group. Measures are then computed on the extended chunks and kept
-for the chunk's own frames only.
+chunk, whose neighbours in drill order are looked up slice by slice
+(:func:`edge_neighbours`). Measures are then computed on the extended
+chunks and kept for the chunk's own frames only.
 
 The drill's forward direction (sign of the median step along ``y``) is
 built from counts that combine map-side and joined back per chunk. Routes
 may cross chunk boundaries, so each chunk aggregates its route pieces, and
 pieces become routes on the small piece table: a route's id is the running
-count of pieces that begin with a route start, and its measures merge the
+count of pieces that begin with a route start (a range-sliced prefix sum,
+:func:`number_pieces`), and its measures merge the
 pieces' (percentiles from the merged, sorted speed and acceleration values
 of the route). Results equal the plain chain's.
 """
