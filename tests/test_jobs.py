@@ -113,6 +113,35 @@ def test_streaming_frame_quality_counts(spark, data_dir, scratch):
     assert_same_rows(got, duckdb_result(d, statements()["streaming_frame_quality"]))
 
 
+def test_streaming_frame_quality_with_a_horizon(spark, data_dir, scratch):
+    d = f"{data_dir}/odd"
+    src = f"{scratch}/incoming"
+    _split_into_files(spark, f"{d}/tracking_frames.parquet", src, 3)
+    # a horizon longer than the data spans changes nothing
+    got = frame_quality.run_to_completion(spark, src, f"{scratch}/q", max_files_per_trigger=1,
+                                          dedup_horizon="36500 days")
+    assert_same_rows(got, duckdb_result(d, statements()["streaming_frame_quality"]))
+
+
+def test_streaming_horizon_counts_late_resends_as_duplicates(spark, scratch):
+    import pandas as pd
+
+    from fieldpulse.sources.schemas import FRAME_COLUMNS
+
+    src, out = f"{scratch}/incoming", f"{scratch}/q"
+    os.makedirs(src)
+    # made-up frames: the second file is two hours later and re-sends the first frame
+    first = [("S1", "1", "Drive 1", "2024-01-01T10:00:00.000Z", 1.0, 2.0, 0.0, 0.0, 0.0),
+             ("S1", "1", "Drive 1", "2024-01-01T10:00:00.100Z", 1.0, 2.5, 0.0, 0.0, 0.0)]
+    second = [("S1", "1", "Drive 1", "2024-01-01T12:00:00.000Z", 1.0, 3.0, 0.0, 0.0, 0.0), first[0]]
+    pd.DataFrame(first, columns=list(FRAME_COLUMNS)).to_parquet(f"{src}/part-000.parquet", index=False)
+    frame_quality.run_to_completion(spark, src, out, dedup_horizon="10 minutes")
+    # the rerun on the same checkpoint sees the second file arrive
+    pd.DataFrame(second, columns=list(FRAME_COLUMNS)).to_parquet(f"{src}/part-001.parquet", index=False)
+    (row,) = frame_quality.run_to_completion(spark, src, out, dedup_horizon="10 minutes").collect()
+    assert (row.rows, row.ok, row.duplicate) == (4, 3, 1)
+
+
 def test_approximate_player_count_bounds(spark, data_dir):
     d = f"{data_dir}/sf0.1"
     frames = readers.scan_tracking(spark, f"{d}/tracking_frames.parquet")
