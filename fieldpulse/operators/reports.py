@@ -236,6 +236,39 @@ def session_speed_trend(routes: DataFrame, sessions: DataFrame) -> DataFrame:
         (F.col("mean_avg_speed") - F.lag("mean_avg_speed").over(order)).alias("change_from_previous"))
 
 
+# Acceleration above which a route frame counts as part of a burst (distance units per second squared)
+BURST_ACCEL = 3.0
+
+
+def acceleration_bursts(route_frames: DataFrame, threshold: float = BURST_ACCEL) -> DataFrame:
+    """Per (session, player): runs of consecutive route frames accelerating above ``threshold``.
+
+    ``route_frames`` are the frames of retained routes
+    (:func:`~fieldpulse.operators.routes.route_frames`). A burst is a
+    maximal run of frames with ``accel > threshold`` inside one route; a
+    route's first frame has no acceleration and never starts one. Reports
+    the number of bursts, their mean and highest peak acceleration and
+    mean length in frames; players with retained routes but no burst get
+    0 bursts. The run numbering is a window over one route, which the
+    player partitioning already satisfies.
+    """
+    route = Window.partitionBy("session_id", "gsis_id", "route_id").orderBy("ts")
+    hot = F.coalesce(F.col("accel") > threshold, F.lit(False))
+    start = hot & ~F.coalesce(F.lag(hot).over(route), F.lit(False))
+    numbered = (route_frames.withColumn("_hot", hot)
+                .withColumn("_burst", F.sum(start.cast("int")).over(route.rowsBetween(Window.unboundedPreceding,
+                                                                                      Window.currentRow))))
+    bursts = (numbered.where("_hot").groupBy("session_id", "gsis_id", "route_id", "_burst")
+              .agg(F.max("accel").alias("_peak"), F.count(F.lit(1)).alias("_frames")))
+    per_player = bursts.groupBy(*PLAYER_KEY).agg(
+        F.count(F.lit(1)).alias("bursts"), F.avg("_peak").alias("mean_peak_accel"),
+        F.max("_peak").alias("max_peak_accel"), F.avg("_frames").alias("mean_burst_frames"))
+    players = route_frames.select(*PLAYER_KEY).distinct()
+    return (players.join(per_player, list(PLAYER_KEY), "left")
+            .select(*PLAYER_KEY, F.coalesce("bursts", F.lit(0)).cast("long").alias("bursts"),
+                    "mean_peak_accel", "max_peak_accel", "mean_burst_frames"))
+
+
 __all__ = [
     "STATUS_OK",
     "approx_route_speed_quantiles",

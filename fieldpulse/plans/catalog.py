@@ -397,6 +397,12 @@ def session_speed_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RE.session_speed_trend(_route_metrics(spark, tables_dir), _sessions(spark, tables_dir))
 
 
+
+def acceleration_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per player and practice, runs of strong acceleration inside retained routes."""
+    return RE.acceleration_bursts(RT.route_frames(_annotated(spark, tables_dir)))
+
+
 # --- streaming ------------------------------------------------------------------
 
 def streaming_frame_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -484,6 +484,34 @@ SESSION_SPEED_TREND_SQL = FRAME_CHAIN + """,
     FROM per_practice p JOIN practice_sessions s USING (session_id)
     WINDOW w AS (PARTITION BY p.gsis_id ORDER BY s.practice_date, s.start_time, p.session_id)"""
 
+ACCELERATION_BURSTS_SQL = FRAME_CHAIN + ROUTE_FRAMES_CTE + """,
+    flagged AS (
+        SELECT *, coalesce(accel > 3.0, false) AS hot FROM route_frames
+    ),
+    starts_marked AS (
+        SELECT *, hot AND NOT coalesce(lag(hot) OVER w, false) AS burst_start
+        FROM flagged WINDOW w AS (PARTITION BY session_id, gsis_id, route_id ORDER BY ts)
+    ),
+    numbered AS (
+        SELECT *, sum(CASE WHEN burst_start THEN 1 ELSE 0 END) OVER (
+            PARTITION BY session_id, gsis_id, route_id ORDER BY ts
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS burst
+        FROM starts_marked
+    ),
+    bursts AS (
+        SELECT session_id, gsis_id, route_id, burst, max(accel) AS peak, count(*) AS n
+        FROM numbered WHERE hot GROUP BY 1, 2, 3, 4
+    ),
+    per_player AS (
+        SELECT session_id, gsis_id, count(*) AS bursts, avg(peak) AS mean_peak_accel,
+               max(peak) AS max_peak_accel, avg(n) AS mean_burst_frames
+        FROM bursts GROUP BY 1, 2
+    )
+    SELECT p.session_id, p.gsis_id, coalesce(b.bursts, 0) AS bursts, b.mean_peak_accel, b.max_peak_accel,
+           b.mean_burst_frames
+    FROM (SELECT DISTINCT session_id, gsis_id FROM route_frames) p
+    LEFT JOIN per_player b USING (session_id, gsis_id)"""
+
 
 def statements() -> dict[str, str]:
     """Query name -> its statement."""
@@ -554,4 +582,5 @@ def statements() -> dict[str, str]:
         "route_recovery_time": ROUTE_RECOVERY_TIME_SQL,
         "drill_speed_ranking": DRILL_SPEED_RANKING_SQL,
         "session_speed_trend": SESSION_SPEED_TREND_SQL,
+        "acceleration_bursts": ACCELERATION_BURSTS_SQL,
     }

@@ -167,3 +167,15 @@ def test_drill_speed_ranking_within_each_drill(spark):
     assert [got[("Drive 1", p)].speed_pct_rank for p in ("3", "2", "1")] == [0.0, 0.5, 1.0]
     # one player in a drill has no rank
     assert got[("Drive 5", "1")].speed_pct_rank is None and got[("Drive 5", "1")].routes == 1
+
+
+def test_acceleration_bursts_on_a_track_with_a_gap(spark):
+    from fieldpulse.operators import reports
+
+    # the known "gap" track: route 1 runs evenly, route 2 accelerates once (peak 40) after the gap
+    rows = track(40, t=gap_after(20, 0.4)) + track(20, player="200")
+    frames = RT.route_frames(RT.annotate_frames(spark.createDataFrame(rows, TRACKING_FRAMES)))
+    got = {r.gsis_id: r for r in reports.acceleration_bursts(frames).collect()}
+    assert got["100"].bursts == 1
+    check(got["100"].asDict(), max_peak_accel=40.0, mean_peak_accel=40.0)
+    assert got["200"].bursts == 0 and got["200"].max_peak_accel is None
