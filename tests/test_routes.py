@@ -179,3 +179,21 @@ def test_acceleration_bursts_on_a_track_with_a_gap(spark):
     assert got["100"].bursts == 1
     check(got["100"].asDict(), max_peak_accel=40.0, mean_peak_accel=40.0)
     assert got["200"].bursts == 0 and got["200"].max_peak_accel is None
+
+
+def test_session_speed_trend_orders_practices_by_date(spark):
+    import datetime
+
+    from fieldpulse.operators import reports
+
+    # made-up route rows: S2 is listed first but practised a day later; S3 is not a known practice
+    routes = spark.createDataFrame([("S2", "1", 5.0), ("S2", "1", 7.0), ("S1", "1", 4.0), ("S3", "1", 9.0)],
+                                   "session_id string, gsis_id string, avg_speed double")
+    day = datetime.date(2024, 1, 1)
+    sessions = spark.createDataFrame(
+        [("S1", day, datetime.datetime(2024, 1, 1, 9)), ("S2", day + datetime.timedelta(days=1),
+                                                          datetime.datetime(2024, 1, 2, 9))],
+        "session_id string, practice_date date, start_time timestamp")
+    got = [(r.practice_no, r.session_id, r.routes, r.mean_avg_speed, r.change_from_previous)
+           for r in reports.session_speed_trend(routes, sessions).orderBy("practice_no").collect()]
+    assert got == [(1, "S1", 1, 4.0, None), (2, "S2", 2, 6.0, 2.0)]
