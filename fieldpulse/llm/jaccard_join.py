@@ -24,6 +24,9 @@ from fieldpulse.llm.components import connected_components
 from fieldpulse.llm.text import lower_ascii, shingle_hashes, words
 from fieldpulse.session import checkpoint_reliably
 
+#: So many ids, of 8 bytes each, may be sent to every executor; more are joined by a shuffle.
+MAX_BROADCAST_IDS = 5_000_000
+
 
 def near_duplicate_groups(
     docs: DataFrame, threshold_pct: int = 80, shingle_words: int = 5
@@ -55,7 +58,9 @@ def near_duplicate_groups(
         .groupBy(*key)
         .agg(F.min("doc_id").alias("id"), F.first("slice").alias("slice"))
     )
-    partnered = _possibly_linked(classes, threshold_pct)
+    partnered = checkpoint_reliably(_possibly_linked(classes, threshold_pct))
+    if partnered.count() <= MAX_BROADCAST_IDS:  # then the texts need not be shuffled
+        partnered = F.broadcast(partnered)
     chosen = docs.join(partnered.withColumnRenamed("id", "doc_id"), "doc_id", "left_semi")
     full = checkpoint_reliably(
         shingle_sets(chosen, shingle_words)
@@ -114,12 +119,12 @@ def _components(full: DataFrame, pct: int) -> DataFrame:
     """Connected components over classes `(id, n, shingles)`, as `(node, root)`."""
     buckets = checkpoint_reliably(_buckets(full, pct))
     central = buckets.groupBy("bucket").agg(
-        F.min(F.struct("own_share", "id", "n")).alias("hub"), F.count("*").alias("members")
+        F.min(F.struct("own_share", "id", "n", "own")).alias("hub"), F.count("*").alias("members")
     )
     spokes = (
         buckets.join(central.where("members > 1"), "bucket")
         .where(F.col("id") != F.col("hub.id"))
-        .where(_sizes_fit(F.col("n"), F.col("hub.n"), pct))
+        .where(_may_link(F.col("n"), F.col("own"), F.col("hub.n"), F.col("hub.own"), pct))
         .groupBy("id")
         .agg(F.min("hub").alias("hub"))
         .select(F.col("id").alias("a"), F.col("hub.id").alias("b"))
@@ -211,8 +216,10 @@ def _cheapest_boundary(ranked: DataFrame, lists: DataFrame) -> int:
     return boundary
 
 
-def _sizes_fit(n: Column, m: Column, pct: int) -> Column:
-    return F.least(n, m) * 100 >= F.greatest(n, m) * pct
+def _may_link(n: Column, own: Column, m: Column, own_m: Column, pct: int) -> Column:
+    """Whether sets of `n` and `m` can reach the threshold, given what no other set has."""
+    most = F.least(n - own, m - own_m)
+    return most * 100 >= (n + m - most) * pct
 
 
 def _across(buckets: DataFrame, roots: DataFrame, pct: int) -> DataFrame:
@@ -232,15 +239,13 @@ def _across(buckets: DataFrame, roots: DataFrame, pct: int) -> DataFrame:
     mixed = checkpoint_reliably(labelled.join(main.where("low < high"), "bucket"))
     left = mixed.where("root <> main").alias("l")
     right = mixed.alias("r")
-    most = F.least(F.expr("l.n - l.own"), F.expr("r.n - r.own"))
     return (
         left.join(
             right,
             (F.col("l.bucket") == F.col("r.bucket"))
             & (F.col("l.root") != F.col("r.root"))
             & ((F.col("r.root") == F.col("r.main")) | (F.col("l.id") < F.col("r.id")))
-            & _sizes_fit(F.col("l.n"), F.col("r.n"), pct)
-            & (most * 100 >= (F.expr("l.n + r.n") - most) * pct),
+            & _may_link(F.col("l.n"), F.col("l.own"), F.col("r.n"), F.col("r.own"), pct),
         )
         .select(F.col("l.id").alias("a"), F.col("r.id").alias("b"))
         .distinct()
