@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Documents that score at least this are taken for good ones.
+KEPT_FROM = 0.3
 N_GRAMS = (3, 4, 5)
 #: Hash buckets; two more stand for a word that repeats the one before, and for one that does not.
 BUCKET_BITS = 17
@@ -111,14 +113,18 @@ def score(text: str, weights: np.ndarray) -> float:
     return float(1 / (1 + np.exp(-(total / max(1, n) + weights[-1]))))
 
 
-def fit(labelled: DataFrame, max_rows: int = 3000) -> np.ndarray:
-    """Trains on at most `max_rows` of the labelled rows `(doc_id, text, label)`, chosen by a hash of the id.
+def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 3000, max_chars: int = 200_000) -> np.ndarray:
+    """Trains on documents `(doc_id, text)` whose label, 0 or 1, stands in `labels` `(doc_id, label)`.
 
-    Rows without text count as empty texts, those without a label are left out. With no rows all
-    documents score 0.5.
+    At most `max_rows` labels are used, chosen by a hash of the id, and of their documents those
+    with at most `max_chars` characters; this bounds what the driver holds. Null texts count as empty,
+    null labels are left out. Without any labels all documents score 0.5.
     """
-    chosen = labelled.where("label is not null").orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(max_rows)
-    rows = chosen.select(F.coalesce("text", F.lit("")).alias("text"), F.col("label").cast("int")).collect()
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    chosen = labels.where("label is not null").orderBy(*order, "label").limit(max_rows)
+    text = F.coalesce("text", F.lit("")).alias("text")
+    found = docs.select("doc_id", text).where(F.length("text") <= max_chars).join(F.broadcast(chosen), "doc_id")
+    rows = found.orderBy(*order, "text").limit(max_rows).select("text", F.col("label").cast("int")).collect()
     return train([r.text for r in rows], [r.label for r in rows])
 
 

@@ -9,11 +9,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldpulse.llm import quality_classifier, spot_signatures
+from fieldpulse.llm.html_text import extract_text
 from fieldpulse.llm.jaccard_join import near_duplicate_groups
 from fieldpulse.llm.packing import pack_documents
+from fieldpulse.llm.pii import PATTERNS, with_personal_data
+from fieldpulse.llm.quality_rules import judge_documents
 from fieldpulse.llm.source_mix import mix_sources
 from fieldpulse.llm.token_counts import section_token_counts
 
@@ -46,3 +50,65 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     return mix.select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies"
     )
+
+
+def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents the quality rules keep, and what they counted."""
+    return judge_documents(_table(spark, folder, "documents"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """How much personal data each document holds, and where."""
+
+    def written(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    found = with_personal_data(_table(spark, folder, "documents").select("doc_id", "text")).drop("text")
+    return found.select(
+        "doc_id",
+        *(F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
+        F.sha2(written(F.filter("spans", lambda s: s["kind"].isin(*PATTERNS))), 256).alias("base_sha256"),
+        written(F.col("spans")).alias("spans"),
+    )
+
+
+def fingerprinted_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints, and how far they tell an edited text and an unrelated one from the document.
+
+    The edited text has its second half replaced by the start of the next document.
+    """
+    docs = spot_signatures.with_neighbours(_table(spark, folder, "documents"))
+    half = F.floor(F.length("text") / 2).cast("int")
+    edited = F.concat(
+        F.substring("text", F.lit(1), F.length("text") - half), F.substring("next_text", F.lit(1), half)
+    )
+    docs = docs.withColumn("edited", edited).withColumn("edited_hashes", spot_signatures.signatures(F.col("edited")))
+    return docs.select(
+        "doc_id",
+        F.length("text").cast("long").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        spot_signatures.fingerprint(F.col("hashes")).alias("fingerprint"),
+        spot_signatures.fingerprint(F.col("edited_hashes")).alias("edited_fingerprint"),
+        spot_signatures.likeness(F.col("hashes"), F.col("edited_hashes")).alias("near_edited"),
+        spot_signatures.likeness(F.col("hashes"), F.col("next_hashes")).alias("near_next"),
+    )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each page."""
+    pages = extract_text(_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality score of each document. A fifth of the ids, chosen by a checksum, are not learned from."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    labels = _table(spark, folder, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    scored = quality_classifier.score_documents(docs, quality_classifier.fit(docs, labels))
+    return scored.select(
+        "doc_id",
+        F.coalesce(held_out, F.lit(False)).alias("held_out"),
+        "score",
+        (F.col("score") >= quality_classifier.KEPT_FROM).cast("int").alias("predicted"),
+    )
