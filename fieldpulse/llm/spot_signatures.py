@@ -88,9 +88,11 @@ def with_neighbours(docs: DataFrame) -> DataFrame:
     cuts = rows.agg(F.percentile_approx("id", shares, 20 * slices)).first()[0] if shares else []
     cuts = F.array(*map(F.lit, sorted(set(cuts or [])))).cast("array<bigint>")
     rows = rows.withColumn("slice", F.size(F.filter(cuts, lambda cut: cut <= F.col("id"))))
-    first = sorted(rows.groupBy("slice").agg(F.max("id").alias("id")).collect(), reverse=True)
-    edges = [(after["id"], before["slice"]) for before, after in zip(first, first[1:] + first[:1])]
-    edges = docs.sparkSession.createDataFrame(edges, "id long, edge_of int")
+    # A few thousand rows at most: the largest id of the slice below, or of all for the lowest.
+    below = F.lag("id").over(Window.orderBy("slice"))
+    last = F.max("id").over(Window.partitionBy(F.lit(0)))
+    edges = rows.groupBy("slice").agg(F.max("id").alias("id"))
+    edges = edges.select(F.coalesce(below, last).alias("id"), F.col("slice").alias("edge_of"))
     own = F.struct("slice", F.lit(False).alias("extra"))
     edge = F.struct(F.col("edge_of").alias("slice"), F.lit(True).alias("extra"))
     placed = (
