@@ -23,32 +23,30 @@ def with_parsed_time(frames: DataFrame, out: str = "ts_parsed") -> DataFrame:
     return frames.withColumn(out, parse_frame_time("ts"))
 
 
-def classify_frames(frames_with_ids: DataFrame) -> DataFrame:
-    """Classifies every raw row: ``bad_time``, ``no_position``, ``duplicate`` or ``ok`` (first match).
-
-    Input: raw frames with a stable row identity ``_file, _row``
-    (:func:`~fieldpulse.sources.readers.scan_tracking_with_row_ids`).
-
-    Among identical rows (all nine columns equal, NULLs equal) with a good
-    time and position, the one with the smallest row identity is ``ok`` and
-    the rest are ``duplicate``. The first copy of each set is found by a
-    grouped ``min`` that combines map-side, so a set of copies of any size
-    costs one row per map task; the result is joined back on the unique row
-    identity, whose hash spreads evenly.
+def count_copies(frames: DataFrame) -> DataFrame:
+    """Each distinct raw row once, with its parsed time, ``copies``, and the ``status`` of its first copy.
+
+    Rows are identical if all nine columns are equal, NULLs included. The
+    count combines map-side, so a row repeated any number of times costs one
+    row per map task.
     """
-    parsed = with_parsed_time(frames_with_ids)
-    clean = F.col("ts_parsed").isNotNull() & F.col("x").isNotNull() & F.col("y").isNotNull()
-    firsts = (parsed.where(clean)
-              .groupBy(*FRAME_COLUMNS)
-              .agg(F.min(F.struct("_file", "_row")).alias("_first"))
-              .select(F.col("_first._file").alias("_file"), F.col("_first._row").alias("_row"),
-                      F.lit(True).alias("_is_first")))
+    grouped = with_parsed_time(frames.groupBy(*FRAME_COLUMNS).agg(F.count(F.lit(1)).alias("copies")))
     status = (F.when(F.col("ts_parsed").isNull(), F.lit(STATUS_BAD_TIME))
               .when(F.col("x").isNull() | F.col("y").isNull(), F.lit(STATUS_NO_POSITION))
-              .when(F.col("_is_first").isNull(), F.lit(STATUS_DUPLICATE))
               .otherwise(F.lit(STATUS_OK)))
-    return (parsed.join(firsts, ["_file", "_row"], "left")
-            .select(*FRAME_COLUMNS[:4], "ts_parsed", *FRAME_COLUMNS[4:], status.alias("status")))
+    return grouped.withColumn("status", status)
+
+
+def classify_frames(frames: DataFrame) -> DataFrame:
+    """Every raw row with its status: ``bad_time``, ``no_position``, ``duplicate`` or ``ok`` (first match).
+
+    Of identical rows with a good time and position one is ``ok`` and the rest
+    are ``duplicate``.
+    """
+    copies = count_copies(frames).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    resent = (F.col("status") == STATUS_OK) & (F.col("_copy") > 1)
+    return copies.select(*FRAME_COLUMNS[:4], "ts_parsed", *FRAME_COLUMNS[4:],
+                         F.when(resent, F.lit(STATUS_DUPLICATE)).otherwise(F.col("status")).alias("status"))
 
 
 def status_counts(classified: DataFrame) -> DataFrame:
@@ -78,10 +76,8 @@ def player_drive_frames(frames: DataFrame, thresholds: RouteThresholds = DEFAULT
 
     Every copy of a frame carries the same player key, so the one exchange
     the route chain needs is taken before de-duplication and each partition
-    drops its own copies: the frames cross the network once, not twice. The
-    caller bounds the largest player session (see
-    :func:`~fieldpulse.operators.routes.route_metrics`), since its rows,
-    copies included, meet in one task.
+    drops its own copies: the frames cross the network once, not twice. One
+    player's practice, a few hours at ten frames a second, meets in one task.
     """
     chosen = _chosen_drive_rows(frames, thresholds, players).repartition(*PLAYER_KEY)
     return _drop_copies_and_parse(chosen)

@@ -14,7 +14,6 @@ from fieldpulse.config import DEFAULT_THRESHOLDS, RouteThresholds
 from fieldpulse.functions.columns import match_drill_family, normalize_player_id
 from fieldpulse.operators.frames import (
     STATUS_BAD_TIME,
-    STATUS_DUPLICATE,
     STATUS_NO_POSITION,
     STATUS_OK,
 )
@@ -169,16 +168,21 @@ def approx_tracked_player_count(frames: DataFrame) -> DataFrame:
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("gsis_id", 14)).cast("long").alias("players_est")))
 
 
-def session_frame_quality(classified: DataFrame, annotated: DataFrame,
+def session_frame_quality(counted: DataFrame, annotated: DataFrame,
                           t: RouteThresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    """Per (session, player): rows, bad times, missing positions, re-sends, off-list drills and time gaps."""
-    status = F.col("status")
-    feed = classified.groupBy(*PLAYER_KEY).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(status == STATUS_BAD_TIME).alias("bad_time"),
-        F.count_if(status == STATUS_NO_POSITION).alias("no_position"),
-        F.count_if(status == STATUS_DUPLICATE).alias("duplicate"),
-        F.count_if(~F.coalesce(match_drill_family("drill_type", t.drills), F.lit(False))).alias("off_list"))
+    """Per (session, player): rows, bad times, missing positions, re-sends, off-list drills and time gaps.
+
+    ``counted`` are the distinct raw rows of :func:`~fieldpulse.operators.frames.count_copies`.
+    """
+    def rows(test, n=None):
+        return F.coalesce(F.sum(F.when(test, F.col("copies") if n is None else n)), F.lit(0)).cast("long")
+
+    feed = counted.groupBy(*PLAYER_KEY).agg(
+        F.sum("copies").cast("long").alias("rows"),
+        rows(F.col("status") == STATUS_BAD_TIME).alias("bad_time"),
+        rows(F.col("status") == STATUS_NO_POSITION).alias("no_position"),
+        rows(F.col("status") == STATUS_OK, F.col("copies") - 1).alias("duplicate"),
+        rows(~F.coalesce(match_drill_family("drill_type", t.drills), F.lit(False))).alias("off_list"))
     gap = F.col("dt") > t.gap_seconds
     gaps = annotated.groupBy(*PLAYER_KEY).agg(
         F.count_if(gap).alias("gaps"), F.max(F.when(gap, F.col("dt"))).alias("max_gap"))

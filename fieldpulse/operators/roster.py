@@ -88,7 +88,7 @@ def sheet_players(sheets: DataFrame) -> DataFrame:
     NULL ids are dropped; the name is the smallest one listed for the player
     in that group, so reruns agree.
     """
-    return (sheet_lines(sheets).where(F.col("college_gsis_id").isNotNull())
+    return (sheets.where(F.col("college_gsis_id").isNotNull() & F.col("position_group").isNotNull())
             .groupBy(normalize_player_id("college_gsis_id").alias("gsis_id"), "position_group")
             .agg(F.min("player_name").alias("player_name")))
 

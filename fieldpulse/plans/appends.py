@@ -1,15 +1,14 @@
-"""Accumulated route table, loaded a practice session at a time.
+"""Accumulated route table, loaded practice sessions at a time.
 
-The table is append-only. Each load writes a new folder
-``routes/load=<id>/session_id=<s>/`` and then a ledger entry
-``ledger/commit=<id>/`` naming the sessions it holds. A session's current
-rows are those of its latest committed load, so:
+The table is append-only. A load computes all its sessions in one plan and
+writes them to a new folder ``routes/load-<id>/``, then a ledger folder
+``ledger/commit-<id>/`` with a row for each session it was asked for. A
+session's current rows are those of its latest load in the ledger, so:
 
-* loading a session again replaces its earlier rows (the ledger moves on);
+* loading a session again replaces its earlier rows, also if it now has none;
 * a load stopped before its ledger entry is never read, and a rerun
-  resumes with the sessions the ledger does not list;
-* sessions never touch each other's folders;
-* tables written with fewer columns read back with the missing ones NULL.
+  loads the sessions that the ledger does not list;
+* files written with fewer columns read back with the missing ones NULL.
 
 Nothing is ever deleted or overwritten.
 """
@@ -22,21 +21,16 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from fieldpulse.config import DEFAULT_THRESHOLDS, RouteThresholds
 from fieldpulse.operators import roster as RO
 from fieldpulse.operators import routes as RT
+from fieldpulse.session import checkpoint_reliably
 from fieldpulse.sources import readers, schemas
 
 ROUTE_COLUMNS = [f.name for f in schemas.ROSTER_ROUTE_METRICS.fields]
-
-
-def _routes_dir(table_dir: str) -> str:
-    return os.path.join(table_dir, "routes")
-
-
-def _ledger_dir(table_dir: str) -> str:
-    return os.path.join(table_dir, "ledger")
+LEDGER = "session_id string, load_id string, committed_at long"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -46,70 +40,58 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def _read(spark: SparkSession, path: str, schema) -> DataFrame:
+    """All files under a folder, or no rows if it is missing."""
+    if not _exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+
+
 def current_loads(spark: SparkSession, table_dir: str) -> DataFrame:
     """``session_id, load_id`` of each session's latest committed load."""
-    ledger = _ledger_dir(table_dir)
-    if not _exists(spark, ledger):
-        return spark.createDataFrame([], "session_id string, load_id string")
-    entries = spark.read.schema("session_id string, load_id string, committed_at long").parquet(ledger)
+    entries = _read(spark, os.path.join(table_dir, "ledger"), LEDGER)
     latest = entries.groupBy("session_id").agg(F.max(F.struct("committed_at", "load_id")).alias("_l"))
     return latest.select("session_id", F.col("_l.load_id").alias("load_id"))
 
 
-def loaded_sessions(spark: SparkSession, table_dir: str) -> set[str]:
-    return {r.session_id for r in current_loads(spark, table_dir).collect()}
-
-
-def append_sessions(spark: SparkSession, routes: DataFrame, table_dir: str) -> str:
-    """Writes ``routes`` (any set of sessions) as one new load and commits it; returns the load id."""
+def append_sessions(routes: DataFrame, sessions: DataFrame, table_dir: str) -> str:
+    """Writes the routes of ``sessions`` (``session_id``) as one new load and commits it; returns the load id."""
     load_id = uuid.uuid4().hex
-    load_dir = os.path.join(_routes_dir(table_dir), f"load={load_id}")
-    routes.write.partitionBy("session_id").parquet(load_dir)
-    sessions = spark.read.parquet(load_dir).select("session_id").distinct()
-    (sessions.select("session_id", F.lit(load_id).alias("load_id"),
-                     F.lit(time.time_ns()).alias("committed_at"))
-     .coalesce(1).write.parquet(os.path.join(_ledger_dir(table_dir), f"commit={load_id}")))
+    named = routes.withColumn("load_id", F.lit(load_id))
+    named.write.parquet(os.path.join(table_dir, "routes", f"load-{load_id}"))
+    (sessions.select("session_id", F.lit(load_id).alias("load_id"), F.lit(time.time_ns()).alias("committed_at"))
+     .write.parquet(os.path.join(table_dir, "ledger", f"commit-{load_id}")))
     return load_id
 
 
 def read_route_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The accumulated table: each session's rows from its current load, declared columns in order."""
-    loads = current_loads(spark, table_dir).collect()
-    if not loads:
-        return spark.createDataFrame([], schemas.ROSTER_ROUTE_METRICS)
-    paths = [os.path.join(_routes_dir(table_dir), f"load={r.load_id}", f"session_id={r.session_id}")
-             for r in loads]
-    df = (spark.read.option("mergeSchema", "true").option("basePath", _routes_dir(table_dir))
-          .parquet(*paths))
-    for f in schemas.ROSTER_ROUTE_METRICS.fields:
-        df = (df.withColumn(f.name, F.col(f.name).cast(f.dataType)) if f.name in df.columns
-              else df.withColumn(f.name, F.lit(None).cast(f.dataType)))
-    return df.select(*ROUTE_COLUMNS)
-
-
-def session_routes(frames: DataFrame, sheets: DataFrame, sessions: list[str],
+    schema = StructType([*schemas.ROSTER_ROUTE_METRICS.fields, StructField("load_id", StringType())])
+    rows = _read(spark, os.path.join(table_dir, "routes"), schema)
+    return rows.join(current_loads(spark, table_dir), ["session_id", "load_id"], "left_semi").select(*ROUTE_COLUMNS)
+
+
+def session_routes(frames: DataFrame, sheets: DataFrame, sessions: DataFrame,
                    t: RouteThresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    """Roster route metrics of the given sessions only (the session filter reaches the scan)."""
-    chosen = frames.where(F.col("session_id").isin(sessions))
+    """Roster route metrics of the given sessions (``session_id``) only."""
+    chosen = frames.join(sessions.select("session_id"), "session_id", "left_semi")
     return RO.roster_route_metrics(RT.route_metrics(chosen, t), sheets).select(*ROUTE_COLUMNS)
 
 
 def load_sessions(spark: SparkSession, tracking_path: str, sheets_path: str, table_dir: str,
-                  sessions: list[str] | None = None, reload: bool = False, batch_size: int = 1,
+                  sessions: DataFrame | None = None, reload: bool = False,
                   t: RouteThresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Loads sessions into the accumulated table and returns the table.
 
     ``sessions`` defaults to every session in the frames; unless ``reload``
     is set, sessions already committed are skipped, so a rerun resumes.
-    Sessions are loaded ``batch_size`` at a time, one load per batch.
     """
     frames = readers.scan_tracking(spark, tracking_path)
-    sheets = readers.read_position_sheets(spark, sheets_path)
-    if sessions is None:
-        sessions = sorted(r.session_id for r in frames.select("session_id").distinct().collect())
-    done = set() if reload else loaded_sessions(spark, table_dir)
-    pending = [s for s in sessions if s not in done]
-    for i in range(0, len(pending), max(1, batch_size)):
-        batch = pending[i:i + max(1, batch_size)]
-        append_sessions(spark, session_routes(frames, sheets, batch, t), table_dir)
+    wanted = (frames if sessions is None else sessions).select("session_id").where("session_id is not null").distinct()
+    if not reload:
+        wanted = wanted.join(current_loads(spark, table_dir), "session_id", "left_anti")
+    wanted = checkpoint_reliably(wanted)
+    if not wanted.isEmpty():
+        sheets = readers.read_position_sheets(spark, sheets_path)
+        append_sessions(session_routes(frames, sheets, wanted, t), wanted, table_dir)
     return read_route_table(spark, table_dir)

@@ -121,9 +121,7 @@ def position_sheets_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def session_frame_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    classified = FR.classify_frames(
-        readers.scan_tracking_with_row_ids(spark, table_path(tables_dir, "tracking_frames")))
-    return RE.session_frame_quality(classified, _annotated(spark, tables_dir))
+    return RE.session_frame_quality(FR.count_copies(_frames(spark, tables_dir)), _annotated(spark, tables_dir))
 
 
 # --- frames to routes ---------------------------------------------------------

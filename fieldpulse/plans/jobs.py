@@ -33,7 +33,7 @@ def split_intake(spark: SparkSession, tracking_path: str, out_dir: str) -> DataF
     ``status_counts/`` holds rows per status, counted from what was written.
     Returns the classified rows read back.
     """
-    classified = FR.classify_frames(readers.scan_tracking_with_row_ids(spark, tracking_path))
+    classified = FR.classify_frames(readers.scan_tracking(spark, tracking_path))
     table = F.when(F.col("status") == FR.STATUS_OK, F.lit("clean")).otherwise(F.lit("quarantine"))
     frames_dir = os.path.join(out_dir, "frames")
     classified.withColumn("table", table).write.partitionBy("table").parquet(frames_dir)

@@ -9,7 +9,6 @@ from fieldpulse.sources.readers import (
     read_score_sheet,
     read_score_table,
     scan_tracking,
-    scan_tracking_with_row_ids,
     table_path,
 )
 from fieldpulse.sources.sinks import (
@@ -29,7 +28,6 @@ __all__ = [
     "read_score_table",
     "read_tiers_csv",
     "scan_tracking",
-    "scan_tracking_with_row_ids",
     "table_path",
     "write_partitioned_by_group",
     "write_routes_by_position",

@@ -53,22 +53,6 @@ def scan_tracking(spark: SparkSession, path: str) -> DataFrame:
     return read_declared(spark, path, schemas.TRACKING_FRAMES, schemas.TRACKING_REQUIRED)
 
 
-def scan_tracking_with_row_ids(spark: SparkSession, path: str) -> DataFrame:
-    """Raw frames plus a stable row identity (file and row index inside it).
-
-    The identity is independent of task scheduling, so a recomputed task
-    gives every row the same id.
-    """
-    stored = spark.read.parquet(path).schema
-    require_columns(stored, schemas.TRACKING_REQUIRED, path)
-    df = spark.read.schema(schemas.TRACKING_FRAMES).parquet(path)
-    return df.select(
-        *schemas.FRAME_COLUMNS,
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.row_index").alias("_row"),
-    )
-
-
 def read_prospects(spark: SparkSession, path: str) -> DataFrame:
     """Roster, draft result and rookie statistics, one row per prospect."""
     return read_declared(spark, path, schemas.PROSPECTS, schemas.PROSPECTS_REQUIRED)

@@ -36,9 +36,10 @@ def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
 def write_routes_by_position(routes: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """One delimited-text folder per position group (``position_group=<G>/``), each with a header.
 
-    Every group present in ``routes`` gets its folder; none is skipped.
+    Every group present in ``routes`` gets its folder; none is skipped. Rows of a
+    group are gathered first, so a folder holds few files; a large group is split again.
     """
-    write_csv(routes, path, partition_by=["position_group"], mode=mode)
+    write_csv(routes.hint("rebalance", "position_group"), path, partition_by=["position_group"], mode=mode)
 
 
 def read_routes_by_position(spark: SparkSession, path: str) -> DataFrame:

@@ -9,15 +9,7 @@ Two streaming queries share the frame source:
   the shuffle partitions), whose micro-batches add the per-session count of
   rows never seen before. Re-sends are thus recognised across batches.
 
-With ``dedup_horizon`` (an interval such as ``"4 hours"``) the
-de-duplication keeps state only for that stretch of frame time behind the
-newest frame seen (an event-time watermark with
-``dropDuplicatesWithinWatermark``), so long-running streams hold bounded
-state. A re-send is still counted as a duplicate however late it comes
-(Spark drops rows behind the watermark from the de-duplication, so they
-never count as new); the one miscount is a never-seen clean frame arriving
-more than the horizon late, which is counted as a duplicate. Without a
-horizon the counts are exact and the state keeps every distinct clean row.
+The state keeps every distinct clean row, so the counts are exact.
 
 Each micro-batch writes its counts once (see :mod:`fieldpulse.streaming.batches`)
 and both queries keep their progress in checkpoint folders, so a restart
@@ -47,7 +39,7 @@ def _classified(stream: DataFrame) -> DataFrame:
 
 
 def start(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None,
-          available_now: bool = True, dedup_horizon: str | None = None):
+          available_now: bool = True):
     """Starts both queries; returns them. ``source`` is a folder (or glob) of Parquet frame files."""
     reader = spark.readStream.schema(TRACKING_FRAMES)
     if max_files_per_trigger:
@@ -68,12 +60,7 @@ def start(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger:
         write_batch_once(spark, counts, distinct_root, batch_id)
 
     clean_rows = frames.where(~F.col("_bad_time") & ~F.col("_no_position"))
-    if dedup_horizon:
-        clean_rows = (clean_rows.select(*FRAME_COLUMNS, parse_frame_time("ts").alias("_event_time"))
-                      .withWatermark("_event_time", dedup_horizon)
-                      .dropDuplicatesWithinWatermark(list(FRAME_COLUMNS)))
-    else:
-        clean_rows = clean_rows.select(*FRAME_COLUMNS).dropDuplicates(list(FRAME_COLUMNS))
+    clean_rows = clean_rows.select(*FRAME_COLUMNS).dropDuplicates(list(FRAME_COLUMNS))
     queries = []
     for name, df, fn in (("totals", frames, add_totals), ("distinct", clean_rows, add_distinct)):
         w = (df.writeStream.foreachBatch(fn)
@@ -98,8 +85,8 @@ def result(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def run_to_completion(spark: SparkSession, source: str, out_dir: str,
-                      max_files_per_trigger: int | None = None, dedup_horizon: str | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Processes everything available in ``source`` and returns the final counts."""
-    for q in start(spark, source, out_dir, max_files_per_trigger, dedup_horizon=dedup_horizon):
+    for q in start(spark, source, out_dir, max_files_per_trigger):
         q.awaitTermination()
     return result(spark, out_dir)

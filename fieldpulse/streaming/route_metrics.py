@@ -25,6 +25,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from fieldpulse.config import DEFAULT_THRESHOLDS, RouteThresholds
 from fieldpulse.operators import routes as RT
@@ -48,7 +49,9 @@ def _stored_frames(spark: SparkSession, store_root: str, up_to_batch: int, sessi
              if int(os.path.basename(os.path.dirname(p)).split("=", 1)[1]) <= up_to_batch]
     if not paths:
         return spark.createDataFrame([], TRACKING_FRAMES)
-    df = spark.read.option("basePath", store_root).parquet(*paths)
+    # Folder names are text: a declared schema keeps a session id such as 0012 as it is.
+    schema = StructType([*TRACKING_FRAMES.fields, StructField("session_bucket", IntegerType())])
+    df = spark.read.schema(schema).option("basePath", store_root).parquet(*paths)
     # session_id and the bucket are partition folders, so these filters prune folders
     return (df.where(F.col("session_id").isin(sessions) & F.col("session_bucket").isin(buckets))
             .select(*[F.col(f.name).cast(f.dataType) for f in TRACKING_FRAMES.fields]))

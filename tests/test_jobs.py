@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from compare import assert_same_rows, duckdb_result
 from fieldpulse.operators import frames as FR
 from fieldpulse.operators import reports as RE
+from fieldpulse.operators import roster as RO
 from fieldpulse.operators import routes as RT
 from fieldpulse.plans import appends, catalog, jobs
 from fieldpulse.plans.query_sql import statements
 from fieldpulse.sources import MissingColumnsError, readers
+from fieldpulse.sources.schemas import TRACKING_FRAMES
 from fieldpulse.streaming import frame_quality, route_metrics as stream_routes
 
 
@@ -57,31 +59,92 @@ def test_roster_export_writes_every_group_once(spark, data_dir, scratch):
     from fieldpulse.sources.sinks import read_routes_by_position
 
     back = read_routes_by_position(spark, f"{scratch}/export")
-    assert back.count() == got.count()
-    assert back.exceptAll(got.select(*back.columns)).count() == 0
+    direct = RO.roster_route_metrics(RT.route_metrics(readers.scan_tracking(spark, f"{d}/tracking_frames.parquet")),
+                                     readers.read_position_sheets(spark, f"{d}/position_sheets.parquet"))
+    assert back.count() == direct.count() > 0
+    assert back.exceptAll(direct.select(*back.columns)).count() == 0
+
+
+def _ids(df):
+    return {r.session_id for r in df.select("session_id").distinct().collect()}
 
 
 def test_session_append_resumes_and_replaces(spark, data_dir, scratch):
     d = f"{data_dir}/odd"
     frames, sheets = f"{d}/tracking_frames.parquet", f"{d}/position_sheets.parquet"
-    sessions = sorted(r.session_id for r in readers.scan_tracking(spark, frames).select("session_id").distinct().collect())
+    sessions = readers.scan_tracking(spark, frames).select("session_id").distinct()
+    first = sessions.orderBy("session_id").limit(1)
     table = f"{scratch}/table"
     # an older table written with fewer columns
     old = appends.session_routes(readers.scan_tracking(spark, frames), readers.read_position_sheets(spark, sheets),
-                                 sessions[:1]).drop("waste_ratio")
-    appends.append_sessions(spark, old, table)
-    assert appends.loaded_sessions(spark, table) == set(sessions[:1])
+                                 first).drop("waste_ratio")
+    appends.append_sessions(old, first, table)
+    assert _ids(appends.current_loads(spark, table)) == _ids(first)
     partial = appends.read_route_table(spark, table)
     assert partial.where("waste_ratio is not null").count() == 0
     # a rerun resumes: only the missing sessions are loaded
     appends.load_sessions(spark, frames, sheets, table)
-    assert appends.loaded_sessions(spark, table) == set(sessions)
+    assert _ids(appends.current_loads(spark, table)) == _ids(sessions)
     # reloading every session replaces rows rather than adding to them
     result = appends.load_sessions(spark, frames, sheets, table, reload=True)
     expected = duckdb_result(d, statements()["roster_route_metrics"])
     assert_same_rows(result, expected)
 
 
+def _renamed_sessions(spark, d, path):
+    """The frames with made-up session ids that look like a number and a path, and a practice without routes."""
+    frames = readers.scan_tracking(spark, f"{d}/tracking_frames.parquet")
+    a, b = [r[0] for r in frames.select("session_id").distinct().orderBy("session_id").limit(2).collect()]
+    renamed = frames.replace({a: "0012", b: "2024:P1"}, subset=["session_id"])
+    still = renamed.limit(5).withColumn("session_id", F.lit("still"))
+    renamed.unionByName(still).write.parquet(path)
+    return path
+
+
+def test_session_append_keeps_odd_session_ids_and_empty_practices(spark, data_dir, scratch):
+    d = f"{data_dir}/sf0.001"
+    frames, sheets = _renamed_sessions(spark, d, f"{scratch}/frames"), f"{d}/position_sheets.parquet"
+    table = f"{scratch}/table"
+    result = appends.load_sessions(spark, frames, sheets, table)
+    expected = RO.roster_route_metrics(RT.route_metrics(readers.scan_tracking(spark, frames)),
+                                       readers.read_position_sheets(spark, sheets)).select(*result.columns)
+    assert {"0012", "2024:P1"} <= _ids(result)
+    assert result.count() == expected.count() and result.exceptAll(expected).count() == 0
+    assert "still" in _ids(appends.current_loads(spark, table)) - _ids(result)
+    # a session that has lost all its routes loses its rows when it is loaded again
+    lost = spark.createDataFrame([("0012",)], "session_id string")
+    gone = f"{scratch}/fewer"
+    readers.scan_tracking(spark, frames).where("session_id <> '0012'").write.parquet(gone)
+    again = appends.load_sessions(spark, gone, sheets, table, sessions=lost, reload=True)
+    assert _ids(again) == _ids(result.where("session_id <> '0012'")) and "0012" not in _ids(again)
+
+
+def test_streaming_route_metrics_keep_odd_session_ids(spark, data_dir, scratch):
+    frames = _renamed_sessions(spark, f"{data_dir}/sf0.001", f"{scratch}/frames")
+    got = stream_routes.run_to_completion(spark, frames, f"{scratch}/stream", max_files_per_trigger=1)
+    expected = RT.route_metrics(readers.scan_tracking(spark, frames)).select(*got.columns)
+    assert {"0012", "2024:P1"} <= _ids(got)
+    assert got.count() == expected.count() and got.exceptAll(expected).count() == 0
+
+
+def test_copies_are_counted_by_status(spark):
+    """Made-up frames: a triple copy, a repeated row with a NULL, one without a time, one without a place."""
+    good = ("S", "1", "Drive 1", "2024-01-01T10:00:00.000", 1.0, 2.0, None, 0.0, 0.0)
+    rows = [good] * 3 + [good[:3] + ("NA",) + good[4:]] * 2 + [good[:4] + (None,) + good[5:]] * 2
+    frames = spark.createDataFrame(rows, TRACKING_FRAMES)
+    counts = {r.status: r["count"] for r in FR.classify_frames(frames).groupBy("status").count().collect()}
+    assert counts == {"ok": 1, "duplicate": 2, "bad_time": 2, "no_position": 2}
+    many = frames.limit(1).crossJoin(spark.range(1_000_000)).drop("id")
+    assert FR.classify_frames(many).where("status = 'duplicate'").count() == 999_999
+
+
+def test_a_player_on_two_sheets_counts_in_both(spark):
+    """Made-up sheets; one of them is not among the usual ten."""
+    sheets = spark.createDataFrame([(1, "A", "WR"), (1, "A", "QB"), (1, "A", "QB"), (None, "B", "WR")],
+                                   "college_gsis_id long, player_name string, position_group string")
+    assert sorted(r.position_group for r in RO.sheet_players(sheets).collect()) == ["QB", "WR"]
+
+
 def _split_into_files(spark, src, folder, parts, seed=5, first=0, last=None):
     """Writes files ``first..last`` of the table cut into ``parts`` shuffled pieces.
 
@@ -113,35 +176,6 @@ def test_streaming_frame_quality_counts(spark, data_dir, scratch):
     assert_same_rows(got, duckdb_result(d, statements()["streaming_frame_quality"]))
 
 
-def test_streaming_frame_quality_with_a_horizon(spark, data_dir, scratch):
-    d = f"{data_dir}/odd"
-    src = f"{scratch}/incoming"
-    _split_into_files(spark, f"{d}/tracking_frames.parquet", src, 3)
-    # a horizon longer than the data spans changes nothing
-    got = frame_quality.run_to_completion(spark, src, f"{scratch}/q", max_files_per_trigger=1,
-                                          dedup_horizon="36500 days")
-    assert_same_rows(got, duckdb_result(d, statements()["streaming_frame_quality"]))
-
-
-def test_streaming_horizon_counts_late_resends_as_duplicates(spark, scratch):
-    import pandas as pd
-
-    from fieldpulse.sources.schemas import FRAME_COLUMNS
-
-    src, out = f"{scratch}/incoming", f"{scratch}/q"
-    os.makedirs(src)
-    # made-up frames: the second file is two hours later and re-sends the first frame
-    first = [("S1", "1", "Drive 1", "2024-01-01T10:00:00.000Z", 1.0, 2.0, 0.0, 0.0, 0.0),
-             ("S1", "1", "Drive 1", "2024-01-01T10:00:00.100Z", 1.0, 2.5, 0.0, 0.0, 0.0)]
-    second = [("S1", "1", "Drive 1", "2024-01-01T12:00:00.000Z", 1.0, 3.0, 0.0, 0.0, 0.0), first[0]]
-    pd.DataFrame(first, columns=list(FRAME_COLUMNS)).to_parquet(f"{src}/part-000.parquet", index=False)
-    frame_quality.run_to_completion(spark, src, out, dedup_horizon="10 minutes")
-    # the rerun on the same checkpoint sees the second file arrive
-    pd.DataFrame(second, columns=list(FRAME_COLUMNS)).to_parquet(f"{src}/part-001.parquet", index=False)
-    (row,) = frame_quality.run_to_completion(spark, src, out, dedup_horizon="10 minutes").collect()
-    assert (row.rows, row.ok, row.duplicate) == (4, 3, 1)
-
-
 def test_approximate_player_count_bounds(spark, data_dir):
     d = f"{data_dir}/sf0.1"
     frames = readers.scan_tracking(spark, f"{d}/tracking_frames.parquet")

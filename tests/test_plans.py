@@ -13,7 +13,7 @@ def plan_text(df):
 
 def test_route_chain_shuffles_frames_once_and_pushes_the_drill_filter(spark, data_dir):
     raw = scan_tracking(spark, f"{data_dir}/sf0.001/tracking_frames.parquet")
-    plan = plan_text(RT.route_metrics_plain(raw))
+    plan = plan_text(RT.route_metrics(raw))
     # de-duplication, every window and the route aggregation share one exchange
     assert plan.count("Exchange hashpartitioning") == 1, plan
     assert re.search(r"Exchange hashpartitioning\(session_id#\d+, gsis_id#\d+, \d+\)", plan), plan
