@@ -131,7 +131,7 @@ def _components(full: DataFrame, pct: int) -> DataFrame:
     )
     links = checkpoint_reliably(_linked(spokes, full, pct))
     roots = connected_components(links)
-    rest = _linked(_across(buckets, roots, pct), full, pct)
+    rest = _linked(_across(buckets, roots, full, pct), full, pct)
     return connected_components(links.union(rest))
 
 
@@ -222,7 +222,25 @@ def _may_link(n: Column, own: Column, m: Column, own_m: Column, pct: int) -> Col
     return most * 100 >= (n + m - most) * pct
 
 
-def _across(buckets: DataFrame, roots: DataFrame, pct: int) -> DataFrame:
+def _marks() -> Column:
+    """256 bits per set, each telling whether an odd number of its shingles fell on it.
+
+    Two sets differ in at least as many shingles as their marks differ in bits.
+    """
+    part = (
+        "aggregate(shingles, 0L, (bits, x) -> if((x & 3) = {}, "
+        "bits ^ shiftleft(1L, cast(shiftright(x, 2) & 63 as int)), bits))"
+    )
+    return F.array(*(F.expr(part.format(k)) for k in range(4)))
+
+
+def _marks_allow(n: Column, marks: Column, m: Column, marks_m: Column, pct: int) -> Column:
+    """Whether the marks leave room for a link; never false for sets that do link."""
+    differing = sum(F.bit_count(marks[k].bitwiseXOR(marks_m[k])) for k in range(4))
+    return differing * (100 + pct) <= (n + m) * (100 - pct)
+
+
+def _across(buckets: DataFrame, roots: DataFrame, full: DataFrame, pct: int) -> DataFrame:
     """Pairs that meet in a bucket, lie in different components and may still link.
 
     In each bucket the classes outside the hub's component are compared with all members,
@@ -236,7 +254,9 @@ def _across(buckets: DataFrame, roots: DataFrame, pct: int) -> DataFrame:
         F.min("root").alias("low"),
         F.max("root").alias("high"),
     )
-    mixed = checkpoint_reliably(labelled.join(main.where("low < high"), "bucket"))
+    mixed = checkpoint_reliably(
+        labelled.join(main.where("low < high"), "bucket").join(full.select("id", _marks().alias("marks")), "id")
+    )
     left = mixed.where("root <> main").alias("l")
     right = mixed.alias("r")
     return (
@@ -245,7 +265,8 @@ def _across(buckets: DataFrame, roots: DataFrame, pct: int) -> DataFrame:
             (F.col("l.bucket") == F.col("r.bucket"))
             & (F.col("l.root") != F.col("r.root"))
             & ((F.col("r.root") == F.col("r.main")) | (F.col("l.id") < F.col("r.id")))
-            & _may_link(F.col("l.n"), F.col("l.own"), F.col("r.n"), F.col("r.own"), pct),
+            & _may_link(F.col("l.n"), F.col("l.own"), F.col("r.n"), F.col("r.own"), pct)
+            & _marks_allow(F.col("l.n"), F.col("l.marks"), F.col("r.n"), F.col("r.marks"), pct),
         )
         .select(F.col("l.id").alias("a"), F.col("r.id").alias("b"))
         .distinct()
