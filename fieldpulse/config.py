@@ -12,6 +12,13 @@ from dataclasses import dataclass, field
 # "Drive 1" up to "Drive 13", matched exactly.
 DRIVE_DRILLS: tuple[str, ...] = tuple(f"Drive {i}" for i in range(1, 14))
 
+# The three families of drill labels, each matched exactly.
+DRILL_FAMILIES: dict[str, tuple[str, ...]] = {
+    "D": tuple(f"D{i}" for i in range(1, 11)),
+    "Team": ("Team", "Team 1", "Team 2", "Team 3"),
+    "Drive": DRIVE_DRILLS,
+}
+
 # Scouting sheet groups, in sheet order.
 POSITION_GROUPS: tuple[str, ...] = ("RB", "WR", "TE", "OL", "DT", "DE", "IB", "OB", "DC", "DS")
 

@@ -27,7 +27,7 @@ smoothed AS (
         CASE WHEN lag(y) OVER w IS NOT NULL AND y IS NOT NULL AND lead(y) OVER w IS NOT NULL
              THEN greatest(least(lag(y) OVER w, y), least(greatest(lag(y) OVER w, y), lead(y) OVER w)) END AS y_s
     FROM drive_ok
-    WINDOW w AS (PARTITION BY session_id, gsis_id, drill_type ORDER BY ts, x NULLS LAST, y NULLS LAST)
+    WINDOW w AS (PARTITION BY session_id, gsis_id, drill_type ORDER BY ts, x NULLS LAST, y NULLS LAST, s NULLS LAST)
 ),
 deltas AS (
     SELECT *,
@@ -35,7 +35,7 @@ deltas AS (
         y_s - lag(y_s) OVER w AS dy,
         (epoch_us(ts) - lag(epoch_us(ts)) OVER w) / 1e6 AS dt
     FROM smoothed
-    WINDOW w AS (PARTITION BY session_id, gsis_id, drill_type ORDER BY ts, x NULLS LAST, y NULLS LAST)
+    WINDOW w AS (PARTITION BY session_id, gsis_id, drill_type ORDER BY ts, x NULLS LAST, y NULLS LAST, s NULLS LAST)
 ),
 steps AS (
     SELECT *,
@@ -49,7 +49,7 @@ kinematics AS (
         abs(heading - lag(heading) OVER w) AS delta_heading,
         CAST(sign(median(dy) OVER (PARTITION BY session_id, gsis_id, drill_type)) AS DOUBLE) AS forward_dir
     FROM steps
-    WINDOW w AS (PARTITION BY session_id, gsis_id, drill_type ORDER BY ts, x NULLS LAST, y NULLS LAST)
+    WINDOW w AS (PARTITION BY session_id, gsis_id, drill_type ORDER BY ts, x NULLS LAST, y NULLS LAST, s NULLS LAST)
 ),
 validity AS (
     SELECT *,
@@ -75,7 +75,7 @@ stops AS (
         coalesce(lag(valid_motion) OVER w, false) AS prev_valid,
         lag(speed) OVER w AS prev_speed
     FROM valid
-    WINDOW w AS (PARTITION BY session_id, gsis_id, drill_type ORDER BY ts, x NULLS LAST, y NULLS LAST)
+    WINDOW w AS (PARTITION BY session_id, gsis_id, drill_type ORDER BY ts, x NULLS LAST, y NULLS LAST, s NULLS LAST)
 ),
 starts AS (
     SELECT *,
@@ -89,7 +89,7 @@ annotated AS (
         CASE WHEN valid_motion THEN
             sum(CASE WHEN route_start THEN 1 ELSE 0 END) OVER (
                 PARTITION BY session_id, gsis_id
-                ORDER BY drill_type, ts, x NULLS LAST, y NULLS LAST
+                ORDER BY drill_type, ts, x NULLS LAST, y NULLS LAST, s NULLS LAST
                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) END AS route_id,
         CASE WHEN valid_motion AND NOT route_start AND dt <> 0 THEN (speed - prev_speed) / dt END AS accel
     FROM starts

@@ -1,7 +1,7 @@
 """Smoothing and kinematics of drive frames.
 
 Frames are ordered within a drill group ``(session_id, gsis_id, drill_type)``
-by ``ts``, then ``x`` and ``y`` with NULLs last. Every window here partitions
+by ``ts``, then ``x``, ``y`` and ``s`` with NULLs last. Every window here partitions
 by that group; a caller that first hash-partitions by ``(session_id,
 gsis_id)`` satisfies all of them, and the later per-player windows, with one
 exchange and one sort.
@@ -20,7 +20,7 @@ DRILL_KEY = ("session_id", "gsis_id", "drill_type")
 
 
 def frame_order() -> list[Column]:
-    return [F.col("ts").asc(), F.col("x").asc_nulls_last(), F.col("y").asc_nulls_last()]
+    return [F.col("ts").asc(), *(F.col(c).asc_nulls_last() for c in ("x", "y", "s"))]
 
 
 def drill_window(keys=DRILL_KEY):
@@ -41,11 +41,6 @@ def order_frames(frames: DataFrame) -> DataFrame:
     return frames.withColumn("frame_no", F.row_number().over(player_window()).cast("long"))
 
 
-def partition_by_player(frames: DataFrame) -> DataFrame:
-    """Hash-partitions frames by player and session, the one exchange the route plan needs."""
-    return frames.repartition(*PLAYER_KEY)
-
-
 def smooth_positions(frames: DataFrame, keys=DRILL_KEY) -> DataFrame:
     """Adds ``x_s, y_s``: centred three-frame median; NULL at the drill's edges and beside a NULL."""
     w = drill_window(keys)

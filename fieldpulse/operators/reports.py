@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldpulse.config import DEFAULT_THRESHOLDS, RouteThresholds
+from fieldpulse.config import DEFAULT_THRESHOLDS, DRILL_FAMILIES, RouteThresholds
 from fieldpulse.functions.columns import match_drill_family, normalize_player_id
 from fieldpulse.operators.frames import (
     STATUS_BAD_TIME,
@@ -273,22 +273,6 @@ def acceleration_bursts(route_frames: DataFrame, threshold: float = BURST_ACCEL)
                     "mean_peak_accel", "max_peak_accel", "mean_burst_frames"))
 
 
-__all__ = [
-    "STATUS_OK",
-    "approx_route_speed_quantiles",
-    "approx_tracked_player_count",
-    "drill_route_summary",
-    "fastest_players_per_position",
-    "player_session_summary",
-    "position_waste_distribution",
-    "route_threshold_sensitivity",
-    "season_position_speed",
-    "session_frame_quality",
-    "session_participation",
-    "top_routes_per_position",
-]
-
-
 def route_order_fatigue(named_routes: DataFrame) -> DataFrame:
     """Route speed by a route's place in the player's practice, per sheet group.
 
@@ -339,3 +323,33 @@ def drill_direction_balance(kinematics: DataFrame) -> DataFrame:
                  F.count_if(F.col("_forward") < 0).alias("sessions_forward_neg"))
             .withColumn("pos_share", F.try_divide(F.col("toward_pos_y").cast("double"), F.col("steps").cast("double")))
             .withColumn("neg_share", F.try_divide(F.col("toward_neg_y").cast("double"), F.col("steps").cast("double"))))
+
+
+def drill_family_speed(routes: DataFrame, families: dict[str, tuple[str, ...]] = DRILL_FAMILIES) -> DataFrame:
+    """Each player's route speed per drill family, and how far it lies from the player's speed in ``Drive`` drills.
+
+    ``routes`` are the retained routes of all labels in ``families``.
+    """
+    family = F.coalesce(*(F.when(F.col("drill_type").isin(list(labels)), F.lit(name))
+                          for name, labels in families.items()))
+    speeds = (routes.groupBy("gsis_id", family.alias("drill_family"))
+              .agg(F.count(F.lit(1)).alias("routes"), F.avg("avg_speed").alias("mean_avg_speed"),
+                   F.avg("max_speed").alias("mean_max_speed")))
+    in_drive = F.max(F.when(F.col("drill_family") == "Drive", F.col("mean_avg_speed"))).over(
+        Window.partitionBy("gsis_id"))
+    return speeds.withColumn("speed_vs_drive", F.col("mean_avg_speed") - in_drive)
+
+
+def tracker_speed_check(annotated: DataFrame) -> DataFrame:
+    """Per player and practice, how far the tracker's own speed lies from the speed derived from positions.
+
+    ``bias_z`` compares a tracker's bias with those of the practice's other trackers, each counting
+    once. That window holds one row per player of a practice.
+    """
+    off = F.col("s") - F.col("speed")
+    session = Window.partitionBy("session_id")
+    spread = F.stddev_samp("bias").over(session)
+    return (annotated.where(F.col("valid_motion") & F.col("s").isNotNull())
+            .groupBy("session_id", "gsis_id")
+            .agg(F.count(F.lit(1)).alias("frames"), F.avg(off).alias("bias"), F.sqrt(F.avg(off * off)).alias("rmse"))
+            .withColumn("bias_z", F.when(spread != 0, (F.col("bias") - F.avg("bias").over(session)) / spread)))

@@ -100,6 +100,27 @@ def route_metrics(raw_frames: DataFrame, t: RouteThresholds = DEFAULT_THRESHOLDS
     return route_metrics_from_annotated(annotate_frames(raw_frames, t), t)
 
 
+def route_retention_audit(annotated: DataFrame, t: RouteThresholds = DEFAULT_THRESHOLDS,
+                          max_extraneous: float | None = None) -> DataFrame:
+    """Every candidate route with the reasons that speak against keeping it, and whether it is kept.
+
+    ``max_extraneous`` caps the distance run beyond the straight line, in yards; without it
+    there is no cap, and the kept routes are those of :func:`good_routes`.
+    """
+    wasteful = F.lit(False) if max_extraneous is None else F.coalesce(
+        F.col("extraneous_dist") > max_extraneous, F.lit(False))
+    reasons = {
+        "few_frames": (F.col("frames") < t.min_frames) | (F.col("valid_speed_frames") < t.min_speed_frames),
+        "brief": F.col("duration") < t.min_duration,
+        "short_path": F.col("total_disp") < t.min_total_disp,
+        "wasteful": wasteful,
+    }
+    return (candidate_route_measures(annotated)
+            .select(*ROUTE_KEY, "frames", "duration", "total_disp", "extraneous_dist",
+                    *(reason.alias(name) for name, reason in reasons.items()))
+            .withColumn("kept", ~(F.col("few_frames") | F.col("brief") | F.col("short_path") | F.col("wasteful"))))
+
+
 def player_route_metrics(raw_frames: DataFrame, player: str, t: RouteThresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Route metrics of one player; the player filter reaches the Parquet scan."""
     return route_metrics(raw_frames.where(F.col("gsis_id") == player), t)

@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldpulse.functions.columns import normalize_player_id
+from fieldpulse.config import DEFAULT_TIER_RULES, TierRules
+from fieldpulse.functions.columns import normalize_player_id, position_group, projection_score
+from fieldpulse.operators.ranking import value_ranks
+from fieldpulse.session import checkpoint_reliably
+
+#: The row of :func:`composite_score_validation` that covers every position group.
+ALL_GROUPS = "ALL"
 
 
 def _with_outcomes(tiers: DataFrame, prospects: DataFrame) -> DataFrame:
@@ -51,3 +57,39 @@ def draft_round_speed(speed_z: DataFrame, prospects: DataFrame) -> DataFrame:
     rounds = prospects.select(normalize_player_id("college_gsis_id").alias("gsis_id"), "draft_round")
     return (speed_z.join(rounds, "gsis_id", "inner").groupBy("draft_round")
             .agg(F.count(F.lit(1)).alias("players"), F.avg("speed_z").alias("mean_speed_z")))
+
+
+def composite_score_validation(scores: DataFrame, prospects: DataFrame,
+                               rules: TierRules = DEFAULT_TIER_RULES) -> DataFrame:
+    """How well speed alone and the weighted score match draft results and early playing time.
+
+    One row per score (``speed``, ``weighted``) and position group, and one over all groups.
+    ``drafted_above_undrafted`` is the share of pairs of a drafted and an undrafted player in which
+    the drafted one scores higher, ties counting half. It follows from the ranks of the drafted
+    players, so no pair is formed.
+    """
+    weighted = projection_score("avg_speed_z", "avg_production_z", rules)
+    each = F.explode(F.array(
+        F.struct(F.lit("speed").alias("score"), F.round("avg_speed_z", 9).alias("value")),
+        F.struct(F.lit("weighted").alias("score"), F.round(weighted, 9).alias("value"))))
+    players = (_with_outcomes(scores, prospects)
+               .withColumn("own_group", position_group("position"))
+               .select("own_group", "draft_round", "draft_overall_selection", "total_snaps", each.alias("scored"))
+               .select("*", "scored.*").where(F.col("value").isNotNull())
+               .withColumn("position_group", F.explode(F.array("own_group", F.lit(ALL_GROUPS)))))
+    players = checkpoint_reliably(players.drop("scored", "own_group"))
+    ranks = value_ranks(players, ["score", "position_group"], "value").drop("n")
+    key = ["score", "position_group"]
+    corr_pick, _ = pearson("value", "draft_overall_selection")
+    corr_snaps, _ = pearson("value", "total_snaps")
+    drafted, undrafted = F.col("drafted"), F.col("players") - F.col("drafted")
+    higher = F.col("drafted_ranks") - drafted * (drafted + 1) / 2
+    return (players.join(ranks, [*key, "value"])
+            .groupBy(*key)
+            .agg(F.count(F.lit(1)).alias("players"), F.count("draft_round").alias("drafted"),
+                 F.sum(F.when(F.col("draft_round").isNotNull(), F.col("lower") + (F.col("cnt") + 1) / 2))
+                 .alias("drafted_ranks"),
+                 corr_pick.alias("corr_pick"), corr_snaps.alias("corr_snaps"))
+            .select(*key, "players", "drafted",
+                    F.try_divide(higher, (drafted * undrafted).cast("double")).alias("drafted_above_undrafted"),
+                    "corr_pick", "corr_snaps"))

@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldpulse.config import DEFAULT_THRESHOLDS
+from fieldpulse.config import DEFAULT_THRESHOLDS, DRILL_FAMILIES
 from fieldpulse.functions.columns import normalize_player_id, parse_frame_time
+from fieldpulse.operators import coverage, outlook, shapes
 from fieldpulse.operators import frames as FR
 from fieldpulse.operators import reports as RE
 from fieldpulse.operators import roster as RO
@@ -361,7 +362,6 @@ def approx_tracked_player_count(spark: SparkSession, tables_dir: str) -> DataFra
     return RE.approx_tracked_player_count(_frames(spark, tables_dir))
 
 
-
 def route_order_fatigue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean route speed by a route's order in the player's practice, per sheet group."""
     routes = RT.retained_route_measures(_annotated(spark, tables_dir))
@@ -378,7 +378,6 @@ def tier_weight_stability(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TI.tier_weight_stability(_scores(spark, tables_dir))
 
 
-
 def route_recovery_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seconds of rest before each retained route, next to that route's speed."""
     return RE.route_recovery_time(RT.retained_route_measures(_annotated(spark, tables_dir)))
@@ -389,18 +388,73 @@ def drill_speed_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RE.drill_speed_ranking(_route_metrics(spark, tables_dir))
 
 
-
 def session_speed_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each player's mean route speed per practice in date order, and its change from the previous one."""
     return RE.session_speed_trend(_route_metrics(spark, tables_dir), _sessions(spark, tables_dir))
 
 
-
 def acceleration_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per player and practice, runs of strong acceleration inside retained routes."""
     return RE.acceleration_bursts(RT.route_frames(_annotated(spark, tables_dir)))
 
 
+def drill_family_speed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each player's route speed in the three drill families, next to that in the drive drills."""
+    labels = tuple(label for family in DRILL_FAMILIES.values() for label in family)
+    return RE.drill_family_speed(_route_metrics(spark, tables_dir, DEFAULT_THRESHOLDS.with_(drills=labels)))
+
+
+def tracker_speed_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trackers whose own speed disagrees with the speed derived from positions."""
+    return RE.tracker_speed_check(_annotated(spark, tables_dir))
+
+
+def route_retention_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why every candidate route is kept or dropped, with at most 20 yards of extraneous distance."""
+    return RT.route_retention_audit(_annotated(spark, tables_dir), max_extraneous=20)
+
+
+def receiver_separation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the nearest defender was from each receiver during and at the end of every route."""
+    annotated = _annotated(spark, tables_dir)
+    return coverage.receiver_separation(RT.route_frames(annotated), annotated, _sheets(spark, tables_dir))
+
+
+def route_shape_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which paths each position group ran, told by their turns."""
+    return shapes.route_shape_clusters(RT.route_frames(_annotated(spark, tables_dir)),
+                                       RO.sheet_players(_sheets(spark, tables_dir)))
+
+
+# --- outlook --------------------------------------------------------------------
+
+def composite_score_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the weighted score or speed alone better matches draft results and early playing time."""
+    return VA.composite_score_validation(full_roster_scores(spark, tables_dir), _prospects(spark, tables_dir))
+
+
+def draft_outlook_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each tracked prospect is to be drafted, learned from earlier classes.
+
+    Writes each class's mean log loss, beside that of a constant guess, under the output root.
+    """
+    found = checkpoint_reliably(outlook.draft_outlook(_profiles(spark, tables_dir), _prospects(spark, tables_dir)))
+    sinks.write_csv(outlook.outlook_log_loss(found), new_output_dir(spark, "draft_outlook_log_loss"))
+    return found.drop("drafted_share")
+
+
+def player_comparables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five earlier prospects who moved most like each tracked one, and what became of them."""
+    return outlook.player_comparables(_profiles(spark, tables_dir), _prospects(spark, tables_dir))
+
+
+def rookie_stats_text_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the prospects as delimited text and reads them back unchanged."""
+    out = new_output_dir(spark, "rookie_stats_text")
+    sinks.write_roster_csv(_prospects(spark, tables_dir), out)
+    return readers.read_statistics_csv(spark, out)
+
+
 # --- streaming ------------------------------------------------------------------
 
 def streaming_frame_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -415,4 +469,3 @@ def streaming_route_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     return stream_routes.run_to_completion(spark, table_path(tables_dir, "tracking_frames"),
                                            new_output_dir(spark, "stream_route_metrics"))
-

@@ -513,6 +513,150 @@ ACCELERATION_BURSTS_SQL = FRAME_CHAIN + ROUTE_FRAMES_CTE + """,
     LEFT JOIN per_player b USING (session_id, gsis_id)"""
 
 
+ROUTE_RETENTION_AUDIT_SQL = FRAME_CHAIN + """
+    SELECT session_id, gsis_id, CAST(route_id AS BIGINT) AS route_id, frames, duration, total_disp,
+           total_disp - net_disp AS extraneous_dist, frames < 12 OR valid_speed_frames < 2 AS few_frames,
+           duration < 0.5 AS brief, total_disp < 6 AS short_path, total_disp - net_disp > 20 AS wasteful,
+           frames >= 12 AND valid_speed_frames >= 2 AND duration >= 0.5 AND total_disp >= 6
+             AND total_disp - net_disp <= 20 AS kept
+    FROM candidates"""
+
+_ALL_FAMILIES = "('D1', 'D2', 'D3', 'D4', 'D5', 'D6', 'D7', 'D8', 'D9', 'D10', 'Team', 'Team 1', 'Team 2', 'Team 3', "
+DRILL_FAMILY_SPEED_SQL = FRAME_CHAIN.replace("drill_type IN (", "drill_type IN " + _ALL_FAMILIES, 1) + """,
+    speeds AS (
+        SELECT gsis_id, regexp_extract(drill_type, '^(Drive|Team|D)', 1) AS drill_family, count(*) AS routes,
+               avg(avg_speed) AS mean_avg_speed, avg(max_speed) AS mean_max_speed
+        FROM route_metrics GROUP BY 1, 2
+    )
+    SELECT s.*, s.mean_avg_speed - d.mean_avg_speed AS speed_vs_drive
+    FROM speeds s LEFT JOIN speeds d ON s.gsis_id = d.gsis_id AND d.drill_family = 'Drive'"""
+
+TRACKER_SPEED_CHECK_SQL = FRAME_CHAIN + """,
+    trackers AS (
+        SELECT session_id, gsis_id, count(*) AS frames, avg(s - speed) AS bias, sqrt(avg((s - speed) ^ 2)) AS rmse
+        FROM annotated WHERE valid_motion AND s IS NOT NULL GROUP BY 1, 2
+    )
+    SELECT *, CASE WHEN stddev_samp(bias) OVER w <> 0 THEN (bias - avg(bias) OVER w) / stddev_samp(bias) OVER w END AS bias_z
+    FROM trackers WINDOW w AS (PARTITION BY session_id)"""
+
+RECEIVER_SEPARATION_SQL = FRAME_CHAIN + ROUTE_FRAMES_CTE + """,
+    defenders AS (
+        SELECT session_id, gsis_id, ts, x_s, y_s FROM annotated
+        WHERE x_s IS NOT NULL AND y_s IS NOT NULL AND gsis_id IN (
+            SELECT CAST(college_gsis_id AS VARCHAR) FROM position_sheets WHERE position_group IN ('IB', 'OB', 'DC', 'DS'))
+    ),
+    separations AS (
+        SELECT r.session_id, r.gsis_id, r.route_id, r.ts,
+               min(sqrt((r.x_s - d.x_s) ^ 2 + (r.y_s - d.y_s) ^ 2)) AS separation
+        FROM route_frames r LEFT JOIN defenders d
+          ON r.session_id = d.session_id AND r.gsis_id <> d.gsis_id
+         AND d.ts BETWEEN r.ts - INTERVAL 50 MILLISECOND AND r.ts + INTERVAL 50 MILLISECOND
+        WHERE r.gsis_id IN (
+            SELECT CAST(college_gsis_id AS VARCHAR) FROM position_sheets WHERE position_group IN ('RB', 'WR', 'TE'))
+        GROUP BY 1, 2, 3, 4
+    )
+    SELECT session_id, gsis_id, CAST(route_id AS BIGINT) AS route_id, count(*) AS frames,
+           count(separation) AS covered_frames, avg(separation) AS mean_separation,
+           min(separation) AS min_separation, last(separation ORDER BY ts) AS end_separation
+    FROM separations GROUP BY 1, 2, 3"""
+
+COMPOSITE_SCORE_VALIDATION_SQL = FULL_SCORES_CTES + f""",
+    players AS (
+        SELECT f.*, p.draft_round, p.draft_overall_selection AS pick, p.total_snaps, {GROUP_MAP.replace("position", "p.position")} AS own_group
+        FROM full_scores f JOIN prospects p ON f.gsis_id = p.college_gsis_id
+    ),
+    valued AS (
+        SELECT 'speed' AS score, round(avg_speed_z, 9) AS v, * FROM players
+        UNION ALL SELECT 'weighted', round(0.75 * avg_speed_z + 0.25 * avg_production_z, 9), * FROM players
+    ),
+    listed AS (
+        SELECT own_group AS position_group, * FROM valued WHERE v IS NOT NULL
+        UNION ALL SELECT 'ALL', * FROM valued WHERE v IS NOT NULL
+    ),
+    pairs AS (
+        SELECT a.score, a.position_group, avg(CASE WHEN a.v > b.v THEN 1.0 WHEN a.v = b.v THEN 0.5 ELSE 0 END) AS higher
+        FROM listed a JOIN listed b ON a.score = b.score AND a.position_group = b.position_group
+        WHERE a.draft_round IS NOT NULL AND b.draft_round IS NULL GROUP BY 1, 2
+    ),
+    counted AS (
+        SELECT score, position_group, count(*) AS players, count(draft_round) AS drafted,
+               CASE WHEN count(pick) > 1 AND min(pick) < max(pick)
+                     AND min(v) FILTER (pick IS NOT NULL) < max(v) FILTER (pick IS NOT NULL) THEN corr(v, pick) END AS corr_pick,
+               CASE WHEN count(*) > 1 AND min(total_snaps) < max(total_snaps) AND min(v) < max(v)
+                    THEN corr(v, total_snaps) END AS corr_snaps
+        FROM listed GROUP BY 1, 2
+    )
+    SELECT c.score, c.position_group, players, drafted, higher AS drafted_above_undrafted, corr_pick, corr_snaps
+    FROM counted c LEFT JOIN pairs p ON c.score = p.score AND c.position_group = p.position_group"""
+
+_METRIC_NAMES = ("avg_speed", "p75_speed", "max_speed", "p95_accel", "max_accel")
+PLAYER_COMPARABLES_SQL = FRAME_CHAIN + SCORING + f""",
+    moves AS (
+        SELECT gsis_id, position_group, {", ".join(
+            f"CASE WHEN stddev_samp(mean_{m}) OVER g <> 0 THEN (mean_{m} - avg(mean_{m}) OVER g) / stddev_samp(mean_{m}) OVER g END AS z_{m}"
+            for m in _METRIC_NAMES)}
+        FROM grouped WINDOW g AS (PARTITION BY position_group)
+    ),
+    known AS (
+        SELECT m.*, p.draft_season, p.player_name, p.draft_round, p.total_snaps
+        FROM moves m JOIN prospects p ON m.gsis_id = CAST(p.college_gsis_id AS VARCHAR)
+        WHERE {" AND ".join(f"z_{m} IS NOT NULL" for m in _METRIC_NAMES)}
+    ),
+    compared AS (
+        SELECT a.gsis_id, b.gsis_id AS comparable_id, b.player_name AS comparable_name, b.draft_round, b.total_snaps,
+               round(sqrt({" + ".join(f"(a.z_{m} - b.z_{m}) ^ 2" for m in _METRIC_NAMES)}), 9) AS distance
+        FROM known a JOIN known b ON a.position_group = b.position_group AND b.draft_season < a.draft_season
+    )
+    SELECT gsis_id, CAST(row_number() OVER (PARTITION BY gsis_id ORDER BY distance, comparable_id) AS INT) AS rank,
+           comparable_id, comparable_name, distance, draft_round, total_snaps
+    FROM compared QUALIFY rank <= 5"""
+
+ROOKIE_STATS_TEXT_INTAKE_SQL = "SELECT * FROM prospects"
+
+ROUTE_SHAPE_CLUSTERS_SQL = FRAME_CHAIN + ROUTE_FRAMES_CTE + f""",
+    {SHEET_PLAYERS},
+    marked AS (
+        SELECT *, coalesce(epoch_us(ts) - epoch_us(lag(ts) OVER w) > 1000000, true) AS starts FROM route_frames
+        WINDOW w AS (PARTITION BY session_id, gsis_id, drill_type ORDER BY ts)
+    ),
+    paths AS (
+        SELECT *, sum(starts::INT) OVER (PARTITION BY session_id, gsis_id, drill_type ORDER BY ts) AS path FROM marked
+    ),
+    lines AS (
+        SELECT *, x_s - lag(x_s, 5) OVER w AS ax, y_s - lag(y_s, 5) OVER w AS ay,
+               lead(x_s, 5) OVER w - x_s AS bx, lead(y_s, 5) OVER w - y_s AS b_y
+        FROM paths WINDOW w AS (PARTITION BY session_id, gsis_id, drill_type, path ORDER BY ts)
+    ),
+    angles AS (
+        SELECT *, CASE WHEN ax IS NULL OR ay IS NULL OR bx IS NULL OR b_y IS NULL THEN 0
+                       WHEN (ax = 0 AND ay = 0) OR (bx = 0 AND b_y = 0) THEN 0
+                       WHEN ax * b_y - ay * bx = 0 AND ax * bx + ay * b_y < 0 THEN 180
+                       ELSE round(degrees(atan2(ax * b_y - ay * bx, ax * bx + ay * b_y)) / 45) * 45 END AS angle
+        FROM lines
+    ),
+    numbered AS (
+        SELECT *, row_number() OVER (PARTITION BY session_id, gsis_id, drill_type, path ORDER BY ts)
+                  - row_number() OVER (PARTITION BY session_id, gsis_id, drill_type, path, sign(angle) ORDER BY ts) AS island
+        FROM angles
+    ),
+    bends AS (
+        SELECT session_id, gsis_id, drill_type, path, min(ts) AS began, arg_max(angle, abs(angle))::INT AS size
+        FROM numbered WHERE angle <> 0 GROUP BY session_id, gsis_id, drill_type, path, sign(angle), island
+    ),
+    shaped AS (
+        SELECT p.session_id, p.gsis_id, p.drill_type, p.path, count(b.size) AS turns,
+               CASE WHEN count(b.size) = 0 THEN 'straight'
+                    ELSE string_agg((b.size * sign(b.first_size))::INT::VARCHAR, ',' ORDER BY b.began) END AS shape
+        FROM (SELECT DISTINCT session_id, gsis_id, drill_type, path FROM paths) p
+        LEFT JOIN (SELECT *, first_value(size) OVER (PARTITION BY session_id, gsis_id, drill_type, path ORDER BY began) AS first_size
+                   FROM bends) b USING (session_id, gsis_id, drill_type, path)
+        GROUP BY 1, 2, 3, 4
+    )
+    SELECT position_group, shape, turns, count(*) AS paths, count(DISTINCT gsis_id) AS players,
+           count(*) / sum(count(*)) OVER (PARTITION BY position_group) AS share
+    FROM shaped JOIN sheet_players USING (gsis_id) GROUP BY 1, 2, 3"""
+
+
 def statements() -> dict[str, str]:
     """Query name -> its statement."""
     return {
@@ -583,4 +727,12 @@ def statements() -> dict[str, str]:
         "drill_speed_ranking": DRILL_SPEED_RANKING_SQL,
         "session_speed_trend": SESSION_SPEED_TREND_SQL,
         "acceleration_bursts": ACCELERATION_BURSTS_SQL,
+        "composite_score_validation": COMPOSITE_SCORE_VALIDATION_SQL,
+        "drill_family_speed": DRILL_FAMILY_SPEED_SQL,
+        "player_comparables": PLAYER_COMPARABLES_SQL,
+        "receiver_separation": RECEIVER_SEPARATION_SQL,
+        "rookie_stats_text_intake": ROOKIE_STATS_TEXT_INTAKE_SQL,
+        "route_retention_audit": ROUTE_RETENTION_AUDIT_SQL,
+        "route_shape_clusters": ROUTE_SHAPE_CLUSTERS_SQL,
+        "tracker_speed_check": TRACKER_SPEED_CHECK_SQL,
     }

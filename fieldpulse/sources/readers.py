@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -68,18 +68,33 @@ def read_roster(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_roster_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The roster as delimited text with a header (``NA`` or blank for missing).
+def read_statistics_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The roster and all rookie statistics from delimited text with a header, in the declared types.
 
-    Read with the declared prospects schema; a byte-order mark is stripped.
-    Returns the same columns as :func:`read_roster`.
+    A number that is blank or ``NA`` is NULL; any other text in its place is an error. Names and positions
+    are never NULL and stay as written. A byte-order mark belongs to no name. A missing required column
+    is an error, and other missing columns are NULL.
     """
-    header = spark.read.option("header", "true").csv(path).schema
-    require_columns(header, schemas.PROSPECTS_REQUIRED, path)
-    df = (spark.read.schema(schemas.PROSPECTS).option("header", "true").option("nullValue", "NA")
-          .option("escape", '"').option("enforceSchema", "false").csv(path))
-    return df.select("college_gsis_id", normalize_player_id("college_gsis_id").alias("gsis_id"),
-                     "position", "player_name")
+    options = {"header": "true", "escape": '"', "multiLine": "true", "lineSep": "\n",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    text = spark.read.options(**options).csv(path)
+    text = text.toDF(*(name.lstrip("\ufeff").strip('"\r') for name in text.columns))
+    require_columns(text.schema, schemas.PROSPECTS_REQUIRED, path)
+
+    def typed(field: T.StructField) -> Column:
+        if field.name not in text.columns:
+            return F.lit(None).cast(field.dataType)
+        if field.dataType == T.StringType():
+            return F.coalesce(field.name, F.lit(""))
+        return F.when(~F.trim(field.name).isin("", "NA"), F.trim(field.name).cast(field.dataType))
+
+    return text.select(*(typed(field).alias(field.name) for field in schemas.PROSPECTS.fields))
+
+
+def read_roster_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The columns of :func:`read_roster` from the roster as delimited text."""
+    return read_statistics_csv(spark, path).select(
+        "college_gsis_id", normalize_player_id("college_gsis_id").alias("gsis_id"), "position", "player_name")
 
 
 def read_position_sheets(spark: SparkSession, path: str, groups=None) -> DataFrame:

@@ -18,37 +18,20 @@ TRACKING_FRAMES = _struct(
 TRACKING_REQUIRED = ("session_id", "gsis_id", "drill_type", "ts", "x", "y")
 FRAME_COLUMNS = tuple(f.name for f in TRACKING_FRAMES.fields)
 
-_PROSPECT_INTS = (
-    "scrambles", "qb_pressures", "inside_runs", "outside_runs", "change_of_direction_runs",
-    "designed_qb_runs", "man_coverage_targets", "zone_coverage_targets", "pressures_allowed",
-    "pressures",
-)
-_PROSPECT_INTS_2 = (
-    "run_defense_tackles", "primary_in_coverage_total", "man_coverage_responsibility_total",
-    "primary_in_coverage_yards_allowed", "total_snaps", "passing_attempts", "passing_dropbacks",
-    "passing_completions",
-)
-_PROSPECT_INTS_3 = (
-    "passing_yards", "passing_touchdowns", "passing_sacks", "passing_interceptions",
-    "rushing_attempts", "rushing_yards", "rushing_touchdowns", "receiving_targets",
-    "receiving_receptions", "receiving_yards",
-)
-_PROSPECT_INTS_4 = (
-    "receiving_touchdowns", "receiving_yards_after_catch", "defense_interceptions",
-    "defense_pass_breakups",
-)
-
 PROSPECTS = _struct(
-    ("college_gsis_id", L), ("rookie_season", I), ("player_name", S), ("position", S),
-    ("draft_season", I), ("draft_round", I), ("draft_overall_selection", I),
-    ("scrambles", I), ("qb_pressures", I), ("qb_pressure_to_sack_rate", D),
-    *[(c, I) for c in _PROSPECT_INTS[2:]],
-    ("pressure_rate", D),
-    *[(c, I) for c in _PROSPECT_INTS_2],
-    ("passing_completion_percentage", D),
-    *[(c, I) for c in _PROSPECT_INTS_3],
-    ("receiving_yards_per_route_run", D),
-    *[(c, I) for c in _PROSPECT_INTS_4],
+    ("college_gsis_id", L), ("rookie_season", I), ("player_name", S), ("position", S), ("draft_season", I),
+    ("draft_round", I), ("draft_overall_selection", I), ("scrambles", I), ("qb_pressures", I),
+    ("qb_pressure_to_sack_rate", D), ("inside_runs", I), ("outside_runs", I), ("change_of_direction_runs", I),
+    ("designed_qb_runs", I), ("man_coverage_targets", I), ("zone_coverage_targets", I),
+    ("pressures_allowed", I), ("pressures", I), ("pressure_rate", D), ("run_defense_tackles", I),
+    ("primary_in_coverage_total", I), ("man_coverage_responsibility_total", I),
+    ("primary_in_coverage_yards_allowed", I), ("total_snaps", I), ("passing_attempts", I),
+    ("passing_dropbacks", I), ("passing_completions", I), ("passing_completion_percentage", D),
+    ("passing_yards", I), ("passing_touchdowns", I), ("passing_sacks", I), ("passing_interceptions", I),
+    ("rushing_attempts", I), ("rushing_yards", I), ("rushing_touchdowns", I), ("receiving_targets", I),
+    ("receiving_receptions", I), ("receiving_yards", I), ("receiving_yards_per_route_run", D),
+    ("receiving_touchdowns", I), ("receiving_yards_after_catch", I), ("defense_interceptions", I),
+    ("defense_pass_breakups", I),
 )
 PROSPECTS_REQUIRED = ("college_gsis_id", "player_name", "position")
 

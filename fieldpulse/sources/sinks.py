@@ -8,6 +8,7 @@ no trimming of leading or trailing spaces.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fieldpulse.sources import schemas
 
@@ -33,6 +34,16 @@ def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
 
 
+def write_roster_csv(prospects: DataFrame, path: str) -> None:
+    """The roster and rookie statistics as comma-delimited text, in the form the scouts' spreadsheets use.
+
+    Every file starts with a byte-order mark and a header line. Missing values are blank cells.
+    """
+    first, *others = prospects.columns
+    options = CSV_OPTIONS | {"nullValue": "", "emptyValue": '""'}
+    prospects.select(F.col(first).alias("\ufeff" + first), *others).write.options(**options).csv(path)
+
+
 def write_routes_by_position(routes: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """One delimited-text folder per position group (``position_group=<G>/``), each with a header.
 
