@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldpulse.llm import quality_classifier
-from fieldpulse.llm.jaccard_join import near_duplicate_groups
+from fieldpulse.llm.jaccard_join import broadcast_if_small, near_duplicate_groups
 from fieldpulse.llm.packing import pack_documents
 from fieldpulse.llm.pii import redact, with_personal_data
 from fieldpulse.llm.source_mix import mix_sources
-from fieldpulse.session import new_output_dir
+from fieldpulse.session import checkpoint_reliably, new_output_dir
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,10 +35,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     ids = near_duplicate_groups(docs).groupBy("doc_id").agg(
         F.min("component_id").alias("component_id"), F.count("*").alias("rows")
     )
-    ids = ids.where("doc_id is not null and (component_id <> doc_id or rows > 1)").checkpoint()
-    repeated = ids.where("component_id = doc_id")
-    once = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return docs.join(ids, "doc_id", "left_anti").unionByName(once)
+    ids = checkpoint_reliably(ids.where("doc_id is not null and (component_id <> doc_id or rows > 1)"))
+    kept = docs.join(broadcast_if_small(ids.select("doc_id")), "doc_id", "left_anti")
+    repeated = ids.where("component_id = doc_id").select("doc_id")
+    once = docs.join(broadcast_if_small(repeated), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.unionByName(once).select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -58,9 +58,7 @@ def near_duplicate_groups(
         .groupBy(*key)
         .agg(F.min("doc_id").alias("id"), F.first("slice").alias("slice"))
     )
-    partnered = checkpoint_reliably(_possibly_linked(classes, threshold_pct))
-    if partnered.count() <= MAX_BROADCAST_IDS:  # then the texts need not be shuffled
-        partnered = F.broadcast(partnered)
+    partnered = broadcast_if_small(checkpoint_reliably(_possibly_linked(classes, threshold_pct)))
     chosen = docs.join(partnered.withColumnRenamed("id", "doc_id"), "doc_id", "left_semi")
     full = checkpoint_reliably(
         shingle_sets(chosen, shingle_words)
@@ -80,6 +78,11 @@ def near_duplicate_groups(
     )
 
 
+def broadcast_if_small(ids: DataFrame) -> DataFrame:
+    """Marks checkpointed ids for broadcast if their number allows it, so that texts joined with them stay in place."""
+    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
+
+
 def shingle_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
     """`doc_id`, `n_shingles` and `shingles`: the sorted distinct shingle hashes."""
     listed = docs.select("doc_id", words(lower_ascii(F.col("text"))).alias("listed"))
