@@ -26,6 +26,8 @@ from fieldpulse.session import checkpoint_reliably
 
 #: So many ids, of 8 bytes each, may be sent to every executor; more are joined by a shuffle.
 MAX_BROADCAST_IDS = 5_000_000
+#: A subset is a row that is written and shuffled; it costs about as much as so many comparisons in a list.
+SUBSET_COST = 20
 
 
 def near_duplicate_groups(
@@ -196,7 +198,7 @@ _MEMBER = ["id", "n", "own", "own_share"]
 def _cheapest_boundary(ranked: DataFrame, lists: DataFrame) -> int:
     """The set size from which scanning lists costs less than enumerating subsets.
 
-    The cost of a list entry is the number of sets in its list, that of a subset one. Sizes
+    The cost of a list entry is the number of sets in its list, that of a subset `SUBSET_COST`. Sizes
     are binned by tenths of their logarithm, so few rows reach the driver.
     """
     size_bin = F.floor(10 * F.log("n")).alias("bin")
@@ -205,7 +207,7 @@ def _cheapest_boundary(ranked: DataFrame, lists: DataFrame) -> int:
     subsets = F.size("first") * (F.size("first") - 1) / 2
     costs = (
         ranked.groupBy(size_bin)
-        .agg(F.sum(subsets).alias("enumerate"), F.min("n").alias("least"))
+        .agg(F.sum(SUBSET_COST * subsets).alias("enumerate"), F.min("n").alias("least"))
         .join(scans, "bin", "left")
         .orderBy("bin")
         .collect()

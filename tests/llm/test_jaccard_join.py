@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from fieldpulse.llm import jaccard_join
 from fieldpulse.llm.jaccard_join import near_duplicate_groups
 
 SCHEMA = "doc_id long, text string, n_shingles string"
@@ -54,8 +55,9 @@ def _documents(seed):
     return rows
 
 
-@pytest.mark.parametrize("pct,size", [(90, 3), (80, 5), (60, 2)])
-def test_groups_equal_those_of_all_pairs(spark, pct, size):
+@pytest.mark.parametrize("pct,size,subset_cost", [(90, 3, 1), (80, 5, 0.01), (80, 5, 20), (60, 2, 1)])
+def test_groups_equal_those_of_all_pairs(spark, monkeypatch, pct, size, subset_cost):
+    monkeypatch.setattr(jaccard_join, "SUBSET_COST", subset_cost)
     rows = _documents(pct)
     found = near_duplicate_groups(spark.createDataFrame(rows, SCHEMA), pct, size)
     assert sorted(map(tuple, found.collect())) == _groups(rows, pct, size)
