@@ -11,7 +11,7 @@ import json
 from typing import Any
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldpulse.session import checkpoint_reliably
@@ -29,7 +29,7 @@ TYPES = {
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, tools: dict[str, dict]) -> DataFrame:
-    """One row per call, and per result without a call.
+    """One row per distinct call, and per distinct result that is not linked to a call.
 
     `calls` has `conv_id`, `call_id`, `after_id` (the call it follows, or null), `name` and `arguments`
     (JSON text). `results` has `conv_id`, `call_id` and `content`. `tools` gives the JSON schema of
@@ -38,16 +38,27 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: dict[str, dict]
 
     Returns the key, `level`, `call_message` and `result_message` as canonical JSON, and `problems`,
     an array of what is wrong with a call. Calls that name each other in a circle have no level. A
-    call that follows an unknown one is a first call. Of rows that share an identifier the
-    smallest is taken and the call is marked; rows without one are returned unlinked.
+    call that follows an unknown one is a first call. Identical rows become one. Of different rows that
+    share an identifier the smallest is linked and followed, each other one has a row of its own, and all
+    are marked. Rows without an identifier are returned unlinked.
     Extra columns are ignored and empty tables give no rows.
     """
     calls = calls.select(*KEY, "after_id", "name", "arguments")
+    results = results.select(*KEY, "content")
     known = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
     call = F.struct("after_id", "name", "arguments")
-    asked = calls.where(known).groupBy(*KEY).agg(F.min(call).alias("call"), F.count("*").alias("calls"))
-    given = results.where(known).groupBy(*KEY).agg(F.min("content").alias("content"), F.count("*").alias("results"))
-    linked = asked.join(given, KEY, "full").join(call_levels(calls.where(known)), KEY, "left")
+    asked = _numbered(calls.where(known), "calls", call).select(*KEY, call.alias("call"), "calls", F.col("nth").alias("nth_call"))
+    given = _numbered(results.where(known), "results", F.col("content").asc_nulls_last())
+    given = given.select(*(F.col(k).alias(f"given_{k}") for k in KEY), "content", "results", F.col("nth").alias("nth_result"))
+    same = [F.col(k) == F.col(f"given_{k}") for k in KEY]
+    linked = asked.join(given, [*same, F.col("nth_call") == F.lit(1), F.col("nth_result") == F.lit(1)], "full")
+    linked = linked.withColumns({k: F.coalesce(k, f"given_{k}") for k in KEY}).drop(*(f"given_{k}" for k in KEY))
+    above = call_levels(calls.where(known)).select(
+        F.col("conv_id").alias("above_conv"), F.col("call_id").alias("above_call"), F.col("level").alias("above")
+    )
+    linked = linked.join(above, [F.col("conv_id") == F.col("above_conv"), F.col("call.after_id") == F.col("above_call")], "left")
+    level = F.when(F.col("above_call").isNull(), 0).otherwise(F.col("above") + 1).cast("long")
+    linked = linked.withColumn("level", F.when(F.col("calls").isNotNull(), level)).drop("above_conv", "above_call", "above")
     loose = calls.where(~known).select(*KEY, call.alias("call"), F.lit(1).alias("calls"))
     loose = loose.unionByName(
         results.where(~known).select(*KEY, "content", F.lit(1).alias("results")), allowMissingColumns=True
@@ -65,10 +76,11 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: dict[str, dict]
 
     every = linked.unionByName(loose, allowMissingColumns=True)
     every = every.withColumn("written", written("call_id", "call.name", "call.arguments"))
+    further = F.coalesce(F.greatest("nth_call", "nth_result") > 1, F.lit(False))
     found = {
         "no identifier": ~known,
-        "no call": F.col("calls").isNull(),
-        "no result": F.col("results").isNull(),
+        "no call": F.col("calls").isNull() & ~further,
+        "no result": F.col("results").isNull() & ~further,
         "repeated identifier": (F.col("calls") > 1) | (F.col("results") > 1),
         "circular": known & F.col("calls").isNotNull() & F.col("level").isNull(),
     }
@@ -82,6 +94,13 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: dict[str, dict]
     )
 
 
+def _numbered(rows: DataFrame, total: str, order: Column) -> DataFrame:
+    """Distinct rows, with their place `nth` among those of their identifier and the `total` of all its rows."""
+    same = Window.partitionBy(*KEY)
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    return counted.select(*rows.columns, F.row_number().over(same.orderBy(order)).alias("nth"), F.sum("copies").over(same).alias(total))
+
+
 def call_levels(calls: DataFrame) -> DataFrame:
     """`level` of each call: how many calls come before it in its chain; null in a circle.
 

@@ -39,6 +39,22 @@ def test_links_orders_and_validates(spark):
     assert "no identifier" in second[None].problems
 
 
+def test_every_distinct_row_of_a_repeated_identifier_stays(spark):
+    calls = [(1, "a", None, "add", '{"a": 1}', ""), (1, "b", None, "add", '{"a": 2}', "")]
+    calls += [(1, "b", "a", "add", '{"a": 3}', "")] * 2
+    results = [(1, "a", "one"), (1, "a", "two"), (1, "a", "two"), (1, "a", None), (1, "b", "three")]
+    found = link_tool_calls(spark.createDataFrame(calls, CALLS), spark.createDataFrame(results, RESULTS), TOOLS).collect()
+
+    def told(r):
+        call = r.call_message and json.loads(r.call_message)["tool_calls"][0]["function"]["arguments"]["a"]
+        return r.call_id, r.level, call, r.result_message and json.loads(r.result_message)["content"]
+
+    assert sorted(map(told, found), key=str) == sorted(
+        [("a", 0, 1, "one"), ("a", None, None, "two"), ("a", None, None, None), ("b", 0, 2, "three"), ("b", 1, 3, None)], key=str
+    )
+    assert all(r.problems == ["repeated identifier"] for r in found)
+
+
 def test_empty_tables(spark):
     assert link_tool_calls(spark.createDataFrame([], CALLS), spark.createDataFrame([], RESULTS), TOOLS).collect() == []
 
