@@ -1,8 +1,8 @@
 """Extracts the main text of web pages by composite text density.
 
 Every element's density is its characters per tag, lowered by the share of them in links. The
-element whose children have the largest sum of densities holds the article. Parts that
-their tag, role or class names as something else are left out before.
+element whose children have the largest sum of densities holds the article. Parts that their tag, role or class names as something else are left
+out before, unless they hold the page's article or most of its text.
 """
 
 from __future__ import annotations
@@ -28,12 +28,16 @@ NEVER = frozenset(
     "textarea title".split()
 )
 ONLY_INSIDE = frozenset(["header"])
+#: Those of them whose content is never shown as text, whatever it holds.
+HIDDEN = frozenset("button canvas iframe input object script select style svg template textarea title".split())
 #: Words in a class, id or role that name such parts.
 OTHER_PARTS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies dialog disqus footer menu modal nav navbar navigation newsletter notice notices popup promo "
     "promoted promotion related search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Those that name readers' replies, which can be longer than the article they follow.
+REPLIES = frozenset(["comment", "comments", "disqus"])
 #: An open element on the left ends where one on the right starts.
 CLOSED_BY = {
     "p": BLOCKS,
@@ -48,10 +52,10 @@ CLOSED_BY = {
 
 
 class Element:
-    __slots__ = ("tag", "parent", "children", "other", "chars", "tags", "link_chars", "link_tags", "density")
+    __slots__ = ("tag", "parent", "children", "other", "chars", "tags", "link_chars", "link_tags", "density", "replies")
 
-    def __init__(self, tag: str, parent: Element | None, other: bool):
-        self.tag, self.parent, self.other = tag, parent, other
+    def __init__(self, tag: str, parent: Element | None, other: bool, replies: bool = False):
+        self.tag, self.parent, self.other, self.replies = tag, parent, other, replies
         self.children: list[Element | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = 0.0
@@ -71,7 +75,7 @@ class _Tree(HTMLParser):
         self._end_before(tag)
         inside = tag in ONLY_INSIDE and not self._within("article", "main")
         named = {w for k, v in attrs if k in ("class", "id", "role") for w in re.split(r"[^a-z]+", (v or "").lower())}
-        element = Element(tag, self.at, tag in NEVER or inside or not named.isdisjoint(OTHER_PARTS))
+        element = Element(tag, self.at, tag in NEVER or inside or not named.isdisjoint(OTHER_PARTS), not named.isdisjoint(REPLIES))
         self.at.children.append(element)
         self.order.append(element)
         if tag not in VOID:
@@ -110,7 +114,7 @@ class _Tree(HTMLParser):
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks in page order, one a line.
 
-    White space within a block becomes one space. Null and empty pages, and pages without an article, give an empty text.
+    White space within a block becomes one space. Null and empty pages, and pages of links alone, give an empty text.
     """
     tree = _Tree()
     tree.feed(html or "")
@@ -120,6 +124,7 @@ def main_text(html: str | None) -> str:
 
 def _article(tree: _Tree) -> list[Element]:
     """The elements that hold the article, in page order."""
+    _keep_wrappers(tree)
     for element in reversed(tree.order):  # children come after their parents
         _measure(element)
     whole = tree.root
@@ -131,10 +136,10 @@ def _article(tree: _Tree) -> list[Element]:
             total = sum(c.density for c in element.children if isinstance(c, Element) and not c.other)
             if total > most:
                 best, most = element, total
-    path = [best]
-    while path[-1].parent:
-        path.append(path[-1].parent)
+    path = list(_upwards(best))
     for element in path[::-1]:
+        if element.replies:
+            break
         if element.tag in ("article", "main"):
             return [element]
     if best is whole:
@@ -148,6 +153,44 @@ def _article(tree: _Tree) -> list[Element]:
     ]
 
 
+def _keep_wrappers(tree: _Tree) -> None:
+    """Lets density judge parts that are named as something else but hold the page's article.
+
+    That is its longest article or main element, or where it has none, most of the text outside links.
+    """
+    size: dict[Element, int] = {}  # characters outside links
+    own: dict[Element, int] = {}  # the same without parts named as something else
+    for element in reversed(tree.order):
+        size[element] = own[element] = 0
+        if element.tag in HIDDEN or element.tag == "a":
+            continue
+        for child in element.children:
+            if isinstance(child, str):
+                n = len("".join(child.split()))
+                size[element] += n
+                own[element] += n
+            else:
+                size[element] += size[child]
+                own[element] += 0 if child.other else own[child]
+    articles = [e for e in tree.order if e.tag in ("article", "main") and own[e] and not any(up.tag in HIDDEN for up in _upwards(e))]
+    article = max(articles, key=lambda e: (not any(up.replies for up in _upwards(e)), own[e]), default=None)
+    around = set(_upwards(article))
+    for element in tree.order:
+        if element.other and element.tag not in HIDDEN:
+            most = 2 * size[element] > size[tree.root]
+            if element in around:
+                element.other = element.replies and not most
+            else:
+                element.other = not most or article is not None
+
+
+def _upwards(element: Element | None) -> Iterator[Element]:
+    """An element and all that hold it."""
+    while element:
+        yield element
+        element = element.parent
+
+
 def _measure(element: Element) -> None:
     """Sums characters and tags of an element and of all below it, and those of links."""
     for child in element.children:

@@ -19,6 +19,15 @@ def test_keeps_the_article_alone():
     assert main_text(f"<body>{menu}<div id=story>{STORY}</div>{rest}") == TEXT
 
 
+def test_names_do_not_hide_the_article():
+    for tag in ("form", "div class='content with-sidebar'", "article class='post category-social'", "div class='post comments-open'"):
+        side = "<div class=sidebar>Read more</div>"
+        assert main_text(f"<{tag}>{STORY}{side}</{tag.split()[0]}>") == TEXT
+        assert main_text(f"<{tag}><main>{STORY}</main>{side}</{tag.split()[0]}>") == TEXT
+    replies = f"<div class=comments>{STORY * 3}</div>"
+    assert main_text(f"<article>{STORY}</article>{replies}<footer>{'Small print. ' * 99}</footer>") == TEXT
+
+
 def test_odd_pages(spark):
     pages = [(1, None, "a"), (2, "", "b"), (3, "<div><div></p>", "c"), (4, "<p>" + "word " * 50_000, "d"), (5, "<div>" * 5000 + "deep", "e")]
     found = extract_text(spark.createDataFrame(pages, "page_id int, html string, text string")).collect()
