@@ -1,7 +1,8 @@
 """Extracts the main text of web pages by composite text density.
 
 Every element's density is its characters per tag, lowered by the share of them in links. The
-element whose children have the largest sum of densities holds the article. Parts that their tag, role or class names as something else are left
+element whose children have the largest sum of densities lies in the article, and parts elsewhere that
+are as dense belong to it too. Parts that their tag, role or class names as something else are left
 out before, unless they hold the page's article or most of its text.
 """
 
@@ -30,6 +31,8 @@ NEVER = frozenset(
 ONLY_INSIDE = frozenset(["header"])
 #: Those of them whose content is never shown as text, whatever it holds.
 HIDDEN = frozenset("button canvas iframe input object script select style svg template textarea title".split())
+#: Elements that only text with a structure has.
+STRUCTURE = frozenset("blockquote dl figure h1 h2 h3 h4 h5 h6 ol p pre table ul".split())
 #: Words in a class, id or role that name such parts.
 OTHER_PARTS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
@@ -52,10 +55,11 @@ CLOSED_BY = {
 
 
 class Element:
-    __slots__ = ("tag", "parent", "children", "other", "chars", "tags", "link_chars", "link_tags", "density", "replies")
+    __slots__ = ("tag", "parent", "children", "other", "chars", "tags", "link_chars", "link_tags", "density", "replies", "structured")
 
     def __init__(self, tag: str, parent: Element | None, other: bool, replies: bool = False):
         self.tag, self.parent, self.other, self.replies = tag, parent, other, replies
+        self.structured = tag in STRUCTURE
         self.children: list[Element | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = 0.0
@@ -144,13 +148,24 @@ def _article(tree: _Tree) -> list[Element]:
             return [element]
     if best is whole:
         return [whole]
-    # An article may be split over neighbours as dense as the sparsest element between it and the page's root.
+    # What is as dense as the sparsest element between the densest one and the page's root belongs to the article.
     least = min(element.density for element in path)
-    return [
-        c
-        for c in best.parent.children
-        if c is best or isinstance(c, Element) and c.tag == best.tag and not c.other and c.density >= least
-    ]
+    shown = {tree.root}
+    dense = {best}
+    for element in tree.order[1:]:
+        if element.parent in shown and not element.other:
+            shown.add(element)
+            if element.tag in BLOCKS and element.density >= least and not _mostly_links(element):
+                dense.add(element)
+    top = _common_ancestor(tree, dense)
+    while top.parent and any(c is not top and c.structured and not _mostly_links(c) for c in _shown_blocks(top.parent)):
+        top = top.parent
+    # Menus beside the way from there to the densest element are not part of it.
+    for element in path[1 : path.index(top) + 1]:
+        for child in _shown_blocks(element):
+            if child not in path and _mostly_links(child):
+                child.other = True
+    return [top]
 
 
 def _keep_wrappers(tree: _Tree) -> None:
@@ -191,6 +206,25 @@ def _upwards(element: Element | None) -> Iterator[Element]:
         element = element.parent
 
 
+def _common_ancestor(tree: _Tree, elements: set[Element]) -> Element:
+    """The lowest element that holds all of the given ones."""
+    held = dict.fromkeys(tree.order, 0)
+    for element in reversed(tree.order):
+        held[element] += element in elements
+        if held[element] == len(elements):
+            return element
+        held[element.parent] += held[element]
+    return tree.root
+
+
+def _shown_blocks(element: Element) -> list[Element]:
+    return [c for c in element.children if isinstance(c, Element) and c.tag in BLOCKS and not c.other]
+
+
+def _mostly_links(element: Element) -> bool:
+    return 2 * element.link_chars >= element.chars
+
+
 def _measure(element: Element) -> None:
     """Sums characters and tags of an element and of all below it, and those of links."""
     for child in element.children:
@@ -201,6 +235,7 @@ def _measure(element: Element) -> None:
             element.tags += child.tags + 1
             element.link_chars += child.link_chars
             element.link_tags += child.link_tags + (child.tag == "a")
+            element.structured |= child.structured
     if element.tag == "a":
         element.link_chars = element.chars
 

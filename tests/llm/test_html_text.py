@@ -28,6 +28,14 @@ def test_names_do_not_hide_the_article():
     assert main_text(f"<article>{STORY}</article>{replies}<footer>{'Small print. ' * 99}</footer>") == TEXT
 
 
+def test_keeps_all_parts_of_an_article_without_its_own_element():
+    menu = "<div><a href=/>Home page</a> <a href=/n>Latest news</a></div>"
+    page = f"{menu}<div><h1>Title</h1><div>{STORY}</div><ul><li>one</li><li>two</li></ul></div>"
+    assert main_text(page) == f"Title\n{TEXT}\none\ntwo"
+    rows = f"<div class=row><div class=col>{STORY}</div></div>" * 3
+    assert main_text(f"{menu}<div>{rows}</div>") == "\n".join([TEXT] * 3)
+
+
 def test_odd_pages(spark):
     pages = [(1, None, "a"), (2, "", "b"), (3, "<div><div></p>", "c"), (4, "<p>" + "word " * 50_000, "d"), (5, "<div>" * 5000 + "deep", "e")]
     found = extract_text(spark.createDataFrame(pages, "page_id int, html string, text string")).collect()
