@@ -1,8 +1,9 @@
 """Finds personal data and credentials in text, and replaces them.
 
 Four kinds follow from fixed patterns: e-mail and IP addresses, card and phone numbers.
-Credentials have no fixed form. Three labelers vote on each candidate: one looks at its shape, one looks the
-word before it up in a list, one looks at the signs around it. Expectation-maximisation
+Credentials have no fixed form. Candidates are long runs of letters and digits, tokens of several parts joined by
+dots, and whatever is assigned to a word that names a credential. Three labelers vote on each: one looks at its
+shape, one looks the word before it up in a list, one looks at the signs around it. Expectation-maximisation
 estimates from their agreement how far each can be trusted, and so how likely each candidate is a
 credential. A naive Bayes classifier learned from these probabilities decides.
 
@@ -26,16 +27,36 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: A run of at least ten letters, digits and joining signs with both letters and digits in it.
-CANDIDATE = (
-    r"(?<![A-Za-z0-9_+/.@-])(?=[A-Za-z_+/-]*+[0-9])(?=[0-9_+/-]*+[A-Za-z])"
-    r"[A-Za-z0-9_+/-]{10,}+(?!@|\.[A-Za-z0-9])"
-)
 #: Words that name a credential.
 CREDENTIAL_WORDS = (
     "password passwd passphrase pwd pass secret token key apikey api_key access_key secret_key "
-    "auth auth_token access_token credential credentials pin login"
+    "auth auth_token access_token credential credentials pin login bearer"
 ).split()
+#: A word of the list and the sign that assigns a value to it. It may end a longer name, as in `db_password` and `userToken`.
+ASSIGNED = (
+    r"(?:(?<![A-Za-z])|(?<=[a-z])(?=[A-Z]))(?i:" + "|".join(CREDENTIAL_WORDS) + r")[\"']?[ \t]{0,3}[=:]{1,2}>?[ \t]{0,3}"
+)
+#: The whole value: up to the closing quote, or else to the next white space without the sentence's own signs.
+VALUE = (
+    r"(?<=[=:>][ \t]{0,3}[\"']?)(?:"
+    rf"(?<={ASSIGNED}\")[^\"\\\r\n]*+(?:\\.[^\"\\\r\n]*+)*+(?=\")(?<!{ASSIGNED}\")"
+    rf"|(?<={ASSIGNED}')[^'\\\r\n]*+(?:\\.[^'\\\r\n]*+)*+(?=')(?<!{ASSIGNED}')"
+    rf"|(?<={ASSIGNED}[\"']?)(?![\s\"'=:>])(?:[^\s.,;]++|[.,;]++(?!\s|\z))++)"
+)
+#: A run of at least ten letters, digits and joining signs with both letters and digits in it.
+RUN = (
+    r"(?<![A-Za-z0-9_+/.@-])(?=[A-Za-z_+/-]*+[0-9])(?=[0-9_+/-]*+[A-Za-z])"
+    r"[A-Za-z0-9_+/-]{10,}+(?!@|\.[A-Za-z0-9])"
+)
+#: Parts joined by dots, one of the first three being at least 16 long with digits and letters of both cases.
+DOTTED = (
+    r"(?<![A-Za-z0-9_+/.@-])(?=(?:[A-Za-z0-9_-]{1,15}\.){0,2}"
+    r"(?=[A-Za-z_-]*+[0-9])(?=[A-Z0-9_-]*+[a-z])(?=[a-z0-9_-]*+[A-Z])[A-Za-z0-9_-]{16})"
+    r"[A-Za-z0-9_-]++(?:\.[A-Za-z0-9_-]++)++(?!@)"
+)
+CANDIDATE = f"{VALUE}|{DOTTED}|{RUN}"
+#: Signed tokens start with two JSON objects in base 64, or one and an encrypted key. Nothing else looks like them.
+SIGNED_TOKEN = r"^eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"
 VOTES = ("shape", "listed", "signs")
 FEATURES = ("listed", "signs", "size", "digits", "joined")
 
@@ -68,7 +89,7 @@ def with_personal_data(docs: DataFrame) -> DataFrame:
     weights = _learn(_combinations(docs))
     text = F.coalesce("text", F.lit(""))
     kinds = [_kept(kind, _matches(text, pattern)) for kind, pattern in PATTERNS.items()]
-    credentials = F.filter(_matches(text, CANDIDATE), lambda m: _score(m, weights) > 0)
+    credentials = F.filter(_matches(text, CANDIDATE), lambda m: (_score(m, weights) > 0) | m["found"].rlike(SIGNED_TOKEN))
     return docs.withColumn("spans", F.concat(*kinds, _named("credential", credentials)))
 
 
@@ -120,9 +141,9 @@ def _described(m: Column) -> dict[str, Column]:
     digits = F.length(F.regexp_replace(found, "[^0-9]", ""))
     return {
         "shape": F.when(found.rlike("^(?:[0-9a-f]{16,}|[0-9A-F]{16,}|(?=.*[a-z])(?=.*[A-Z])[A-Za-z0-9]{16,})$"), 1)
-        .when(found.rlike("[/-]"), 0)
+        .when(found.rlike("^[A-Za-z0-9_+/-]*[/-][A-Za-z0-9_+/-]*$"), 0)
         .otherwise(-1),
-        "listed": F.when(word.isin(CREDENTIAL_WORDS), 1).otherwise(0),
+        "listed": F.when(word.isin(CREDENTIAL_WORDS) | m["before"].rlike(ASSIGNED + r"[\"']?$"), 1).otherwise(0),
         "signs": F.when(m["before"].rlike(r"[=:]\s*[\"']?$"), 1).otherwise(0),
         "size": F.least(F.lit(8), F.floor(n / 8)).cast("int"),
         "digits": F.floor(4 * digits / n).cast("int"),

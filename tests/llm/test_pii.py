@@ -49,5 +49,21 @@ def test_fixed_kinds_and_learned_credentials(spark):
             assert r.clean == "<card> and 4111-1111-1111-1112 or <card>"
 
 
+def test_credentials_of_any_characters(spark):
+    # All credentials here are made up for the test.
+    signed = "eyJhbGciOiJIUzI1NiJ9.eyJzdWIiOiIxMjM0In0.c2lnbmF0dXJlLW1hZGUtdXA"
+    cases = [
+        ("password = hunter", "hunter"), ("Password: p@ss;w0rd!, then", "p@ss;w0rd!"), ("pwd=a.b-c/d.", "a.b-c/d"),
+        ('{"db_password": "correct horse battery", "n": 1}', "correct horse battery"), (f"token={signed} x", signed),
+        (f"Authorization: Bearer {signed}.", signed), ("userToken='x y' z", "x y"), ('secret: "a\\"b" c', 'a\\"b'),
+        ("the monkey: banana", None), ("password = ", None), ('password = ""', None), ("see www.example.com for the key", None),
+    ]
+    tokens = [(f'word token = "{i * 7919:040x}" and report-{i}-of-the-year', f"{i * 7919:040x}") for i in range(1000, 1200)]
+    for texts in (cases, cases + tokens):
+        found = with_personal_data(spark.createDataFrame(texts, "text string, credential string")).collect()
+        got = {r.text: [r.text[s.start : s.end] for s in r.spans if s.kind == "credential"] for r in found}
+        assert got == {text: [credential] if credential else [] for text, credential in texts}
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert with_personal_data(spark.createDataFrame([], "doc_id long, text string")).collect() == []
