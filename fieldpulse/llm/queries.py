@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldpulse.llm import quality_classifier, spot_signatures
+from fieldpulse.llm.host_reputation import SHARED_SUFFIXES, judge_urls
 from fieldpulse.llm.html_text import extract_text
 from fieldpulse.llm.jaccard_join import near_duplicate_groups
 from fieldpulse.llm.packing import pack_documents
@@ -21,6 +22,17 @@ from fieldpulse.llm.quality_rules import judge_documents
 from fieldpulse.llm.source_mix import mix_sources
 from fieldpulse.llm.token_counts import section_token_counts
 
+#: Addresses whose verdict is known.
+URL_RULES = {
+    "org/": "allow",
+    "example.org/es/": "block",
+    "example.org/en/1": "block",
+    "com/fr/": "allow",
+    "com/de/": "block",
+}
+#: Domains under which the sites of different owners lie.
+SITE_HOSTS = ("example.com", "example.net", "example.org")
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -100,6 +112,11 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pages to keep by their address: by rule, else by the reputation of the host."""
+    return judge_urls(_table(spark, folder, "pages"), URL_RULES, (*SHARED_SUFFIXES, *SITE_HOSTS))
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The quality score of each document. A fifth of the ids, chosen by a checksum, are not learned from."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
