@@ -66,9 +66,8 @@ valid AS (
 ),
 stops AS (
     SELECT *,
-        CASE WHEN speed IS NOT NULL THEN
-            speed < 0.5 AND coalesce(lag(speed < 0.5, 1) OVER w, false)
-                        AND coalesce(lag(speed < 0.7, 2) OVER w, false) END AS stop_low_speed,
+        speed < 0.5 AND coalesce(lag(speed < 0.5, 1) OVER w, false)
+                    AND coalesce(lag(speed < 0.7, 2) OVER w, false) AS stop_low_speed,
         (sign(dy) <> forward_dir) AND abs(dy) > 0.3 AS stop_backward,
         dt > 0.25 AS stop_gap,
         drill_type <> lag(drill_type) OVER w AS stop_drill,

@@ -36,8 +36,8 @@ def flag_stops(frames: DataFrame, t: RouteThresholds = DEFAULT_THRESHOLDS, keys=
     """Adds the four stop flags and their three-valued OR ``stop_route``.
 
     ``stop_low_speed``: slow now and one frame back, and under the looser
-    limit two back (missing earlier frames count false; a NULL current
-    speed gives NULL). ``stop_backward``: a large step against the drill's
+    limit two back. Missing earlier frames and speeds count false, so a NULL
+    current speed gives NULL only after two slow frames. ``stop_backward``: a large step against the drill's
     forward direction. ``stop_gap``: a long time step. ``stop_drill``: the
     drill label changed from the previous frame (inside one drill group
     false, NULL on its first frame).
@@ -49,7 +49,7 @@ def flag_stops(frames: DataFrame, t: RouteThresholds = DEFAULT_THRESHOLDS, keys=
            & F.coalesce(F.lag(speed < t.stop_speed_two_back, 2).over(w), F.lit(False)))
     dy = F.col("dy")
     return (frames
-            .withColumn("stop_low_speed", F.when(speed.isNotNull(), low))
+            .withColumn("stop_low_speed", low)
             .withColumn("stop_backward", (F.signum(dy) != F.col("forward_dir")) & (F.abs(dy) > t.backward_step))
             .withColumn("stop_gap", F.col("dt") > t.gap_seconds)
             .withColumn("stop_drill", F.col("drill_type") != F.lag("drill_type").over(w))

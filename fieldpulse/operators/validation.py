@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldpulse.config import DEFAULT_TIER_RULES, TierRules
@@ -52,6 +54,63 @@ def score_outcome_correlation(tiers: DataFrame, prospects: DataFrame, score: str
         n_snaps.alias("n_snaps"), corr_snaps.alias("corr_snaps"))
 
 
+def draft_survival_by_tier(tiers: DataFrame, prospects: DataFrame) -> DataFrame:
+    """Per forecast tier and pick at which it lost a player: the share of its players still available afterwards.
+
+    Undrafted players stay available after every pick. Drafted ones without a known pick are left out.
+    """
+    pick = F.col("draft_overall_selection")
+    known = _with_outcomes(tiers, prospects).where(pick.isNotNull() | F.col("draft_round").isNull())
+    tier = Window.partitionBy("forecast_tier")
+    gone = F.sum("taken").over(tier.orderBy("pick"))
+    return (known.groupBy("forecast_tier", pick.alias("pick")).agg(F.count(F.lit(1)).alias("taken"))
+            .withColumn("players", F.sum("taken").over(tier))
+            .where(F.col("pick").isNotNull())
+            .select("forecast_tier", "pick", "players", "taken",
+                    ((F.col("players") - gone) / F.col("players")).alias("available_share")))
+
+
+def correlation_intervals(tiers: DataFrame, prospects: DataFrame, score: str = "speed",
+                          resamples: int = 2000, level: float = 0.95) -> DataFrame:
+    """The correlations of :func:`score_outcome_correlation`, one a row, with a bootstrap interval each.
+
+    How often a resample draws a player is a Poisson number that follows from a hash of the player
+    and the resample. So all resamples are summed in one pass, each row on its own, and
+    reruns agree whatever the order of the rows. A player's rows are drawn together.
+    """
+    outcomes = {"pick": "draft_overall_selection", "snaps": "total_snaps"}
+    rows = _with_outcomes(tiers, prospects).select(
+        "position", "gsis_id", F.explode(F.array(*(
+            F.struct(F.lit(name).alias("outcome"), F.col(column).cast("double").alias("y")) for name, column in outcomes.items()))).alias("o"),
+        F.col(score).alias("x")).select("position", "gsis_id", "x", "o.*").where("x is not null and y is not null")
+    drawn = (rows.withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples - 1))))
+             .withColumn("w", _poisson(F.xxhash64("gsis_id", "resample"))).where("w > 0"))
+    w, x, y = (F.col(c) for c in "wxy")
+    sums = drawn.groupBy("position", "outcome", "resample").agg(
+        F.sum(w).alias("n"), F.sum(w * x).alias("x"), F.sum(w * y).alias("y"),
+        F.sum(w * x * x).alias("xx"), F.sum(w * y * y).alias("yy"), F.sum(w * x * y).alias("xy"))
+    spread = {v: F.col("n") * F.col(v + v) - F.col(v) ** 2 for v in "xy"}
+    # What rounding leaves of a constant column is no spread.
+    varies = (spread["x"] > 1e-9 * F.col("n") * F.col("xx")) & (spread["y"] > 1e-9 * F.col("n") * F.col("yy"))
+    corr = (F.col("n") * F.col("xy") - F.col("x") * F.col("y")) / F.sqrt(spread["x"] * spread["y"])
+    tail = (1 - level) / 2
+    limits = (sums.where(varies).groupBy("position", "outcome")
+              .agg(F.percentile(F.greatest(F.least(corr, F.lit(1.0)), F.lit(-1.0)), [tail, 1 - tail]).alias("limits")))
+    stated = score_outcome_correlation(tiers, prospects, score).select("position", F.explode(F.array(*(
+        F.struct(F.lit(name).alias("outcome"), F.col(f"n_{name}").alias("n"), F.col(f"corr_{name}").alias("corr"))
+        for name in outcomes))).alias("o")).select("position", "o.*")
+    return stated.join(limits, ["position", "outcome"], "left").select(
+        "position", "outcome", "n", "corr",
+        *(F.when(F.col("corr").isNotNull(), F.col("limits")[i]).alias(name) for i, name in enumerate(("low", "high"))))
+
+
+def _poisson(hashed):
+    """A Poisson number of mean 1 for a 64-bit hash, from the distribution's running sums."""
+    share = F.pmod(hashed, F.lit(1 << 40)) / float(1 << 40)
+    reached = [sum(math.exp(-1) / math.factorial(k) for k in range(n + 1)) for n in range(10)]
+    return sum(((share >= limit).cast("int") for limit in reached), F.lit(0))
+
+
 def draft_round_speed(speed_z: DataFrame, prospects: DataFrame) -> DataFrame:
     """Per draft round (NULL = undrafted): players and their mean speed z-score."""
     rounds = prospects.select(normalize_player_id("college_gsis_id").alias("gsis_id"), "draft_round")

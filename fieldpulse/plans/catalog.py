@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fieldpulse.config import DEFAULT_THRESHOLDS, DRILL_FAMILIES
 from fieldpulse.functions.columns import normalize_player_id, parse_frame_time
-from fieldpulse.operators import coverage, outlook, shapes
+from fieldpulse.operators import adjusted_speed, coverage, field_map, name_matching, outlook, shapes
 from fieldpulse.operators import frames as FR
 from fieldpulse.operators import reports as RE
 from fieldpulse.operators import roster as RO
@@ -426,6 +426,42 @@ def route_shape_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
                                        RO.sheet_players(_sheets(spark, tables_dir)))
 
 
+def _grouped(spark, d, rows):
+    """Rows of players whose prospect has a sheet group, with that ``position_group``."""
+    return SC.grouped_profiles(rows, _prospects(spark, d))
+
+
+def sheet_name_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The likeliest prospect, by name, for each sheet line whose player id is missing or unknown."""
+    return name_matching.sheet_name_matches(_sheets(spark, tables_dir), _prospects(spark, tables_dir))
+
+
+def drill_adjusted_speed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each player's route speed with the drills' own influence removed."""
+    return adjusted_speed.drill_adjusted_speed(_route_metrics(spark, tables_dir))
+
+
+def shrunken_speed_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each player's typical route speed, pulled toward the position group where few routes back it."""
+    return adjusted_speed.shrunken_speed_profile(_grouped(spark, tables_dir, _route_metrics(spark, tables_dir)))
+
+
+def draft_survival_by_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The share of each forecast tier still available after every pick that took one of its players."""
+    return VA.draft_survival_by_tier(_tiers(spark, tables_dir), _prospects(spark, tables_dir))
+
+
+def correlation_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the speed score goes with draft position and rookie snaps, with 95% intervals."""
+    return VA.correlation_intervals(_tiers(spark, tables_dir), _prospects(spark, tables_dir))
+
+
+def field_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where on the field each position group ran and how fast, at six zoom levels."""
+    cells = field_map.player_cells(RT.route_frames(_annotated(spark, tables_dir)))
+    return field_map.field_occupancy(_grouped(spark, tables_dir, cells))
+
+
 # --- outlook --------------------------------------------------------------------
 
 def composite_score_validation(spark: SparkSession, tables_dir: str) -> DataFrame:

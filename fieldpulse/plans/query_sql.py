@@ -657,6 +657,53 @@ ROUTE_SHAPE_CLUSTERS_SQL = FRAME_CHAIN + ROUTE_FRAMES_CTE + f""",
     FROM shaped JOIN sheet_players USING (gsis_id) GROUP BY 1, 2, 3"""
 
 
+DRAFT_SURVIVAL_BY_TIER_SQL = SHEET_TIERS + """,
+    outcomes AS (
+        SELECT forecast_tier, p.draft_overall_selection AS pick
+        FROM tiers t JOIN prospects p ON t.gsis_id = p.college_gsis_id
+        WHERE p.draft_overall_selection IS NOT NULL OR p.draft_round IS NULL
+    )
+    SELECT a.forecast_tier, a.pick, count(*) AS players, count_if(b.pick = a.pick) AS taken,
+           count_if(b.pick IS NULL OR b.pick > a.pick) / count(*) AS available_share
+    FROM (SELECT DISTINCT * FROM outcomes WHERE pick IS NOT NULL) a JOIN outcomes b USING (forecast_tier)
+    GROUP BY ALL"""
+
+GROUPED_ROUTES = f""",
+    groups AS (SELECT CAST(college_gsis_id AS VARCHAR) AS gsis_id, {GROUP_MAP} AS position_group FROM prospects)"""
+
+SHRUNKEN_SPEED_PROFILE_SQL = FRAME_CHAIN + GROUPED_ROUTES + """,
+    runs AS (
+        SELECT gsis_id, position_group, avg_speed, count(*) OVER p AS n, avg(avg_speed) OVER p AS own,
+               count(*) OVER g AS total, avg(avg_speed) OVER g AS m
+        FROM route_metrics JOIN groups USING (gsis_id) WHERE position_group IS NOT NULL
+        WINDOW p AS (PARTITION BY position_group, gsis_id), g AS (PARTITION BY position_group)
+    ),
+    spread AS (
+        SELECT position_group, count(DISTINCT gsis_id) AS k, any_value(total) AS total,
+               sum((avg_speed - own) ^ 2) / nullif(any_value(total) - count(DISTINCT gsis_id), 0) AS w,
+               sum((own - m) ^ 2) AS apart, nullif(any_value(total) - sum(n) / any_value(total), 0) AS divisor
+        FROM runs GROUP BY 1
+    ),
+    parts AS (
+        SELECT position_group, round(w, 9) AS w,
+               round(CASE WHEN apart < (k - 1) * w THEN 0 ELSE (apart - (k - 1) * w) / divisor END, 9) AS b
+        FROM spread WHERE divisor IS NOT NULL
+    ),
+    players AS (
+        SELECT DISTINCT gsis_id, position_group, n AS routes, own AS mean_avg_speed, m AS group_speed FROM runs
+    )
+    SELECT p.*, b / nullif(b + w / routes, 0) AS reliability,
+           coalesce(group_speed + b / nullif(b + w / routes, 0) * (mean_avg_speed - group_speed), mean_avg_speed) AS shrunken_speed
+    FROM players p LEFT JOIN parts USING (position_group)"""
+
+FIELD_OCCUPANCY_SQL = FRAME_CHAIN + ROUTE_FRAMES_CTE + GROUPED_ROUTES + """
+    SELECT position_group, cell_size, CAST(floor(x_s / cell_size) AS BIGINT) AS cell_x,
+           CAST(floor(y_s / cell_size) AS BIGINT) AS cell_y, count(*) AS frames,
+           count(DISTINCT gsis_id) AS players, avg(speed) AS mean_speed
+    FROM route_frames JOIN groups USING (gsis_id), (VALUES (1), (2), (4), (8), (16), (32)) sizes(cell_size)
+    WHERE position_group IS NOT NULL GROUP BY 1, 2, 3, 4"""
+
+
 def statements() -> dict[str, str]:
     """Query name -> its statement."""
     return {
@@ -734,5 +781,8 @@ def statements() -> dict[str, str]:
         "rookie_stats_text_intake": ROOKIE_STATS_TEXT_INTAKE_SQL,
         "route_retention_audit": ROUTE_RETENTION_AUDIT_SQL,
         "route_shape_clusters": ROUTE_SHAPE_CLUSTERS_SQL,
+        "draft_survival_by_tier": DRAFT_SURVIVAL_BY_TIER_SQL,
+        "shrunken_speed_profile": SHRUNKEN_SPEED_PROFILE_SQL,
+        "field_occupancy": FIELD_OCCUPANCY_SQL,
         "tracker_speed_check": TRACKER_SPEED_CHECK_SQL,
     }

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldpulse.config import DEFAULT_THRESHOLDS
 from fieldpulse.operators import routes as RT
+from fieldpulse.operators import segmentation
 from fieldpulse.sources.schemas import TRACKING_FRAMES
 from trajectories import gap_after, track
 
@@ -197,3 +198,12 @@ def test_session_speed_trend_orders_practices_by_date(spark):
     got = [(r.practice_no, r.session_id, r.routes, r.mean_avg_speed, r.change_from_previous)
            for r in reports.session_speed_trend(routes, sessions).orderBy("practice_no").collect()]
     assert got == [(1, "S1", 1, 4.0, None), (2, "S2", 2, 6.0, 2.0)]
+
+
+@pytest.mark.parametrize("before, expected", [((0.6, 0.4), None), ((0.6, 0.5), False), ((0.7, 0.4), False), ((None, 0.4), False)])
+def test_a_missing_speed_stops_nothing_after_a_fast_frame(spark, before, expected):
+    rows = [("S", "1", "Drive 1", i, 0.0, 0.0, 0.0, speed, 0.1, 0.1, 1.0) for i, speed in enumerate((*before, None))]
+    frames = spark.createDataFrame(rows, "session_id string, gsis_id string, drill_type string, ts long, x double, "
+                                         "y double, s double, speed double, dy double, dt double, forward_dir double")
+    last = segmentation.flag_stops(frames).orderBy(F.desc("ts")).first()
+    assert (last.stop_low_speed, last.stop_route) == (expected, expected)
