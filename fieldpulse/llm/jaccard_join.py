@@ -24,23 +24,28 @@ from fieldpulse.llm.components import connected_components
 from fieldpulse.llm.text import lower_ascii, shingle_hashes, words
 from fieldpulse.session import checkpoint_reliably
 
-#: So many ids, of 8 bytes each, may be sent to every executor; more are joined by a shuffle.
+#: So many ids, of 8 to 24 bytes each, may be sent to every executor; more are joined by a shuffle.
 MAX_BROADCAST_IDS = 5_000_000
 #: A subset is a row that is written and shuffled; it costs about as much as so many comparisons in a list.
 SUBSET_COST = 20
+#: Words of 64 bits that sum up a set's common shingles. A power of two, 256 at most.
+MARK_WORDS = 16
 
 
 def near_duplicate_groups(
     docs: DataFrame, threshold_pct: int = 80, shingle_words: int = 5
 ) -> DataFrame:
-    """One row per document: `doc_id`, `n_shingles` and `component_id`.
+    """One row per document: `doc_id`, `n_shingles`, `component_id`, `text_hash` and `group`.
 
     `component_id` is the smallest `doc_id` reachable over links, the document's own id
     included. Words are runs of non-space characters with A to Z in lower case. A text
     shorter than a shingle counts as one shingle; null and blank texts have none and link
-    with nothing. Repeated rows repeat in the result; an id that comes with several texts
-    is compared by the one with the most shingles. Extra columns are ignored, and an empty
+    with nothing. Repeated rows repeat in the result. Extra columns are ignored, and an empty
     table gives an empty result.
+
+    An id may come with several texts. Each is compared on its own; `text_hash` tells their rows
+    apart, and `group` their components, which may then share a `component_id`. `group` is null for
+    texts without shingles.
     """
     if not 50 < threshold_pct < 100:
         raise ValueError("threshold_pct must lie between 50 and 100")
@@ -49,6 +54,7 @@ def near_duplicate_groups(
     edge = -(2**63) + 2**64 * slice_pct // 100
     digests = checkpoint_reliably(sets.select(
         "doc_id",
+        "text_hash",
         "n_shingles",
         F.xxhash64("shingles").alias("key_a"),
         F.xxhash64(F.lit(1), "shingles").alias("key_b"),
@@ -58,26 +64,46 @@ def near_duplicate_groups(
     classes = (
         digests.where("n_shingles > 0")
         .groupBy(*key)
-        .agg(F.min("doc_id").alias("id"), F.first("slice").alias("slice"))
+        .agg(F.min("doc_id").alias("doc_id"), F.first("slice").alias("slice"))
     )
+    classes = _with_own_ids(classes, digests)
     partnered = broadcast_if_small(checkpoint_reliably(_possibly_linked(classes, threshold_pct)))
-    chosen = docs.join(partnered.withColumnRenamed("id", "doc_id"), "doc_id", "left_semi")
+    chosen = docs.select("doc_id", "text").join(partnered, "doc_id")
     full = checkpoint_reliably(
-        shingle_sets(chosen, shingle_words)
-        .groupBy(F.col("doc_id").alias("id"))
-        .agg(F.max(F.struct("n_shingles", "shingles")).alias("most"))
-        .select("id", F.col("most.n_shingles").alias("n"), "most.shingles")
+        shingle_sets(chosen, shingle_words, "id", "key_a")
+        .groupBy("id")
+        # Of the texts of a repeated id, the class's own. A filter before would hash each text again.
+        .agg(F.max(F.when(F.xxhash64("shingles") == F.col("key_a"), F.struct("n_shingles", "shingles"))).alias("own"))
+        .select("id", F.col("own.n_shingles").alias("n"), "own.shingles")
     )
     roots = _components(full, threshold_pct)
-    firsts = classes.select(*key, "id").join(
+    firsts = classes.select(*key, "id", "doc_id").join(
         roots.withColumnRenamed("node", "id"), "id", "left"
     )
-    named = firsts.select(*key, F.coalesce("root", "id").alias("component_id"))
+    named = firsts.select(*key, "doc_id", F.coalesce("root", "id").alias("group"))
+    linked = roots.select(F.col("root").alias("group")).distinct()
+    least = named.join(linked, "group").groupBy("group").agg(F.min("doc_id").alias("least"))
+    named = named.join(least, "group", "left").select(*key, "group", F.coalesce("least", "doc_id").alias("component_id"))
     return digests.join(named, key, "left").select(
         "doc_id",
         F.col("n_shingles").cast("long").alias("n_shingles"),
         F.coalesce("component_id", "doc_id").alias("component_id"),
+        "text_hash",
+        "group",
+    )
+
+
+def _with_own_ids(classes: DataFrame, digests: DataFrame) -> DataFrame:
+    """Adds an `id` to each class: its `doc_id`, or a hash if that comes with several texts."""
+    several = (
+        digests.groupBy("doc_id")
+        .agg(F.min("key_a").alias("low"), F.max("key_a").alias("high"))
+        .where("low <> high")
+        .select("doc_id", F.lit(True).alias("several"))
     )
+    several = broadcast_if_small(checkpoint_reliably(several))
+    own = F.when(F.col("several"), F.xxhash64("doc_id", "key_a", "key_b")).otherwise(F.col("doc_id"))
+    return classes.join(several, "doc_id", "left").withColumn("id", own).drop("several")
 
 
 def broadcast_if_small(ids: DataFrame) -> DataFrame:
@@ -85,16 +111,23 @@ def broadcast_if_small(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
 
 
-def shingle_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """`doc_id`, `n_shingles` and `shingles`: the sorted distinct shingle hashes."""
-    listed = docs.select("doc_id", words(lower_ascii(F.col("text"))).alias("listed"))
+def shingle_sets(docs: DataFrame, shingle_words: int, *keep: str) -> DataFrame:
+    """`doc_id`, `text_hash`, `n_shingles` and `shingles`, the sorted distinct shingle hashes, and the columns to `keep`."""
+    listed = docs.select(
+        "doc_id",
+        F.xxhash64("text").alias("text_hash"),
+        words(lower_ascii(F.col("text"))).alias("listed"),
+        *keep,
+    )
     hashed = listed.select(
         "doc_id",
+        "text_hash",
+        *keep,
         F.sort_array(F.array_distinct(shingle_hashes(F.col("listed"), shingle_words))).alias(
             "shingles"
         ),
     )
-    return hashed.select("doc_id", F.size("shingles").alias("n_shingles"), "shingles")
+    return hashed.select("doc_id", "text_hash", *keep, F.size("shingles").alias("n_shingles"), "shingles")
 
 
 def _needed(n: Column, pct: int) -> Column:
@@ -103,7 +136,7 @@ def _needed(n: Column, pct: int) -> Column:
 
 
 def _possibly_linked(classes: DataFrame, pct: int) -> DataFrame:
-    """Ids of classes that do not own more shingles than a link may leave unmatched."""
+    """`id`, `doc_id` and `key_a` of classes that do not own more shingles than a link may leave unmatched."""
     owned = (
         classes.select("id", F.explode("slice").alias("shingle"))
         .groupBy("shingle")
@@ -113,16 +146,17 @@ def _possibly_linked(classes: DataFrame, pct: int) -> DataFrame:
         .agg(F.count("*").alias("owned"))
     )
     return (
-        classes.select("id", "n_shingles")
+        classes.select("id", "doc_id", "key_a", "n_shingles")
         .join(owned, "id", "left")
         .where(F.coalesce("owned", F.lit(0)) <= F.col("n_shingles") - _needed(F.col("n_shingles"), pct))
-        .select("id")
+        .select("id", "doc_id", "key_a")
     )
 
 
 def _components(full: DataFrame, pct: int) -> DataFrame:
     """Connected components over classes `(id, n, shingles)`, as `(node, root)`."""
-    buckets = checkpoint_reliably(_buckets(full, pct))
+    ranked = checkpoint_reliably(_ranked(full, pct))
+    buckets = checkpoint_reliably(_buckets(ranked, pct))
     central = buckets.groupBy("bucket").agg(
         F.min(F.struct("own_share", "id", "n", "own")).alias("hub"), F.count("*").alias("members")
     )
@@ -136,19 +170,19 @@ def _components(full: DataFrame, pct: int) -> DataFrame:
     )
     links = checkpoint_reliably(_linked(spokes, full, pct))
     roots = connected_components(links)
-    rest = _linked(_across(buckets, roots, full, pct), full, pct)
+    rest = _linked(_across(buckets, roots, ranked, pct), full, pct)
     return connected_components(links.union(rest))
 
 
-def _buckets(full: DataFrame, pct: int) -> DataFrame:
-    """`(bucket, id, n, own, own_share)`: where classes that may link meet.
+def _ranked(full: DataFrame, pct: int) -> DataFrame:
+    """`(id, n, own, own_share, spare, first, marks)`: the rarest common shingles of each class that may link.
 
     `own` counts the shingles that no other class has. The order of shingles is by the
     number of sets that hold them, then by hash, the same for all classes.
     """
     held = full.select("id", "n", F.explode("shingles").alias("shingle"))
     shared = held.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1")
-    ranked = checkpoint_reliably(
+    return (
         held.join(shared, "shingle")
         .groupBy("id", "n")
         .agg(F.sort_array(F.collect_list(F.struct("sets", "shingle"))).alias("common"))
@@ -164,8 +198,13 @@ def _buckets(full: DataFrame, pct: int) -> DataFrame:
             # Linked sets share one of their first `spare + 1` common shingles, and two of
             # the first `spare + 2`.
             F.slice("common", F.lit(1), F.col("spare") + 2).getField("shingle").alias("first"),
+            _marks().alias("marks"),
         )
     )
+
+
+def _buckets(ranked: DataFrame, pct: int) -> DataFrame:
+    """`(bucket, id, n, own, own_share)`: where classes that may link meet."""
     lists = ranked.select(
         *_MEMBER, F.explode(F.slice("first", F.lit(1), F.col("spare") + 1)).alias("bucket")
     )
@@ -228,24 +267,27 @@ def _may_link(n: Column, own: Column, m: Column, own_m: Column, pct: int) -> Col
 
 
 def _marks() -> Column:
-    """256 bits per set, each telling whether an odd number of its shingles fell on it.
+    """1,024 bits per set, each telling whether an odd number of its common shingles fell on it.
 
-    Two sets differ in at least as many shingles as their marks differ in bits.
+    The common shingles of two sets differ in at least as many places as their marks do.
     """
     part = (
-        "aggregate(shingles, 0L, (bits, x) -> if((x & 3) = {}, "
-        "bits ^ shiftleft(1L, cast(shiftright(x, 2) & 63 as int)), bits))"
+        "aggregate(filter(common.shingle, x -> (x & {last}) = {k}), 0L, "
+        "(bits, x) -> bits ^ shiftleft(1L, cast(shiftright(x, 8) & 63 as int)))"
     )
-    return F.array(*(F.expr(part.format(k)) for k in range(4)))
+    return F.array(*(F.expr(part.format(last=MARK_WORDS - 1, k=k)) for k in range(MARK_WORDS)))
 
 
-def _marks_allow(n: Column, marks: Column, m: Column, marks_m: Column, pct: int) -> Column:
-    """Whether the marks leave room for a link; never false for sets that do link."""
-    differing = sum(F.bit_count(marks[k].bitwiseXOR(marks_m[k])) for k in range(4))
-    return differing * (100 + pct) <= (n + m) * (100 - pct)
+def _marks_allow(left: str, right: str, pct: int) -> Column:
+    """Whether own shingles and marks leave room for a link; never false for sets that do link."""
+    n, own = (F.col(f"{left}.{name}") + F.col(f"{right}.{name}") for name in ("n", "own"))
+    differing = own + sum(
+        F.bit_count(F.col(f"{left}.marks")[k].bitwiseXOR(F.col(f"{right}.marks")[k])) for k in range(MARK_WORDS)
+    )
+    return differing * (100 + pct) <= n * (100 - pct)
 
 
-def _across(buckets: DataFrame, roots: DataFrame, full: DataFrame, pct: int) -> DataFrame:
+def _across(buckets: DataFrame, roots: DataFrame, ranked: DataFrame, pct: int) -> DataFrame:
     """Pairs that meet in a bucket, lie in different components and may still link.
 
     In each bucket the classes outside the hub's component are compared with all members,
@@ -260,7 +302,7 @@ def _across(buckets: DataFrame, roots: DataFrame, full: DataFrame, pct: int) ->
         F.max("root").alias("high"),
     )
     mixed = checkpoint_reliably(
-        labelled.join(main.where("low < high"), "bucket").join(full.select("id", _marks().alias("marks")), "id")
+        labelled.join(main.where("low < high"), "bucket").join(ranked.select("id", "marks"), "id")
     )
     left = mixed.where("root <> main").alias("l")
     right = mixed.alias("r")
@@ -271,7 +313,7 @@ def _across(buckets: DataFrame, roots: DataFrame, full: DataFrame, pct: int) ->
             & (F.col("l.root") != F.col("r.root"))
             & ((F.col("r.root") == F.col("r.main")) | (F.col("l.id") < F.col("r.id")))
             & _may_link(F.col("l.n"), F.col("l.own"), F.col("r.n"), F.col("r.own"), pct)
-            & _marks_allow(F.col("l.n"), F.col("l.marks"), F.col("r.n"), F.col("r.marks"), pct),
+            & _marks_allow("l", "r", pct),
         )
         .select(F.col("l.id").alias("a"), F.col("r.id").alias("b"))
         .distinct()

@@ -48,7 +48,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 90% of their three-word shingles."""
-    return near_duplicate_groups(_table(spark, folder, "documents"), threshold_pct=90, shingle_words=3)
+    groups = near_duplicate_groups(_table(spark, folder, "documents"), threshold_pct=90, shingle_words=3)
+    return groups.select("doc_id", "n_shingles", "component_id")
 
 
 def line_token_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -60,11 +60,21 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, pct, size, subset_c
     monkeypatch.setattr(jaccard_join, "SUBSET_COST", subset_cost)
     rows = _documents(pct)
     found = near_duplicate_groups(spark.createDataFrame(rows, SCHEMA), pct, size)
-    assert sorted(map(tuple, found.collect())) == _groups(rows, pct, size)
+    assert sorted(tuple(r)[:3] for r in found.collect()) == _groups(rows, pct, size)
 
 
 def test_repeated_rows_and_an_empty_table(spark):
     rows = [(1, "a b c d", ""), (1, "a b c d", ""), (2, "a b c d", ""), (3, "q", "")]
     found = near_duplicate_groups(spark.createDataFrame(rows, SCHEMA), 90, 3)
-    assert sorted(map(tuple, found.collect())) == [(1, 2, 1), (1, 2, 1), (2, 2, 1), (3, 1, 3)]
+    assert sorted(tuple(r)[:3] for r in found.collect()) == [(1, 2, 1), (1, 2, 1), (2, 2, 1), (3, 1, 3)]
     assert near_duplicate_groups(spark.createDataFrame([], SCHEMA), 90, 3).collect() == []
+
+
+def test_each_text_of_a_repeated_id_is_compared(spark):
+    a, b, c = ("a b c d e f g h", "k l m n o p q r s", "t u v")
+    rows = [(5, a, ""), (5, b, ""), (5, c, ""), (9, a, ""), (3, b, ""), (7, None, ""), (7, c, ""), (5, b, "")]
+    found = near_duplicate_groups(spark.createDataFrame(rows, SCHEMA), 90, 3).collect()
+    assert sorted(tuple(r)[:3] for r in found) == [
+        (3, 7, 3), (5, 1, 5), (5, 6, 5), (5, 7, 3), (5, 7, 3), (7, 0, 7), (7, 1, 5), (9, 6, 5)
+    ]
+    assert len({r.group for r in found if r.component_id == 5}) == 2
