@@ -5,8 +5,8 @@ The join is exact and never writes out all pairs of a large group:
 
 1. Documents with equal sets form one class; only classes are compared.
 2. A class that owns more shingles than a link can leave unmatched has no partner. Looking
-   at a fixed slice of the hash space, twice what a link can leave unmatched, drops most
-   classes.
+   at a fixed slice of the hash space, one and a half times what a link can leave unmatched,
+   drops most classes.
 3. The remaining classes order their shingles from rare to common. Linked classes share
    their first common shingles early in that order. Small sets are found by enumerating the
    two-shingle subsets there; large ones by scanning the inverted list of each shingle. The
@@ -50,7 +50,7 @@ def near_duplicate_groups(
     if not 50 < threshold_pct < 100:
         raise ValueError("threshold_pct must lie between 50 and 100")
     sets = shingle_sets(docs, shingle_words)
-    slice_pct = min(99, 2 * max(5, 100 - threshold_pct))
+    slice_pct = min(99, 3 * max(5, 100 - threshold_pct) // 2)
     edge = -(2**63) + 2**64 * slice_pct // 100
     digests = checkpoint_reliably(sets.select(
         "doc_id",
@@ -66,16 +66,20 @@ def near_duplicate_groups(
         .groupBy(*key)
         .agg(F.min("doc_id").alias("doc_id"), F.first("slice").alias("slice"))
     )
-    classes = _with_own_ids(classes, digests)
+    repeated = checkpoint_reliably(
+        digests.groupBy("doc_id")
+        .agg(F.count("*").alias("rows"), (F.min("key_a") < F.max("key_a")).alias("several"))
+        .where("rows > 1")
+    )
+    classes = _with_own_ids(classes, repeated.where("several"))
     partnered = broadcast_if_small(checkpoint_reliably(_possibly_linked(classes, threshold_pct)))
     chosen = docs.select("doc_id", "text").join(partnered, "doc_id")
-    full = checkpoint_reliably(
-        shingle_sets(chosen, shingle_words, "id", "key_a")
-        .groupBy("id")
+    full = shingle_sets(chosen, shingle_words, "id", "key_a").withColumnRenamed("n_shingles", "n")
+    if not repeated.isEmpty():
         # Of the texts of a repeated id, the class's own. A filter before would hash each text again.
-        .agg(F.max(F.when(F.xxhash64("shingles") == F.col("key_a"), F.struct("n_shingles", "shingles"))).alias("own"))
-        .select("id", F.col("own.n_shingles").alias("n"), "own.shingles")
-    )
+        own = F.when(F.xxhash64("shingles") == F.col("key_a"), F.struct("n", "shingles"))
+        full = full.groupBy("id").agg(F.max(own).alias("own")).select("id", "own.*")
+    full = checkpoint_reliably(full.select("id", "n", "shingles"))
     roots = _components(full, threshold_pct)
     firsts = classes.select(*key, "id", "doc_id").join(
         roots.withColumnRenamed("node", "id"), "id", "left"
@@ -93,15 +97,9 @@ def near_duplicate_groups(
     )
 
 
-def _with_own_ids(classes: DataFrame, digests: DataFrame) -> DataFrame:
-    """Adds an `id` to each class: its `doc_id`, or a hash if that comes with several texts."""
-    several = (
-        digests.groupBy("doc_id")
-        .agg(F.min("key_a").alias("low"), F.max("key_a").alias("high"))
-        .where("low <> high")
-        .select("doc_id", F.lit(True).alias("several"))
-    )
-    several = broadcast_if_small(checkpoint_reliably(several))
+def _with_own_ids(classes: DataFrame, several: DataFrame) -> DataFrame:
+    """Adds an `id` to each class: its `doc_id`, or a hash if that is one of those with `several` texts."""
+    several = broadcast_if_small(several.select("doc_id", "several"))
     own = F.when(F.col("several"), F.xxhash64("doc_id", "key_a", "key_b")).otherwise(F.col("doc_id"))
     return classes.join(several, "doc_id", "left").withColumn("id", own).drop("several")
 
