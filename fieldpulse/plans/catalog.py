@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fieldpulse.config import DEFAULT_THRESHOLDS, DRILL_FAMILIES
 from fieldpulse.functions.columns import normalize_player_id, parse_frame_time
-from fieldpulse.operators import adjusted_speed, coverage, field_map, name_matching, outlook, shapes
+from fieldpulse.operators import adjusted_speed, coverage, field_map, name_matching, outlook, route_lines, shapes
 from fieldpulse.operators import frames as FR
 from fieldpulse.operators import reports as RE
 from fieldpulse.operators import roster as RO
@@ -462,6 +462,16 @@ def field_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return field_map.field_occupancy(_grouped(spark, tables_dir, cells))
 
 
+def speed_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every route cut into phases of steady speed."""
+    return route_lines.speed_change_points(RT.route_frames(_annotated(spark, tables_dir)))
+
+
+def route_outline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The few points needed to draw every route's path faithfully."""
+    return route_lines.route_outline(route_path(spark, tables_dir))
+
+
 # --- outlook --------------------------------------------------------------------
 
 def composite_score_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
