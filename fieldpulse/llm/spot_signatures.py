@@ -50,19 +50,10 @@ def fingerprint(hashes: Column) -> Column:
     return F.array_join(F.transform(hashes, lambda h: F.hex(h)), " ")
 
 
-def length_partition(hashes: Column, least: float) -> Column:
-    """Partition of a set by its length. Sets that are alike by `least` or more lie in the same or in neighbouring ones."""
-    return F.floor(F.log(F.size(hashes).cast("double")) / F.log(F.lit(1 / least)))
-
-
-def likeness(a: Column, b: Column, least: float = 0.05) -> Column:
-    """Jaccard similarity of two sets of signatures, from 0 to 1.
-
-    Sets whose length partitions are not neighbours cannot be alike by `least`; they are not compared and count as 0.
-    """
+def likeness(a: Column, b: Column) -> Column:
+    """Jaccard similarity of two sets of signatures, from 0 to 1."""
     both = F.size(F.array_intersect(a, b))
-    apart = F.abs(length_partition(a, least) - length_partition(b, least)) > 1
-    return F.when(apart, 0.0).otherwise(F.transform(F.array(both), lambda n: n / (F.size(a) + F.size(b) - n))[0])
+    return F.transform(F.array(both), lambda n: n / (F.size(a) + F.size(b) - n))[0]
 
 
 #: Documents that one task compares with their neighbours.

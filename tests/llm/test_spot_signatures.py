@@ -31,3 +31,8 @@ def test_chains_survive_new_surroundings(spark):
     found = {(r[0], r[1]): r[2] for r in both.select("a.i", "b.i", likeness(F.col("a.h"), F.col("b.h"))).collect()}
     assert found[0, 1] == 1 and found[0, 2] == 0 and found[3, 4] == found[3, 5] == 1
     assert all(0 <= value <= 1 for value in found.values())
+
+
+def test_small_likeness_of_sets_of_very_different_size(spark):
+    sets = spark.range(1).select(F.sequence(F.lit(1), F.lit(400)).alias("a"), F.sequence(F.lit(1), F.lit(19)).alias("b"))
+    assert sets.select(likeness(F.col("a"), F.col("b"))).first()[0] == 19 / 400
