@@ -1,4 +1,4 @@
-"""What a prospect's movement says about the draft: likely picks, and earlier prospects who moved alike."""
+"""What a prospect's movement says: likely picks, earlier prospects who moved alike, and the position it fits."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldpulse.config import SPEED_PROFILE_METRICS
+from fieldpulse.config import POSITION_GROUPS, SPEED_PROFILE_METRICS
 from fieldpulse.operators.scoring import grouped_profiles, zscores_within
 from fieldpulse.session import checkpoint_reliably
 
@@ -105,3 +105,27 @@ def player_comparables(profiles: DataFrame, prospects: DataFrame, metrics=SPEED_
                            "draft_round", "total_snaps")
     return kept.join(known, "comparable_id").select(
         "gsis_id", "rank", "comparable_id", "comparable_name", "distance", "draft_round", "total_snaps")
+
+
+def position_fit(profiles: DataFrame, prospects: DataFrame, metrics=SPEED_PROFILE_METRICS) -> DataFrame:
+    """For each tracked prospect, how far it moves from every position group's other players; rank 1 is nearest.
+
+    ``gap`` is the root mean square over the metrics of the distance to the group's mean, in sample deviations of
+    all players. Players with a NULL metric are left out.
+    """
+    names = [f"mean_{m}" for m in metrics]
+    players = grouped_profiles(profiles, prospects).dropna(subset=names).select("gsis_id", "position_group", *names)
+    groups = players.groupBy(F.col("position_group").alias("compared_group")).agg(
+        F.count(F.lit(1)).alias("players"), *(F.sum(m).alias(f"sum_{m}") for m in names))
+    spread = players.agg(*(F.stddev_samp(m).alias(m) for m in names)).first()
+    own = (F.col("position_group") == F.col("compared_group")).cast("int")
+    squares = F.lit(0.0)
+    for m in names:
+        others = (F.col(f"sum_{m}") - own * F.col(m)) / (F.col("players") - own)
+        if round(spread[m] or 0.0, 9):
+            squares += ((F.col(m) - others) / spread[m]) ** 2
+    rank = F.row_number().over(Window.partitionBy("gsis_id").orderBy("gap", "compared_group"))
+    return (players.withColumn("compared_group", F.explode(F.array(*map(F.lit, POSITION_GROUPS))))
+            .join(groups, "compared_group").where(F.col("players") > own)
+            .withColumn("gap", F.round(F.sqrt(squares / len(names)), 9))
+            .select("gsis_id", "compared_group", "position_group", "gap", rank.alias("rank")))

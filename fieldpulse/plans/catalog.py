@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from fieldpulse.config import DEFAULT_THRESHOLDS, DRILL_FAMILIES
 from fieldpulse.functions.columns import normalize_player_id, parse_frame_time
-from fieldpulse.operators import adjusted_speed, coverage, field_map, name_matching, outlook, route_lines, shapes
+from fieldpulse.operators import (adjusted_speed, alignment, coverage, field_map, name_matching, outlook, plays,
+                                  route_lines, shapes)
 from fieldpulse.operators import frames as FR
 from fieldpulse.operators import reports as RE
 from fieldpulse.operators import roster as RO
@@ -472,6 +473,17 @@ def route_outline(spark: SparkSession, tables_dir: str) -> DataFrame:
     return route_lines.route_outline(route_path(spark, tables_dir))
 
 
+def route_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five most alike routes of other players of the position group for every route."""
+    frames = RT.route_frames(_annotated(spark, tables_dir))
+    return alignment.route_alignment(frames, _grouped(spark, tables_dir, frames.select("gsis_id").distinct()))
+
+
+def practice_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which routes were run together as one play, and when each play began and ended."""
+    return plays.practice_plays(RT.retained_route_measures(_annotated(spark, tables_dir)))
+
+
 # --- outlook --------------------------------------------------------------------
 
 def composite_score_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -494,6 +506,11 @@ def player_comparables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return outlook.player_comparables(_profiles(spark, tables_dir), _prospects(spark, tables_dir))
 
 
+def position_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far every tracked prospect moves from each position group, the most alike group first."""
+    return outlook.position_fit(_profiles(spark, tables_dir), _prospects(spark, tables_dir))
+
+
 def rookie_stats_text_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the prospects as delimited text and reads them back unchanged."""
     out = new_output_dir(spark, "rookie_stats_text")
