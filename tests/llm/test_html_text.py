@@ -1,5 +1,8 @@
 """Main text of made-up pages."""
 
+import time
+
+from fieldpulse.llm import html_text
 from fieldpulse.llm.html_text import extract_text, main_text
 
 STORY = (
@@ -41,3 +44,32 @@ def test_odd_pages(spark):
     found = extract_text(spark.createDataFrame(pages, "page_id int, html string, text string")).collect()
     assert [r.text for r in found] == ["", "", "", ("word " * 50_000).strip(), "deep"]
     assert extract_text(spark.createDataFrame([], "html string")).collect() == []
+
+
+def test_density_finds_the_article_among_unnamed_parts(monkeypatch):
+    # No tag, class or link tells these parts from the article.
+    page = f"<div><div>Buy now!</div><div>Only today.</div></div><div>{STORY * 3}</div><div><div>All rights</div><div>reserved.</div></div>"
+    assert main_text(page) == "\n".join([TEXT] * 3)
+    monkeypatch.setattr(html_text, "composite_density", lambda element, whole: 1.0)
+    assert main_text(page) != "\n".join([TEXT] * 3)
+
+
+def test_only_whole_names_leave_parts_out():
+    for name in ("class='related-work'", "id='social-contract'", "class='search-results'", "class='no-comments'"):
+        assert main_text(f"<article>{STORY}<div {name}>Earlier studies.</div></article>") == f"{TEXT}\nEarlier studies."
+    for name in ("class='x ad'", "id=cookie-notice", "class='comment-list'", "role=navigation", "class='site_footer'"):
+        assert main_text(f"<article>{STORY}<div {name}>Something else.</div></article>") == TEXT
+
+
+def test_keeps_every_article():
+    menu = "<div><a href=/>Home page</a> <a href=/n>Latest news</a></div>"
+    assert main_text(f"{menu}<article>{STORY}</article><article>{STORY}</article>") == f"{TEXT}\n{TEXT}"
+    assert main_text(f"{menu}<article><p>One part.</p></article><article><p>Another part.</p></article>") == "One part.\nAnother part."
+    assert main_text("<div class=ad>Buy now</div><article></article><footer>(c)</footer>") == ""
+
+
+def test_time_grows_with_the_page_only():
+    begin = time.perf_counter()
+    for page in ("<b>" * 100_000 + "deep", "<div>" * 50_000 + "deep" + "</i>" * 50_000, "<header>" * 50_000 + "<p>deep"):
+        assert main_text(page) in ("deep", "")
+    assert time.perf_counter() - begin < 20
