@@ -59,6 +59,12 @@ CANDIDATE = f"{VALUE}|{DOTTED}|{RUN}"
 SIGNED_TOKEN = r"^eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"
 VOTES = ("shape", "listed", "signs")
 FEATURES = ("listed", "signs", "size", "digits", "joined")
+#: How a candidate is written. However rare its form among the credentials found, that moves the log odds by no more than
+#: the limit, so it can't outweigh two labelers that agree.
+FORM = ("size", "digits", "joined")
+FORM_LIMIT = 2.0
+#: What is assumed of each labeler before its votes are counted: of ten votes nine are right.
+RIGHT, WRONG = 9.0, 1.0
 
 
 def redact(text: Column, spans: Column) -> Column:
@@ -173,13 +179,18 @@ def _learn(rows: list[dict], rounds: int = 50) -> dict[tuple[str, int], float]:
 
 def _log_odds(rows: list[dict], likely: list[float], names: tuple[str, ...]) -> dict[tuple[str, int], float]:
     """Smoothed log odds of each value; the key `("", 0)` holds those of a candidate as such."""
-    yes, no = defaultdict(lambda: 1.0), defaultdict(lambda: 1.0)
+    yes, no = defaultdict(float), defaultdict(float)
     for row, p in zip(rows, likely):
         for key in [("", 0), *((name, row[name]) for name in names)]:
             yes[key] += p * row["count"]
             no[key] += (1 - p) * row["count"]
-    prior = math.log(yes["", 0] / no["", 0])
-    return {key: math.log(yes[key] / no[key]) - prior * (key != ("", 0)) for key in yes}
+    whole = math.log((yes["", 0] + RIGHT + WRONG) / (no["", 0] + RIGHT + WRONG))
+    odds = {}
+    for name, value in yes:
+        votes = name in VOTES and value >= 0
+        expected = (RIGHT, WRONG) if votes and value else (WRONG, RIGHT) if votes else (1.0, 1.0)
+        odds[name, value] = math.log((yes[name, value] + expected[0]) / (no[name, value] + expected[1])) - whole
+    return odds | {("", 0): math.log((yes["", 0] + 1) / (no["", 0] + 1))}
 
 
 def _total(odds: dict[tuple[str, int], float], row: dict, names: tuple[str, ...]) -> float:
@@ -188,9 +199,13 @@ def _total(odds: dict[tuple[str, int], float], row: dict, names: tuple[str, ...]
 
 def _score(m: Column, weights: dict[tuple[str, int], float]) -> Column:
     described = _described(m)
-    total = F.lit(weights.get(("", 0), -1.0))
-    for name in FEATURES:
-        values = {value: weight for (key, value), weight in weights.items() if key == name}
-        for value, weight in sorted(values.items()):
-            total = total + F.when(described[name] == value, weight).otherwise(0.0)
-    return total
+
+    def total(names: list[str]) -> Column:
+        found = F.lit(0.0)
+        for name in names:
+            for value, weight in sorted((value, weight) for (key, value), weight in weights.items() if key == name):
+                found = found + F.when(described[name] == value, weight).otherwise(0.0)
+        return found
+
+    form = F.greatest(F.lit(-FORM_LIMIT), F.least(F.lit(FORM_LIMIT), total(FORM)))
+    return weights.get(("", 0), -1.0) + total([name for name in FEATURES if name not in FORM]) + form

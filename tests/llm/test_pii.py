@@ -2,6 +2,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from fieldpulse.llm import pii
 from fieldpulse.llm.pii import redact, with_personal_data
 
 
@@ -65,5 +66,21 @@ def test_credentials_of_any_characters(spark):
         assert got == {text: [credential] if credential else [] for text, credential in texts}
 
 
+def test_common_forms_do_not_hide_rare_ones():
+    # Thousands of long tokens, and a short value that both the word before it and the signs call a credential.
+    long = {"shape": 1, "listed": 1, "signs": 1, "size": 5, "digits": 2, "joined": 0, "count": 50_000}
+    short = {"shape": -1, "listed": 1, "signs": 1, "size": 0, "digits": 0, "joined": 1, "count": 1}
+    prose = {"shape": 0, "listed": 0, "signs": 0, "size": 2, "digits": 1, "joined": 1, "count": 1}
+    for n in (0, 1, 100, 1_000_000):
+        weights = pii._learn([long, short, prose | {"count": n}] if n else [long, short])
+
+        def score(row):
+            form = sum(weights[name, row[name]] for name in pii.FORM)
+            return weights["", 0] + weights["listed", row["listed"]] + weights["signs", row["signs"]] + max(-2, min(2, form))
+
+        assert score(long) > 0 and score(short) > 0
+        assert not n or score(prose) < 0
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert with_personal_data(spark.createDataFrame([], "doc_id long, text string")).collect() == []
