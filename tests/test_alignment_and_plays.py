@@ -48,6 +48,36 @@ def test_alike_routes_equal_all_pairs(spark, monkeypatch):
         assert all(aligned(route, routes[k]) == pytest.approx(d) for k, d in found[key])
 
 
+def test_few_of_many_routes_are_aligned(monkeypatch):
+    """Made-up bent paths, each run at its own pace: at most one in twenty of the nearest is missed."""
+    rng = np.random.default_rng(8)
+    aligned_pairs = []
+    whole = alignment.aligned_distances
+    monkeypatch.setattr(alignment, "aligned_distances", lambda route, others, *a: aligned_pairs.append(len(others)) or whole(route, others, *a))
+    routes = []
+    for _ in range(2000):
+        turn, pace = rng.uniform(-0.2, 0.2), rng.uniform(0.3, 0.9)
+        way = rng.uniform(0, 2 * math.pi) + turn * np.arange(rng.integers(12, 40))
+        steps = pace * np.column_stack([np.cos(way), np.sin(way)])
+        routes.append(np.concatenate([[[0, 0]], np.cumsum(steps, axis=0)]))
+
+    def block(chosen):
+        x, y = np.concatenate(chosen).T
+        drawings = np.concatenate([alignment.drawing(r).ravel() for r in chosen])
+        return alignment._Routes([f"p{id(r)}" for r in chosen], [len(r) for r in chosen], x, y, drawings)
+
+    found = alignment.nearest_routes(block([r.copy() for r in routes[:20]]), block(routes))
+    assert sum(aligned_pairs) <= 20 * (alignment.ALIGNED + alignment.ALIKE)
+    hits = 0
+    for i in range(20):
+        distances = whole(routes[i], routes)
+        nearest = np.argsort(distances)[: alignment.ALIKE]
+        mine = {j: d for r, j, d in found if r == i}
+        assert all(d == pytest.approx(distances[j]) for j, d in mine.items())
+        hits += len(set(nearest.tolist()) & set(mine))
+    assert hits >= 0.95 * 20 * alignment.ALIKE
+
+
 def test_plays_of_a_drill(spark):
     begin = datetime(2024, 1, 1)
     rows = [("S", "a", 1, "Drive 1", 0, 5), ("S", "b", 1, "Drive 1", 1, 2), ("S", "c", 1, "Drive 1", 6, 7), ("S", "a", 2, "Drive 1", 6.5, 7.5),
