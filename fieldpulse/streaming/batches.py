@@ -13,6 +13,7 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def _fs(spark: SparkSession, path: str):
@@ -67,9 +68,17 @@ def write_batch_once(spark: SparkSession, df: DataFrame, root: str, batch_id: in
     return True
 
 
-def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
-    """Union of the committed attempts under ``root`` (empty with ``schema`` when none)."""
-    paths = committed_attempts(spark, root)
+def read_batches(spark: SparkSession, root: str, schema, first: int = 0, last: int | None = None) -> DataFrame:
+    """Union of the committed attempts of batches ``first`` to ``last`` under ``root`` (empty with ``schema`` when none).
+
+    Columns that are partition folders keep the type that ``schema`` declares, so a session id such as 0012 stays as it is.
+    """
+    paths = [p for p in committed_attempts(spark, root) if first <= _batch_id(p) and (last is None or _batch_id(p) <= last)]
     if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+    names = schema.fieldNames() if isinstance(schema, StructType) else StructType.fromDDL(schema).fieldNames()
+    return spark.read.schema(schema).option("basePath", root).parquet(*paths).select(*names)
+
+
+def _batch_id(attempt: str) -> int:
+    return int(os.path.basename(os.path.dirname(attempt)).split("=", 1)[1])

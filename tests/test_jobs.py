@@ -176,6 +176,17 @@ def test_streaming_frame_quality_counts(spark, data_dir, scratch):
     assert_same_rows(got, duckdb_result(d, statements()["streaming_frame_quality"]))
 
 
+def test_streaming_frame_quality_knows_rows_of_earlier_runs(spark, scratch):
+    """Made-up frames; a row with a NULL is sent again in a later run, which needs no state but the stored frames."""
+    row = ("0012", "1", "Drive 1", "2024-01-01T10:00:00.000", 1.0, 2.0, None, 0.0, 0.0)
+    other = row[:4] + (3.0,) + row[5:]
+    for sent in ([row, row], [row, other, row[:3] + ("NA",) + row[4:]]):
+        spark.createDataFrame(sent, TRACKING_FRAMES).write.mode("append").parquet(f"{scratch}/incoming")
+        got = frame_quality.run_to_completion(spark, f"{scratch}/incoming", f"{scratch}/q")
+    assert [tuple(r) for r in got.collect()] == [("0012", 5, 2, 1, 0, 2)]
+    assert not any("state" in folders for _, folders, _ in os.walk(f"{scratch}/q"))
+
+
 def test_approximate_player_count_bounds(spark, data_dir):
     d = f"{data_dir}/sf0.1"
     frames = readers.scan_tracking(spark, f"{d}/tracking_frames.parquet")
