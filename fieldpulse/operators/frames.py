@@ -10,6 +10,8 @@ from fieldpulse.functions.columns import match_drill_family, parse_frame_time
 from fieldpulse.sources.schemas import FRAME_COLUMNS
 
 PLAYER_KEY = ("session_id", "gsis_id")
+#: Frames that one task of the route chain takes on average; sorted and with all derived columns they need some 100 MB.
+FRAMES_PER_TASK = 100_000
 
 STATUS_OK = "ok"
 STATUS_BAD_TIME = "bad_time"
@@ -78,8 +80,12 @@ def player_drive_frames(frames: DataFrame, thresholds: RouteThresholds = DEFAULT
     the route chain needs is taken before de-duplication and each partition
     drops its own copies: the frames cross the network once, not twice. One
     player's practice, a few hours at ten frames a second, meets in one task.
+    The number of tasks grows with the frames, so that the memory of one does
+    not; for a Parquet table the count comes from the file footers. There are
+    at least two, as a single partition would keep all later steps in one task.
     """
-    chosen = _chosen_drive_rows(frames, thresholds, players).repartition(*PLAYER_KEY)
+    tasks = 2 + frames.count() // FRAMES_PER_TASK
+    chosen = _chosen_drive_rows(frames, thresholds, players).repartition(tasks, *PLAYER_KEY)
     return _drop_copies_and_parse(chosen)
 
 

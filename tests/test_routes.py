@@ -207,3 +207,12 @@ def test_a_missing_speed_stops_nothing_after_a_fast_frame(spark, before, expecte
                                          "y double, s double, speed double, dy double, dt double, forward_dir double")
     last = segmentation.flag_stops(frames).orderBy(F.desc("ts")).first()
     assert (last.stop_low_speed, last.stop_route) == (expected, expected)
+
+
+def test_tasks_of_the_route_chain_grow_with_the_frames(spark, monkeypatch):
+    from fieldpulse.operators import frames
+
+    monkeypatch.setattr(frames, "FRAMES_PER_TASK", 100)
+    rows = [("S", str(i % 50), "Drive 1", "2024-01-01T10:00:00.000", float(i), 0.0, 0.0, 0.0, 0.0) for i in range(1000)]
+    chosen = frames.player_drive_frames(spark.createDataFrame(rows, TRACKING_FRAMES))
+    assert chosen.rdd.getNumPartitions() == 12 and chosen.count() == 1000
