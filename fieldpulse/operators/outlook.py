@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
@@ -17,6 +19,9 @@ from fieldpulse.session import checkpoint_reliably
 PENALTY = 0.01
 #: Earlier prospects compared at a time; each such block leaves its nearest few.
 BLOCK_PLAYERS = 2_000
+COMPARED_AT_ONCE = 200
+#: Distances that agree to so many decimals are equal.
+DECIMALS = 9
 COMPARABLES = 5
 
 
@@ -77,8 +82,8 @@ def outlook_log_loss(outlook: DataFrame) -> DataFrame:
 def player_comparables(profiles: DataFrame, prospects: DataFrame, metrics=SPEED_PROFILE_METRICS) -> DataFrame:
     """For each tracked prospect, the five earlier ones of the position group who moved most alike.
 
-    Earlier prospects are gathered in blocks of bounded size. Each player meets every block of the
-    group's earlier classes and keeps its nearest five there, so pairs are never written out.
+    The players of a group and draft class are gathered in blocks of bounded size. Each block meets every
+    block of the group's earlier classes and keeps each player's nearest five there, so pairs are never written out.
     """
     players, zs = zscores_within(
         grouped_profiles(profiles, prospects, ["draft_season", "player_name", "draft_round", "total_snaps"]),
@@ -86,20 +91,26 @@ def player_comparables(profiles: DataFrame, prospects: DataFrame, metrics=SPEED_
     players = checkpoint_reliably(players.dropna(subset=zs).select(
         "gsis_id", "position_group", "draft_season", "player_name", "draft_round", "total_snaps",
         F.array(*zs).alias("moves")))
-    blocks = 1 + players.count() // BLOCK_PLAYERS
-    earlier = (players.groupBy("position_group", F.col("draft_season").alias("season"),
-                               F.pmod(F.xxhash64("gsis_id"), F.lit(blocks)).alias("block"))
-               .agg(F.collect_list(F.struct("gsis_id", "moves")).alias("block_players")))
+    draft_class = ["position_group", "draft_season"]
+    sizes = players.groupBy(*draft_class).agg(F.ceil(F.count(F.lit(1)) / BLOCK_PLAYERS).alias("blocks"))
+    blocks = (players.join(F.broadcast(sizes), draft_class)
+              .groupBy(*draft_class, F.pmod(F.xxhash64("gsis_id"), "blocks").alias("block"))
+              .agg(F.sort_array(F.collect_list(F.struct("gsis_id", "moves"))).alias("players")))
+    earlier = blocks.select("position_group", F.col("draft_season").alias("season"), F.col("block").alias("earlier_block"),
+                            F.col("players").alias("earlier"))
+    tasks = 1 + players.count() // BLOCK_PLAYERS
+    met = (blocks.join(earlier, "position_group").where(F.col("season") < F.col("draft_season"))
+           .repartition(tasks, *draft_class, "block", "season", "earlier_block"))
+
+    @F.pandas_udf("array<struct<player:int,other:int,distance:double>>")
+    def nearest(moves: pd.Series, others: pd.Series) -> pd.Series:
+        return pd.Series([[{"player": i, "other": j, "distance": d} for i, j, d in nearest_moves(
+            *(np.asarray(flat, dtype=float).reshape(-1, len(zs)) for flat in row))] for row in zip(moves, others)])
 
-    def apart(other: Column) -> Column:
-        squares = F.zip_with("moves", other["moves"], lambda a, b: (a - b) * (a - b))
-        return F.round(F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, x: total + x)), 9)
-
-    nearest = F.slice(F.array_sort(F.transform("block_players", lambda other: F.struct(
-        apart(other).alias("distance"), other["gsis_id"].alias("comparable_id")))), 1, COMPARABLES)
     rank = F.row_number().over(Window.partitionBy("gsis_id").orderBy("distance", "comparable_id"))
-    kept = (players.join(earlier, "position_group").where(F.col("season") < F.col("draft_season"))
-            .select("gsis_id", F.explode(nearest).alias("near")).select("gsis_id", "near.*")
+    kept = (met.withColumn("near", F.explode(nearest(F.flatten("players.moves"), F.flatten("earlier.moves"))))
+            .select(F.get("players", "near.player")["gsis_id"].alias("gsis_id"), F.round("near.distance", DECIMALS).alias("distance"),
+                    F.get("earlier", "near.other")["gsis_id"].alias("comparable_id"))
             .withColumn("rank", rank).where(F.col("rank") <= COMPARABLES))
     known = players.select(F.col("gsis_id").alias("comparable_id"), F.col("player_name").alias("comparable_name"),
                            "draft_round", "total_snaps")
@@ -107,6 +118,24 @@ def player_comparables(profiles: DataFrame, prospects: DataFrame, metrics=SPEED_
         "gsis_id", "rank", "comparable_id", "comparable_name", "distance", "draft_round", "total_snaps")
 
 
+def nearest_moves(players: np.ndarray, others: np.ndarray, kept: int = COMPARABLES) -> list[tuple[int, int, float]]:
+    """For each row of ``players`` its nearest rows of ``others`` with their distances; of equally near ones the first."""
+    found = []
+    for at in range(0, len(players), COMPARED_AT_ONCE):
+        part = players[at : at + COMPARED_AT_ONCE]
+        apart = np.sqrt(sum((part[:, k, None] - others[:, k]) ** 2 for k in range(others.shape[1])))
+        rounded = np.round(apart, DECIMALS)
+        if len(others) > kept:
+            limit = np.partition(rounded, kept - 1)[:, kept - 1 : kept]
+            tied = rounded == limit
+            nearer = rounded < limit
+            chosen = nearer | (tied & (np.cumsum(tied, axis=1) <= kept - nearer.sum(axis=1, keepdims=True)))
+        else:
+            chosen = np.ones_like(apart, dtype=bool)
+        found += [(at + int(i), int(j), float(apart[i, j])) for i, j in zip(*np.nonzero(chosen))]
+    return found
+
+
 def position_fit(profiles: DataFrame, prospects: DataFrame, metrics=SPEED_PROFILE_METRICS) -> DataFrame:
     """For each tracked prospect, how far it moves from every position group's other players; rank 1 is nearest.
 

@@ -2,6 +2,7 @@
 
 import math
 
+import numpy as np
 import pytest
 
 from fieldpulse.config import DEFAULT_THRESHOLDS, DRILL_FAMILIES, SPEED_PROFILE_METRICS
@@ -121,6 +122,16 @@ def test_comparables_are_the_nearest_earlier_players(spark):
     assert rows == [(1, "3", 3), (2, "2", 2), (3, "4", 4), (4, "1", 1), (5, "5", 5)]
 
 
+def test_nearest_moves_keep_the_first_of_equal_ones():
+    rng = np.random.default_rng(6)
+    players, others = (rng.integers(0, 4, (n, 5)).astype(float) for n in (450, 60))
+    found = {}
+    for i, j, apart in outlook.nearest_moves(players, others):
+        found.setdefault(i, []).append((round(apart, 9), j))
+    for i, player in enumerate(players):
+        assert sorted(found[i]) == sorted((round(math.dist(player, other), 9), j) for j, other in enumerate(others))[:5]
+
+
 def test_statistics_come_back_from_text_unchanged(spark, scratch):
     odd = ["", "NA", " Al ", "a,b", 'say "x"', '"', "back\\slash\\", "two\nlines", "a\r\nb", "\rc\r", "Zoë", "#x", "\ufeffy"]
     people = prospects(spark, [(i, name, 2024, None, None, 0) for i, name in enumerate(odd)]).withColumn(
