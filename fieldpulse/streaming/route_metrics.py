@@ -2,11 +2,11 @@
 
 Every micro-batch (via ``foreachBatch``):
 
-1. appends its raw frames to a frame store partitioned by ``session_id``
-   and a hash bucket of ``gsis_id``;
+1. appends its raw frames to a frame store partitioned by ``session_id``,
+   one file per practice and batch;
 2. recomputes route metrics, with the batch route chain, for exactly the
-   ``(session_id, gsis_id)`` players the batch touched, from all their
-   stored frames: a re-sent frame is removed by the chain's de-duplication
+   ``(session_id, gsis_id)`` players the batch touched, from its frames and
+   those that earlier batches stored for them: a re-sent frame is removed by the chain's de-duplication
    and a late frame falls into its place, possibly splitting or changing
    routes already reported;
 3. writes the recomputed rows and the list of players it recomputed.
@@ -25,14 +25,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
 from fieldpulse.config import DEFAULT_THRESHOLDS, RouteThresholds
 from fieldpulse.operators import routes as RT
 from fieldpulse.sources.schemas import FRAME_COLUMNS, ROUTE_METRICS_COLUMNS, TRACKING_FRAMES
-from fieldpulse.streaming.batches import as_stream_source, committed_attempts, read_batches, write_batch_once
+from fieldpulse.streaming.batches import as_stream_source, read_batches, write_batch_once
 
-BUCKETS = 64
 KEYS_SCHEMA = "session_id string, gsis_id string, batch_id long"
 ROWS_SCHEMA = ("session_id string, gsis_id string, drill_type string, route_id long, frames long, "
                "duration double, avg_speed double, p75_speed double, max_speed double, p95_accel double, "
@@ -40,39 +38,23 @@ ROWS_SCHEMA = ("session_id string, gsis_id string, drill_type string, route_id l
                "waste_ratio double, batch_id long")
 
 
-def _bucket(col: str = "gsis_id"):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(BUCKETS)).cast("int")
-
-
-def _stored_frames(spark: SparkSession, store_root: str, up_to_batch: int, sessions, buckets) -> DataFrame:
-    paths = [p for p in committed_attempts(spark, store_root)
-             if int(os.path.basename(os.path.dirname(p)).split("=", 1)[1]) <= up_to_batch]
-    if not paths:
-        return spark.createDataFrame([], TRACKING_FRAMES)
-    # Folder names are text: a declared schema keeps a session id such as 0012 as it is.
-    schema = StructType([*TRACKING_FRAMES.fields, StructField("session_bucket", IntegerType())])
-    df = spark.read.schema(schema).option("basePath", store_root).parquet(*paths)
-    # session_id and the bucket are partition folders, so these filters prune folders
-    return (df.where(F.col("session_id").isin(sessions) & F.col("session_bucket").isin(buckets))
-            .select(*[F.col(f.name).cast(f.dataType) for f in TRACKING_FRAMES.fields]))
-
-
 def start(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None,
           available_now: bool = True, t: RouteThresholds = DEFAULT_THRESHOLDS):
     store_root = os.path.join(out_dir, "frames")
     rows_root, keys_root = os.path.join(out_dir, "rows"), os.path.join(out_dir, "keys")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.select(*FRAME_COLUMNS).withColumn("session_bucket", _bucket())
-        write_batch_once(spark, batch, store_root, batch_id, partition_by=["session_id", "session_bucket"])
-        touched = batch.select("session_id", "gsis_id", "session_bucket").distinct()
-        # the touched partitions (session, bucket) are a short list, used as static partition filters
-        parts = touched.select("session_id", "session_bucket").distinct().collect()
-        sessions = sorted({r.session_id for r in parts})
-        buckets = sorted({r.session_bucket for r in parts})
-        stored = (_stored_frames(spark, store_root, batch_id, sessions, buckets)
-                  .join(touched.select("session_id", "gsis_id"), ["session_id", "gsis_id"], "left_semi"))
-        routes = RT.route_metrics(stored.select(*FRAME_COLUMNS), t).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        write_batch_once(spark, batch.select(*FRAME_COLUMNS).repartition("session_id"), store_root, batch_id,
+                         partition_by=["session_id"])
+        stored = read_batches(spark, store_root, TRACKING_FRAMES, batch_id, batch_id)
+        touched = stored.select("session_id", "gsis_id").distinct()
+        if batch_id:
+            # session_id is a partition folder, so only the touched practices are read
+            sessions = [r.session_id for r in touched.select("session_id").distinct().collect()]
+            earlier = read_batches(spark, store_root, TRACKING_FRAMES, 0, batch_id - 1)
+            earlier = earlier.where(F.col("session_id").isin(sessions))
+            stored = stored.unionByName(earlier.join(touched, ["session_id", "gsis_id"], "left_semi"))
+        routes = RT.route_metrics(stored, t).withColumn("batch_id", F.lit(batch_id).cast("long"))
         write_batch_once(spark, routes, rows_root, batch_id)
         write_batch_once(spark, touched.select("session_id", "gsis_id",
                                                F.lit(batch_id).cast("long").alias("batch_id")),

@@ -187,6 +187,13 @@ def test_streaming_frame_quality_knows_rows_of_earlier_runs(spark, scratch):
     assert not any("state" in folders for _, folders, _ in os.walk(f"{scratch}/q"))
 
 
+def test_streaming_route_metrics_store_one_file_per_practice_and_batch(spark, data_dir, scratch):
+    frames = f"{data_dir}/sf0.01/tracking_frames.parquet"
+    stream_routes.run_to_completion(spark, frames, f"{scratch}/stream")
+    stored = [name for _, _, names in os.walk(f"{scratch}/stream/frames") for name in names if name.endswith(".parquet")]
+    assert len(stored) == readers.scan_tracking(spark, frames).select("session_id").distinct().count()
+
+
 def test_approximate_player_count_bounds(spark, data_dir):
     d = f"{data_dir}/sf0.1"
     frames = readers.scan_tracking(spark, f"{d}/tracking_frames.parquet")
