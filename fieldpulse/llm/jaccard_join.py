@@ -6,18 +6,17 @@ The join is exact and never writes out all pairs of a large group:
 1. Documents with equal sets form one class; only classes are compared.
 2. A class that owns more shingles than a link can leave unmatched has no partner. Looking
    at a fixed slice of the hash space, one and a half times what a link can leave unmatched,
-   drops most classes.
-3. The remaining classes order their shingles from rare to common. Linked classes share
-   their first common shingles early in that order. Small sets are found by enumerating the
-   two-shingle subsets there; large ones by scanning the inverted list of each shingle. The
-   size between the two is where a subset enumeration starts to cost more than the lists.
+   drops many classes. A slice three times as large then drops most of the others.
+3. The remaining classes order their shingles from rare to common. Linked classes share one
+   of the first common shingles in that order, so they meet in the bucket of that shingle.
 4. In each bucket all classes are first compared with the least edited one. Only classes
-   that this leaves in different components are then compared with each other.
+   that this leaves in different components are then compared with each other. A bucket with
+   very many of them is first split by a second shingle that linked classes share.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldpulse.llm.components import connected_components
@@ -26,8 +25,8 @@ from fieldpulse.session import checkpoint_reliably
 
 #: So many ids, of 8 to 24 bytes each, may be sent to every executor; more are joined by a shuffle.
 MAX_BROADCAST_IDS = 5_000_000
-#: A subset is a row that is written and shuffled; it costs about as much as so many comparisons in a list.
-SUBSET_COST = 20
+#: The rows that splitting a bucket writes for each class cost about as much as comparing it with so many others.
+SUBSET_COST = 5_000
 #: Words of 64 bits that sum up a set's common shingles. A power of two, 256 at most.
 MARK_WORDS = 16
 
@@ -51,14 +50,13 @@ def near_duplicate_groups(
         raise ValueError("threshold_pct must lie between 50 and 100")
     sets = shingle_sets(docs, shingle_words)
     slice_pct = min(99, 3 * max(5, 100 - threshold_pct) // 2)
-    edge = -(2**63) + 2**64 * slice_pct // 100
     digests = checkpoint_reliably(sets.select(
         "doc_id",
         "text_hash",
         "n_shingles",
         F.xxhash64("shingles").alias("key_a"),
         F.xxhash64(F.lit(1), "shingles").alias("key_b"),
-        F.filter("shingles", lambda x: x < F.lit(edge)).alias("slice"),
+        _slice(slice_pct).alias("slice"),
     ))
     key = ["n_shingles", "key_a", "key_b"]
     classes = (
@@ -72,7 +70,8 @@ def near_duplicate_groups(
         .where("rows > 1")
     )
     classes = _with_own_ids(classes, repeated.where("several"))
-    partnered = broadcast_if_small(checkpoint_reliably(_possibly_linked(classes, threshold_pct)))
+    partnered = _possibly_linked(classes, threshold_pct).select("id", "doc_id", "key_a")
+    partnered = broadcast_if_small(checkpoint_reliably(partnered))
     chosen = docs.select("doc_id", "text").join(partnered, "doc_id")
     full = shingle_sets(chosen, shingle_words, "id", "key_a").withColumnRenamed("n_shingles", "n")
     if not repeated.isEmpty():
@@ -80,7 +79,9 @@ def near_duplicate_groups(
         own = F.when(F.xxhash64("shingles") == F.col("key_a"), F.struct("n", "shingles"))
         full = full.groupBy("id").agg(F.max(own).alias("own")).select("id", "own.*")
     full = checkpoint_reliably(full.select("id", "n", "shingles"))
-    roots = _components(full, threshold_pct)
+    larger = full.select("id", F.col("n").alias("n_shingles"), _slice(min(99, 3 * slice_pct)).alias("slice"))
+    partnered = broadcast_if_small(checkpoint_reliably(_possibly_linked(larger, threshold_pct).select("id")))
+    roots = _components(full.join(partnered, "id", "left_semi"), threshold_pct)
     firsts = classes.select(*key, "id", "doc_id").join(
         roots.withColumnRenamed("node", "id"), "id", "left"
     )
@@ -128,13 +129,19 @@ def shingle_sets(docs: DataFrame, shingle_words: int, *keep: str) -> DataFrame:
     return hashed.select("doc_id", "text_hash", *keep, F.size("shingles").alias("n_shingles"), "shingles")
 
 
+def _slice(pct: int) -> Column:
+    """The shingles in the lowest `pct` percent of the hash space."""
+    edge = -(2**63) + 2**64 * pct // 100
+    return F.filter("shingles", lambda x: x < F.lit(edge))
+
+
 def _needed(n: Column, pct: int) -> Column:
     """Shingles that a set of `n` shares at least with any set it links to."""
     return F.floor((n * pct + 99) / 100)
 
 
 def _possibly_linked(classes: DataFrame, pct: int) -> DataFrame:
-    """`id`, `doc_id` and `key_a` of classes that do not own more shingles than a link may leave unmatched."""
+    """The classes that do not own more shingles of their `slice` than a link may leave unmatched, without the slice."""
     owned = (
         classes.select("id", F.explode("slice").alias("shingle"))
         .groupBy("shingle")
@@ -144,17 +151,16 @@ def _possibly_linked(classes: DataFrame, pct: int) -> DataFrame:
         .agg(F.count("*").alias("owned"))
     )
     return (
-        classes.select("id", "doc_id", "key_a", "n_shingles")
+        classes.drop("slice")
         .join(owned, "id", "left")
         .where(F.coalesce("owned", F.lit(0)) <= F.col("n_shingles") - _needed(F.col("n_shingles"), pct))
-        .select("id", "doc_id", "key_a")
     )
 
 
 def _components(full: DataFrame, pct: int) -> DataFrame:
     """Connected components over classes `(id, n, shingles)`, as `(node, root)`."""
     ranked = checkpoint_reliably(_ranked(full, pct))
-    buckets = checkpoint_reliably(_buckets(ranked, pct))
+    buckets = checkpoint_reliably(_buckets(ranked))
     central = buckets.groupBy("bucket").agg(
         F.min(F.struct("own_share", "id", "n", "own")).alias("hub"), F.count("*").alias("members")
     )
@@ -179,9 +185,9 @@ def _ranked(full: DataFrame, pct: int) -> DataFrame:
     number of sets that hold them, then by hash, the same for all classes.
     """
     held = full.select("id", "n", F.explode("shingles").alias("shingle"))
-    shared = held.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1")
     return (
-        held.join(shared, "shingle")
+        held.withColumn("sets", F.count("*").over(Window.partitionBy("shingle")))
+        .where("sets > 1")
         .groupBy("id", "n")
         .agg(F.sort_array(F.collect_list(F.struct("sets", "shingle"))).alias("common"))
         .withColumn("own", F.col("n") - F.size("common"))
@@ -201,61 +207,10 @@ def _ranked(full: DataFrame, pct: int) -> DataFrame:
     )
 
 
-def _buckets(ranked: DataFrame, pct: int) -> DataFrame:
-    """`(bucket, id, n, own, own_share)`: where classes that may link meet."""
-    lists = ranked.select(
-        *_MEMBER, F.explode(F.slice("first", F.lit(1), F.col("spare") + 1)).alias("bucket")
-    )
-    subsets = F.flatten(
-        F.transform(
-            F.sequence(F.lit(1), F.size("first") - 1),
-            lambda j: F.transform(
-                F.slice("first", F.lit(1), j),
-                lambda x: F.xxhash64(
-                    F.least(x, F.col("first")[j]), F.greatest(x, F.col("first")[j])
-                ),
-            ),
-        )
-    )
-    boundary = _cheapest_boundary(ranked, lists)
-    pairs = ranked.where((F.col("n") < boundary) & (F.size("first") > 1)).select(
-        *_MEMBER, F.explode(subsets).alias("bucket")
-    )
-    # Sets below the boundary also enter the lists if a set above it can link to them.
-    reached = lists.where(F.col("n") * 100 >= boundary * pct)
-    return pairs.withColumn("bucket", F.struct(F.lit(2).alias("of"), "bucket")).unionByName(
-        reached.withColumn("bucket", F.struct(F.lit(1).alias("of"), "bucket"))
-    )
-
-
-#: What a bucket holds of each class.
-_MEMBER = ["id", "n", "own", "own_share"]
-
-
-def _cheapest_boundary(ranked: DataFrame, lists: DataFrame) -> int:
-    """The set size from which scanning lists costs less than enumerating subsets.
-
-    The cost of a list entry is the number of sets in its list, that of a subset `SUBSET_COST`. Sizes
-    are binned by tenths of their logarithm, so few rows reach the driver.
-    """
-    size_bin = F.floor(10 * F.log("n")).alias("bin")
-    lengths = lists.groupBy("bucket").agg(F.count("*").alias("sets"))
-    scans = lists.join(lengths, "bucket").groupBy(size_bin).agg(F.sum("sets").alias("scan"))
-    subsets = F.size("first") * (F.size("first") - 1) / 2
-    costs = (
-        ranked.groupBy(size_bin)
-        .agg(F.sum(SUBSET_COST * subsets).alias("enumerate"), F.min("n").alias("least"))
-        .join(scans, "bin", "left")
-        .orderBy("bin")
-        .collect()
-    )
-    total = best = sum(row["scan"] or 0 for row in costs)
-    boundary = 0
-    for row, above in zip(costs, costs[1:] + [None]):
-        total += row["enumerate"] - (row["scan"] or 0)
-        if total < best:
-            best, boundary = total, above["least"] if above else 2**31 - 1
-    return boundary
+def _buckets(ranked: DataFrame) -> DataFrame:
+    """`(id, n, own, own_share, bucket)`: classes that may link meet in the bucket of a common shingle."""
+    first = F.slice("first", F.lit(1), F.col("spare") + 1)
+    return ranked.select("id", "n", "own", "own_share", F.explode(first).alias("bucket"))
 
 
 def _may_link(n: Column, own: Column, m: Column, own_m: Column, pct: int) -> Column:
@@ -289,7 +244,9 @@ def _across(buckets: DataFrame, roots: DataFrame, ranked: DataFrame, pct: int) -
     """Pairs that meet in a bucket, lie in different components and may still link.
 
     In each bucket the classes outside the hub's component are compared with all members,
-    so a bucket whose classes are already connected costs nothing.
+    so a bucket whose classes are already connected costs nothing. If there are more than
+    `SUBSET_COST` outside, each class goes on to the buckets of that shingle and a later one
+    of its first shingles. Linked classes share two of those, in the same order.
     """
     labelled = buckets.join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn(
         "root", F.coalesce("root", "id")
@@ -299,15 +256,21 @@ def _across(buckets: DataFrame, roots: DataFrame, ranked: DataFrame, pct: int) -
         F.min("root").alias("low"),
         F.max("root").alias("high"),
     )
-    mixed = checkpoint_reliably(
-        labelled.join(main.where("low < high"), "bucket").join(ranked.select("id", "marks"), "id")
-    )
+    mixed = labelled.join(main.where("low < high"), "bucket")
+    mixed = checkpoint_reliably(mixed.join(ranked.select("id", "first", "marks"), "id"))
+    outside = mixed.where("root <> main").groupBy("bucket").agg(F.count("*").alias("outside"))
+    crowded = broadcast_if_small(checkpoint_reliably(outside.where(F.col("outside") > SUBSET_COST)))
+    place = F.array_position("first", F.col("bucket")).cast("int")
+    later = F.slice("first", place + 1, F.size("first"))
+    second = F.when(F.col("outside").isNotNull(), later).otherwise(F.array(F.lit(0).cast("long")))
+    mixed = mixed.join(crowded, "bucket", "left").withColumn("second", F.explode(second)).drop("first", "outside")
     left = mixed.where("root <> main").alias("l")
     right = mixed.alias("r")
     return (
         left.join(
             right,
             (F.col("l.bucket") == F.col("r.bucket"))
+            & (F.col("l.second") == F.col("r.second"))
             & (F.col("l.root") != F.col("r.root"))
             & ((F.col("r.root") == F.col("r.main")) | (F.col("l.id") < F.col("r.id")))
             & _may_link(F.col("l.n"), F.col("l.own"), F.col("r.n"), F.col("r.own"), pct)
@@ -320,12 +283,16 @@ def _across(buckets: DataFrame, roots: DataFrame, ranked: DataFrame, pct: int) -
 
 def _linked(pairs: DataFrame, full: DataFrame, pct: int) -> DataFrame:
     """The pairs `(a, b)` whose sets reach the threshold, counted exactly."""
-    left = full.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("shingles").alias("set_a"))
-    right = full.select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("shingles").alias("set_b"))
+    pairs = broadcast_if_small(checkpoint_reliably(pairs))
+
+    def sets_of(side: str) -> DataFrame:
+        named = full.select(F.col("id").alias(side), F.col("n").alias(f"n_{side}"), F.col("shingles").alias(f"set_{side}"))
+        return named.join(pairs, side, "left_semi")
+
     both = F.size(F.array_intersect("set_a", "set_b"))
     return (
-        pairs.join(left, "a")
-        .join(right, "b")
+        pairs.join(sets_of("a"), "a")
+        .join(sets_of("b"), "b")
         .withColumn("both", both)
         .where(F.col("both") * 100 >= (F.col("n_a") + F.col("n_b") - F.col("both")) * pct)
         .select("a", "b")
