@@ -78,3 +78,27 @@ def test_each_text_of_a_repeated_id_is_compared(spark):
         (3, 7, 3), (5, 1, 5), (5, 6, 5), (5, 7, 3), (5, 7, 3), (7, 0, 7), (7, 1, 5), (9, 6, 5)
     ]
     assert len({r.group for r in found if r.component_id == 5}) == 2
+
+
+def test_a_class_takes_few_places_among_many_near_copies(spark, monkeypatch):
+    """Texts made up for the test: copies of one text, each with so many own edits that only some of them link."""
+    rng = random.Random(5)
+    rows = []
+    for i in range(60):
+        words = [f"w{k}" for k in range(120)]
+        for _ in range(4):
+            words[rng.randrange(120)] = f"x{rng.randrange(8)}"
+        rows.append((i, " ".join(words), ""))
+    monkeypatch.setattr(jaccard_join, "SUBSET_COST", 0.01)
+    places = []
+    across = jaccard_join._across
+
+    def counted(buckets, roots, ranked, pct):
+        spare = {r.id: r.spare for r in ranked.select("id", "spare").collect()}
+        places.extend((r["count"], spare[r.id] + 1) for r in buckets.groupBy("id").count().collect())
+        return across(buckets, roots, ranked, pct)
+
+    monkeypatch.setattr(jaccard_join, "_across", counted)
+    found = near_duplicate_groups(spark.createDataFrame(rows, SCHEMA), 80, 5)
+    assert sorted(tuple(r)[:3] for r in found.collect()) == _groups(rows, 80, 5)
+    assert places and all(taken <= most for taken, most in places)
