@@ -11,10 +11,15 @@ from pyspark.sql import functions as F
 CELL_SIZES = (1, 2, 4, 8, 16, 32)
 
 
-def player_cells(frames_of_routes: DataFrame) -> DataFrame:
-    """Per player and square yard: ``frames`` and the sum of their ``speed``. A point on an edge belongs to the higher square."""
-    return frames_of_routes.groupBy("gsis_id", F.floor("x_s").alias("x"), F.floor("y_s").alias("y")).agg(
+def player_cells(frames_of_routes: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Per player and square yard: ``frames`` and the sum of their ``speed``. A point on an edge belongs to the higher square.
+
+    With ``tasks``, the squares are dealt over so many tasks by player. :func:`field_occupancy` then forms each
+    player's larger squares there, in memory that does not grow if ``tasks`` grows with the frames.
+    """
+    cells = frames_of_routes.groupBy("gsis_id", F.floor("x_s").alias("x"), F.floor("y_s").alias("y")).agg(
         F.count(F.lit(1)).alias("frames"), F.sum("speed").alias("speed"))
+    return cells.repartition(tasks, "gsis_id") if tasks else cells
 
 
 def field_occupancy(cells: DataFrame, cell_sizes: Sequence[int] = CELL_SIZES) -> DataFrame:

@@ -84,11 +84,15 @@ def player_drive_frames(frames: DataFrame, thresholds: RouteThresholds = DEFAULT
     not; for a Parquet table the count comes from the file footers. There are
     at least two, as a single partition would keep all later steps in one task.
     """
-    tasks = 2 + frames.count() // FRAMES_PER_TASK
-    chosen = _chosen_drive_rows(frames, thresholds, players).repartition(tasks, *PLAYER_KEY)
+    chosen = _chosen_drive_rows(frames, thresholds, players).repartition(task_count(frames), *PLAYER_KEY)
     return _drop_copies_and_parse(chosen)
 
 
+def task_count(frames: DataFrame) -> int:
+    """How many tasks share work that grows with the raw ``frames``."""
+    return 2 + frames.count() // FRAMES_PER_TASK
+
+
 def _chosen_drive_rows(frames: DataFrame, thresholds: RouteThresholds | None, players) -> DataFrame:
     drills = thresholds.drills if thresholds is not None else DRIVE_DRILLS
     chosen = frames.select(*FRAME_COLUMNS).where(match_drill_family("drill_type", drills))

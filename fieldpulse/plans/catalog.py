@@ -459,7 +459,8 @@ def correlation_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def field_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where on the field each position group ran and how fast, at six zoom levels."""
-    cells = field_map.player_cells(RT.route_frames(_annotated(spark, tables_dir)))
+    tasks = FR.task_count(_frames(spark, tables_dir))
+    cells = field_map.player_cells(RT.route_frames(_annotated(spark, tables_dir)), tasks)
     return field_map.field_occupancy(_grouped(spark, tables_dir, cells))
 
 

@@ -99,3 +99,11 @@ def test_squares_add_up_to_the_larger_ones(spark):
     for (size, x, y), r in found.items():
         inside[size * 2, x // 2, y // 2] += r.frames
     assert all(found[cell].frames == frames for cell, frames in inside.items() if cell[0] <= 32)
+
+
+def test_squares_of_many_players_are_counted_in_as_many_tasks_as_asked(spark):
+    points = [(str(i % 40), float(i % 90) - 9.5, float(i % 70), 1.0 + i % 5) for i in range(3000)]
+    frames = spark.createDataFrame(points, "gsis_id string, x_s double, y_s double, speed double")
+    dealt = field_map.player_cells(frames, tasks=13)
+    assert dealt.rdd.getNumPartitions() == 13
+    assert sorted(dealt.collect()) == sorted(field_map.player_cells(frames).collect())
