@@ -20,13 +20,20 @@ def listed_players(sheets: DataFrame, groups) -> DataFrame:
     return chosen.select(normalize_player_id("college_gsis_id").alias("gsis_id")).distinct()
 
 
-def receiver_separation(frames_of_routes: DataFrame, annotated: DataFrame, sheets: DataFrame) -> DataFrame:
+def receiver_separation(frames_of_routes: DataFrame, annotated: DataFrame, sheets: DataFrame,
+                        tasks: int | None = None) -> DataFrame:
     """One row per retained route of a receiver: mean, least and last distance to the nearest defender.
 
     Time is cut into slots of twice ``SAME_MOMENT``. A receiver's frame looks into the one or two
     slots that its moment touches, so the join is by practice and slot: what meets there is
     bounded by the players on the field, whoever holds most of the frames.
+
+    With ``tasks``, the moments and then the routes are dealt over so many tasks. The memory of one
+    does not grow if ``tasks`` grows with the frames.
     """
+    def dealt(rows, *keys):
+        return rows.repartition(tasks, *keys) if tasks else rows
+
     micros, slot = F.unix_micros("ts"), 2 * SAME_MOMENT
     defenders = (annotated.where(F.col("x_s").isNotNull() & F.col("y_s").isNotNull())
                  .join(listed_players(sheets, DEFENDER_GROUPS), "gsis_id", "left_semi")
@@ -36,11 +43,14 @@ def receiver_separation(frames_of_routes: DataFrame, annotated: DataFrame, sheet
     receivers = (frames_of_routes.join(listed_players(sheets, RECEIVER_GROUPS), "gsis_id", "left_semi")
                  .select(*ROUTE_KEY, "ts", "x_s", "y_s", F.explode(touched).alias("slot")))
     apart = F.sqrt((F.col("x_s") - F.col("x_d")) ** 2 + (F.col("y_s") - F.col("y_d")) ** 2)
+    moment = ("session_id", "slot")
     together = ((F.col("r.session_id") == F.col("d.session_id")) & (F.col("r.slot") == F.col("d.slot"))
                 & (F.col("r.gsis_id") != F.col("d.defender"))
                 & (F.abs(F.unix_micros("r.ts") - F.col("d.at")) <= SAME_MOMENT))
-    met = receivers.alias("r").join(defenders.alias("d"), together, "left").select("r.*", "x_d", "y_d")
-    return (met.groupBy(*ROUTE_KEY, "ts").agg(F.min(apart).alias("separation"))
+    met = (dealt(receivers, *moment).alias("r").join(dealt(defenders, *moment).alias("d"), together, "left")
+           .select("r.*", "x_d", "y_d"))
+    nearest = met.groupBy(*ROUTE_KEY, "ts", "slot").agg(F.min(apart).alias("separation"))
+    return (dealt(nearest, *ROUTE_KEY).groupBy(*ROUTE_KEY, "ts").agg(F.min("separation").alias("separation"))
             .groupBy(*ROUTE_KEY)
             .agg(F.count(F.lit(1)).alias("frames"), F.count("separation").alias("covered_frames"),
                  F.avg("separation").alias("mean_separation"), F.min("separation").alias("min_separation"),

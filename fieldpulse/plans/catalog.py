@@ -418,7 +418,8 @@ def route_retention_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def receiver_separation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far the nearest defender was from each receiver during and at the end of every route."""
     annotated = _annotated(spark, tables_dir)
-    return coverage.receiver_separation(RT.route_frames(annotated), annotated, _sheets(spark, tables_dir))
+    tasks = FR.task_count(_frames(spark, tables_dir))
+    return coverage.receiver_separation(RT.route_frames(annotated), annotated, _sheets(spark, tables_dir), tasks)
 
 
 def route_shape_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:

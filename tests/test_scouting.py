@@ -72,6 +72,15 @@ def test_separation_is_to_the_nearest_other_defender(spark):
     assert found["1"].end_separation == 3.0
 
 
+def test_separations_are_found_in_as_many_tasks_as_asked(spark):
+    sheets = spark.createDataFrame([(1, "A", "WR"), (2, "B", "DS")], schemas.POSITION_SHEETS)
+    frames = annotated(spark, track(40, player="1") + track(40, player="2", x=lambda i: 0.1 * i))
+    kept = routes.route_frames(frames)
+    found = coverage.receiver_separation(kept, frames, sheets, tasks=13)
+    assert found.rdd.getNumPartitions() == 13
+    assert found.collect() == coverage.receiver_separation(kept, frames, sheets).collect() != []
+
+
 def test_shapes_start_with_a_positive_turn(spark):
     def bent(i):  # ten steps along x, then along -y
         return (0.5 * min(i, 15), -0.5 * max(0, i - 15))
