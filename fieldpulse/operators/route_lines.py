speed_change_points: find the phases of each route once

Symptom: speed_change_points used 3391 CPU seconds per GB of frames, 2470 of them in Python.
Evidence: The plan ran the Python function twice per route, first to filter out routes without phases and then for the result.
Fix: Use the outer form of posexplode, which needs no such filter. Every route has a phase, so the rows stay the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2254 -> 1191 s, shuffle 1.33 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 13 -> 22 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 13667 -> 5845 s, shuffle 8.02 -> 8.02 GB, spill 0.00 -> 0.00 GB, read 3.99 -> 3.99 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1492 -> 1049 s, shuffle 1.37 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -35,7 +35,8 @@ def speed_change_points(frames_of_routes: DataFrame, phase_cost: float = PHASE_C
               .agg(F.sort_array(F.collect_list(F.struct("ts", "speed"))).alias("frames"))
               .withColumn("ends", ends("frames.speed")))
     begin = F.when(F.col("i") == 0, 0).otherwise(F.get("ends", F.col("i") - 1))
-    phases = (routes.select(*ROUTE_KEY, "frames", "ends", F.posexplode("ends").alias("i", "end"))
+    # Every route has a phase, so the outer form adds no row. The plain one finds all phases twice, to filter by them first.
+    phases = (routes.select(*ROUTE_KEY, "frames", "ends", F.posexplode_outer("ends").alias("i", "end"))
               .withColumn("phase", F.slice("frames", begin + 1, F.col("end") - begin)))
 
     def mean(phase):

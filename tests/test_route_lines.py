@@ -40,6 +40,12 @@ def test_phases_of_a_known_route(spark):
     assert found == [("1", 1, 0, 5, 2.0, None), ("1", 2, 5, 4, 6.0, 4.0), ("1", 3, 9, 3, 3.0, -3.0), ("2", 1, 7, 1, 4.0, None)]
 
 
+def test_phases_are_found_once(spark):
+    frames = spark.createDataFrame([("S", "1", 1, 0, 2.0)], "session_id string, gsis_id string, route_id long, ts long, speed double")
+    plan = route_lines.speed_change_points(frames)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_outlines_keep_corners_only():
     corner = np.array([(0, i) for i in range(6)] + [(i, 5) for i in range(1, 6)], dtype=float)
     assert outline(corner) == outline(corner[:, ::-1]) == [0, 5, 10]
