speed_change_points: cut many routes into phases at once

Symptom: speed_change_points used 1953 CPU seconds per GB of frames, more than half of them (1060) in Python.
Evidence: For every frame of every route Python ran a dozen numpy calls on a few dozen numbers, so the calls cost more than the sums.
Fix: Stack routes of similar length in blocks of 20,000 numbers and take each step for the whole block. The cuts are the same on all 5,847 routes of the 0.7 million frame table.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2254 -> 1191 s, shuffle 1.33 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 13 -> 22 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 13667 -> 5845 s, shuffle 8.02 -> 8.02 GB, spill 0.00 -> 0.00 GB, read 3.99 -> 3.99 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1492 -> 1049 s, shuffle 1.37 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -15,6 +15,8 @@ from fieldpulse.operators.routes import ROUTE_KEY
 
 #: What one more phase costs, in squared yards per second.
 PHASE_COST = 1.0
+#: Routes are cut together until they have so many speeds, some 160 kB.
+BLOCK_VALUES = 20_000
 #: A point this close to the drawn line, in yards, is left out.
 TOLERANCE = 0.25
 #: Costs and distances that agree to so many decimals are equal.
@@ -29,7 +31,7 @@ def speed_change_points(frames_of_routes: DataFrame, phase_cost: float = PHASE_C
     """
     @F.pandas_udf("array<int>")
     def ends(speeds: pd.Series) -> pd.Series:
-        return speeds.map(lambda values: phase_ends(np.asarray(values, dtype=float), phase_cost))
+        return pd.Series(phase_ends_of_routes([np.asarray(values, dtype=float) for values in speeds], phase_cost))
 
     routes = (frames_of_routes.groupBy(*ROUTE_KEY)
               .agg(F.sort_array(F.collect_list(F.struct("ts", "speed"))).alias("frames"))
@@ -54,25 +56,55 @@ def speed_change_points(frames_of_routes: DataFrame, phase_cost: float = PHASE_C
 def phase_ends(speeds: np.ndarray, phase_cost: float = PHASE_COST) -> list[int]:
     """How many values lie before the end of each phase of the cheapest cut.
 
-    Works backwards: the best cut from each value on follows from those that start later.
     Of equally cheap cuts one with fewer phases wins, then the one whose first differing phase ends earlier.
     """
-    n = len(speeds)
-    centred = speeds - speeds.mean() if n else speeds
-    sums, squares = (np.concatenate([[0.0], np.cumsum(v)]) for v in (centred, centred**2))
-    cost, phases, end = np.zeros(n + 1), np.zeros(n + 1, dtype=int), np.zeros(n + 1, dtype=int)
-    for i in reversed(range(n)):
-        size = np.arange(1, n - i + 1)
-        within = squares[i + 1 :] - squares[i] - (sums[i + 1 :] - sums[i]) ** 2 / size
-        total = np.maximum(within, 0) + phase_cost + cost[i + 1 :]
+    return phase_ends_of_routes([speeds], phase_cost)[0]
+
+
+def phase_ends_of_routes(routes: list[np.ndarray], phase_cost: float = PHASE_COST) -> list[list[int]]:
+    """The :func:`phase_ends` of each route. Routes of similar length are cut together, in blocks of limited size."""
+    found: list[list[int]] = [[] for _ in routes]
+    waiting = sorted((i for i, speeds in enumerate(routes) if len(speeds)), key=lambda i: -len(routes[i]))
+    while waiting:
+        count = max(1, BLOCK_VALUES // len(routes[waiting[0]]))
+        block, waiting = waiting[:count], waiting[count:]
+        for i, ends in zip(block, _cut_block([routes[i] for i in block], phase_cost)):
+            found[i] = ends
+    return found
+
+
+def _cut_block(routes: list[np.ndarray], phase_cost: float) -> list[list[int]]:
+    """Cuts routes that are stacked as the rows of a table and all end in its last column.
+
+    Works backwards: the best cut from each column on follows from those that start later. So what
+    fills the front of a shorter route has no part in its cut.
+    """
+    width = max(map(len, routes))
+    centred = np.zeros((len(routes), width))
+    for row, speeds in zip(centred, routes):
+        row[width - len(speeds) :] = speeds - speeds.mean()
+    if np.isnan(centred).any():
+        raise ValueError("every frame of a route needs a speed to cut it into phases")
+    sums, squares = (np.pad(np.cumsum(v, axis=1), ((0, 0), (1, 0))) for v in (centred, centred**2))
+    cost = np.zeros((len(routes), width + 1))
+    phases, end = np.zeros(cost.shape, dtype=int), np.zeros(cost.shape, dtype=int)
+    each = np.arange(len(routes))
+    for i in reversed(range(width)):
+        size = np.arange(1, width - i + 1)
+        within = squares[:, i + 1 :] - squares[:, [i]] - (sums[:, i + 1 :] - sums[:, [i]]) ** 2 / size
+        total = np.maximum(within, 0) + phase_cost + cost[:, i + 1 :]
         rounded = np.round(total, DECIMALS)
-        best = np.flatnonzero(rounded == rounded.min())
-        first = best[np.argmin(phases[i + 1 + best])]
-        cost[i], phases[i], end[i] = total[first], phases[i + 1 + first] + 1, i + 1 + first
-    found, at = [], 0
-    while at < n:
-        at = int(end[at])
-        found.append(at)
+        cheapest = rounded == rounded.min(axis=1, keepdims=True)
+        first = np.where(cheapest, phases[:, i + 1 :], width).argmin(axis=1)
+        cost[:, i], phases[:, i], end[:, i] = total[each, first], phases[each, i + 1 + first] + 1, i + 1 + first
+    found = []
+    for speeds, next_end in zip(routes, end):
+        start = at = width - len(speeds)
+        ends = []
+        while at < width:
+            at = int(next_end[at])
+            ends.append(at - start)
+        found.append(ends)
     return found
 
 

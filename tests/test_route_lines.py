@@ -32,6 +32,18 @@ def test_phases_equal_the_cheapest_of_all_cuts():
     assert phase_ends(np.full(500, 0.1)) == [500]
 
 
+def test_routes_cut_together_equal_routes_cut_alone(monkeypatch):
+    rng = np.random.default_rng(7)
+    routes = [rng.integers(0, 5, n) * 0.5 for n in [*rng.integers(1, 10, 60), 0, 1, 9]]
+    alone = [every_cut(speeds) if len(speeds) else [] for speeds in routes]
+    for values in (1, 25, 20_000):
+        monkeypatch.setattr(route_lines, "BLOCK_VALUES", values)
+        assert route_lines.phase_ends_of_routes(routes) == alone
+    assert route_lines.phase_ends_of_routes([]) == []
+    with pytest.raises(ValueError):
+        route_lines.phase_ends_of_routes([np.array([1.0, 2.0]), np.array([np.nan, 1.0])])
+
+
 def test_phases_of_a_known_route(spark):
     speeds = [2.0] * 5 + [6.0] * 4 + [3.0] * 3
     frames = spark.createDataFrame([("S", "1", 1, i, v) for i, v in enumerate(speeds)] + [("S", "2", 1, 7, 4.0)],
