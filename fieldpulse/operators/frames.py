@@ -12,6 +12,8 @@ from fieldpulse.sources.schemas import FRAME_COLUMNS
 PLAYER_KEY = ("session_id", "gsis_id")
 #: Frames that one task of the route chain takes on average; sorted and with all derived columns they need some 100 MB.
 FRAMES_PER_TASK = 100_000
+#: Frames that one task classifies on average. It only counts copies, so it takes more of them.
+CLASSIFIED_PER_TASK = 250_000
 
 STATUS_OK = "ok"
 STATUS_BAD_TIME = "bad_time"
@@ -43,9 +45,12 @@ def classify_frames(frames: DataFrame) -> DataFrame:
     """Every raw row with its status: ``bad_time``, ``no_position``, ``duplicate`` or ``ok`` (first match).
 
     Of identical rows with a good time and position one is ``ok`` and the rest
-    are ``duplicate``.
+    are ``duplicate``. Nearly all rows are distinct, so to count copies is to
+    hold the rows. They are dealt out first, by columns that copies share, over
+    tasks whose number grows with the frames: none holds more as the table grows.
     """
-    copies = count_copies(frames).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    dealt = frames.repartition(task_count(frames, CLASSIFIED_PER_TASK), *FRAME_COLUMNS[:4])
+    copies = count_copies(dealt).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
     resent = (F.col("status") == STATUS_OK) & (F.col("_copy") > 1)
     return copies.select(*FRAME_COLUMNS[:4], "ts_parsed", *FRAME_COLUMNS[4:],
                          F.when(resent, F.lit(STATUS_DUPLICATE)).otherwise(F.col("status")).alias("status"))
@@ -88,9 +93,9 @@ def player_drive_frames(frames: DataFrame, thresholds: RouteThresholds = DEFAULT
     return _drop_copies_and_parse(chosen)
 
 
-def task_count(frames: DataFrame) -> int:
+def task_count(frames: DataFrame, per_task: int | None = None) -> int:
     """How many tasks share work that grows with the raw ``frames``."""
-    return 2 + frames.count() // FRAMES_PER_TASK
+    return 2 + frames.count() // (per_task or FRAMES_PER_TASK)
 
 
 def _chosen_drive_rows(frames: DataFrame, thresholds: RouteThresholds | None, players) -> DataFrame:

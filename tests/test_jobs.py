@@ -138,6 +138,14 @@ def test_copies_are_counted_by_status(spark):
     assert FR.classify_frames(many).where("status = 'duplicate'").count() == 999_999
 
 
+def test_tasks_that_count_copies_grow_with_the_frames(spark, data_dir, monkeypatch):
+    frames = readers.scan_tracking(spark, f"{data_dir}/sf0.001/tracking_frames.parquet")
+    assert frames.count() > 4000
+    monkeypatch.setattr(FR, "CLASSIFIED_PER_TASK", 400)
+    per_task = FR.classify_frames(frames).groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert len(per_task) > 10 and max(r["count"] for r in per_task) < 800
+
+
 def test_a_player_on_two_sheets_counts_in_both(spark):
     """Made-up sheets; one of them is not among the usual ten."""
     sheets = spark.createDataFrame([(1, "A", "WR"), (1, "A", "QB"), (1, "A", "QB"), (None, "B", "WR")],
