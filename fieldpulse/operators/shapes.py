route_shape_clusters: find turns with one sort of the frames

Symptom: route_shape_clusters used 1942 CPU seconds per GB of frames, nearly all in the JVM.
Evidence: With warm code on 7.0 million frames, the routes took 92 CPU seconds and the search for turns in them another 41. It sorted the frames a second time, by path, and numbered and grouped every frame, also those that go straight.
Fix: Number paths and turns along the drill, whose order the frames already have, and drop straight frames before numbering the turns. A path's first frame stays, so paths without turns still count.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1629 -> 1098 s, shuffle 1.34 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 31 -> 20 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 7250 -> 4898 s, shuffle 8.08 -> 8.08 GB, spill 0.00 -> 0.00 GB, read 3.99 -> 3.99 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1506 -> 842 s, shuffle 1.38 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -16,18 +16,22 @@ STRAIGHT = "straight"
 
 
 def path_shapes(frames_of_routes: DataFrame) -> DataFrame:
-    """Each path's player and ``turns``: the sizes of its turns in order, in degrees, the first one positive."""
+    """Each path's player and ``turns``: the sizes of its turns in order, in degrees, the first one positive.
+
+    Paths and turns are numbered along the drill, so one sort of the frames serves every step.
+    """
     drill = Window.partitionBy(*DRILL_KEY).orderBy("ts")
     micros = F.unix_micros("ts")
     starts = F.coalesce(micros - F.lag(micros).over(drill) > MAX_PAUSE * 1e6, F.lit(True))
     path = [*DRILL_KEY, "path"]
-    along = Window.partitionBy(*path).orderBy("ts")
     sign = F.signum("angle")
-    turned = (frames_of_routes.select(*DRILL_KEY, "ts", "x_s", "y_s", starts.cast("int").alias("starts"))
-              .withColumn("path", F.sum("starts").over(drill))
-              .withColumn("angle", _turn(along))
-              .withColumn("run_starts", F.coalesce(sign != F.lag(sign).over(along), F.lit(True)).cast("int"))
-              .withColumn("run", F.sum("run_starts").over(along)))
+    turned = (frames_of_routes.select(*DRILL_KEY, "ts", "x_s", "y_s", starts.alias("starts"))
+              .withColumn("path", F.sum(F.col("starts").cast("int")).over(drill))
+              .withColumn("angle", _turn(drill))
+              .withColumn("run_starts", (F.col("starts") | (sign != F.lag(sign).over(drill))).cast("int"))
+              # Frames that go straight only part the turns. A path's first frame stays, for paths without any.
+              .where(F.col("starts") | (F.col("angle") != 0))
+              .withColumn("run", F.sum("run_starts").over(drill)))
     runs = turned.groupBy(*path, "run").agg(F.max_by("angle", F.abs("angle")).alias("size"))
     ordered = F.array_sort(F.collect_list(F.when(F.col("size") != 0, F.struct("run", "size"))))
     return (runs.groupBy(*path).agg(ordered.getField("size").alias("sizes"))
@@ -35,10 +39,13 @@ def path_shapes(frames_of_routes: DataFrame) -> DataFrame:
                     .alias("turns")))
 
 
-def _turn(along) -> Column:
-    """The signed turn at a frame, to the nearest step; 0 where a line is missing or has no length."""
-    ax, ay = (F.col(c) - F.lag(c, LINE_FRAMES).over(along) for c in ("x_s", "y_s"))
-    bx, by = (F.lead(c, LINE_FRAMES).over(along) - F.col(c) for c in ("x_s", "y_s"))
+def _turn(drill) -> Column:
+    """The signed turn at a frame, to the nearest step; 0 where a line leaves the path or has no length."""
+    def at(column: str, frames: int) -> Column:
+        return F.when(F.lag("path", frames).over(drill) == F.col("path"), F.lag(column, frames).over(drill))
+
+    ax, ay = (F.col(c) - at(c, LINE_FRAMES) for c in ("x_s", "y_s"))
+    bx, by = (at(c, -LINE_FRAMES) - F.col(c) for c in ("x_s", "y_s"))
     cross, dot = ax * by - ay * bx, ax * bx + ay * by
     no_line = ((ax == 0) & (ay == 0)) | ((bx == 0) & (by == 0))
     turn = (F.when(no_line, 0.0)

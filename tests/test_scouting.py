@@ -81,6 +81,22 @@ def test_separations_are_found_in_as_many_tasks_as_asked(spark):
     assert found.collect() == coverage.receiver_separation(kept, frames, sheets).collect() != []
 
 
+@pytest.mark.parametrize(("pause", "expected"), [(0.1, [(1, [90])]), (2.0, [(1, []), (2, [])])])
+def test_turns_do_not_reach_over_a_pause(spark, pause, expected):
+    along = [(0.1 * i, float(i), 0.0) for i in range(12)] + [(1.1 + pause + 0.1 * i, 11.0, float(i)) for i in range(12)]
+    frames = spark.createDataFrame([("S", "1", "Drive 1", *row) for row in along],
+                                   "session_id string, gsis_id string, drill_type string, at double, x_s double, y_s double")
+    found = shapes.path_shapes(frames.selectExpr("*", "timestamp_micros(cast(round(at * 1e6) as long)) ts"))
+    assert sorted((r.path, r.turns) for r in found.collect()) == expected
+
+
+def test_frames_are_sorted_once_to_find_shapes(spark):
+    frames = spark.createDataFrame([("S", "1", "Drive 1", 1, 0.0, 0.0)], "session_id string, gsis_id string, "
+                                   "drill_type string, at long, x_s double, y_s double")
+    found = shapes.path_shapes(frames.selectExpr("*", "timestamp_micros(at) ts"))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Sort [") == 1
+
+
 def test_shapes_start_with_a_positive_turn(spark):
     def bent(i):  # ten steps along x, then along -y
         return (0.5 * min(i, 15), -0.5 * max(0, i - 15))
